@@ -15,8 +15,22 @@ from pyspark.sql import functions as F
 
 from cashcycle.functions.period import Period, orders_in_period
 from cashcycle.functions.numbering import number_rows
-from cashcycle.operators import ledger, queues, registers, reports
+from cashcycle.operators import (
+    advances,
+    audits,
+    fulfilment,
+    ledger,
+    masters,
+    order_changes,
+    outbox,
+    queues,
+    registers,
+    reports,
+    settlement,
+)
+from cashcycle.plans import dashboard as dash
 from cashcycle.sources import changes as C
+from cashcycle.sources import legacy
 from cashcycle.sources import tables as S
 
 AS_OF = date(2026, 4, 1)
@@ -221,3 +235,192 @@ def load_snapshot_job(spark, root, out_root: str | None = None):
 
 def parse_change_requests_job(spark, root):
     return C.parsed_view(C.parse_change_requests(_requests(spark, root)))
+
+
+
+def backfill_payments_job(spark, root, out_root: str | None = None):
+    """Migrate the older payment table; with ``out_root`` also write it in the current layout."""
+    migrated = legacy.backfill_payments(S.read_table(spark, root, "legacy_payments"))
+    if out_root is not None:
+        version = S.publish_tables(spark, {"payments": migrated}, S.new_version_path(out_root, "payments"))
+        migrated = S.read_table(spark, version, "payments")
+    return migrated
+
+
+# ---------------------------------------------------------- change batches
+
+
+def _batch(spark, root, fn, tables, *args):
+    """Run one change batch over the snapshot and the intake log; return its outcomes."""
+    t = _t(spark, root, *tables)
+    return fn(t, _requests(spark, root), *args).outcome
+
+
+def ingest_dealers_job(spark, root, now=BATCH_NOW):
+    return _batch(spark, root, masters.ingest_dealers, ["dealers"], now)
+
+
+def ingest_products_job(spark, root, now=BATCH_NOW):
+    return _batch(spark, root, masters.ingest_products, ["products"], now)
+
+
+def ingest_employees_job(spark, root, now=BATCH_NOW):
+    return _batch(spark, root, masters.ingest_employees, ["employees"], now)
+
+
+def ingest_transport_job(spark, root, now=BATCH_NOW):
+    return _batch(spark, root, masters.ingest_transport, ["transport"], now)
+
+
+def delete_masters_job(spark, root):
+    tables = ["dealers", "products", "employees", "transport", "dealer_orders", "advance_payments"]
+    return _batch(spark, root, masters.delete_masters, tables)
+
+
+def book_orders_job(spark, root, now=BATCH_NOW):
+    return _batch(spark, root, order_changes.book_orders, ["dealer_orders", "dealers", "products", "employees"], now)
+
+
+def replace_orders_job(spark, root, now=BATCH_NOW):
+    return _batch(spark, root, order_changes.replace_orders, ["dealer_orders", "dealers", "products", "employees"], now)
+
+
+def reprice_orders_job(spark, root, now=BATCH_NOW):
+    return _batch(spark, root, order_changes.reprice_orders, ["dealer_orders", "payments"], now)
+
+
+def delete_orders_job(spark, root):
+    tables = ["dealer_orders", "payments", "dispatch", "delivery_proof", "advance_payment_adjustments"]
+    return _batch(spark, root, order_changes.delete_orders, tables)
+
+
+def post_dispatches_job(spark, root, now=BATCH_NOW):
+    return _batch(spark, root, fulfilment.post_dispatches, ["dealer_orders", "dispatch"], now)
+
+
+def amend_dispatches_job(spark, root, now=BATCH_NOW):
+    return _batch(spark, root, fulfilment.amend_dispatches, ["dealer_orders", "dispatch"], now)
+
+
+def void_dispatches_job(spark, root):
+    return _batch(spark, root, fulfilment.void_dispatches, ["dealer_orders", "dispatch"])
+
+
+def post_deliveries_job(spark, root, now=BATCH_NOW):
+    return _batch(spark, root, fulfilment.post_deliveries, ["dealer_orders", "delivery_proof"], now)
+
+
+def amend_deliveries_job(spark, root, now=BATCH_NOW):
+    tables = ["dealer_orders", "delivery_proof", "dispatch"]
+    return _batch(spark, root, fulfilment.amend_deliveries, tables, now)
+
+
+def void_deliveries_job(spark, root):
+    return _batch(spark, root, fulfilment.void_deliveries, ["dealer_orders", "delivery_proof", "dispatch"])
+
+
+def settle_deliveries_job(spark, root):
+    return fulfilment.settle_deliveries(_t(spark, root, "dealer_orders", "delivery_proof", "dispatch"))
+
+
+def post_payments_job(spark, root, now=BATCH_NOW):
+    tables = ["dealer_orders", "delivery_proof", "payments"]
+    return _batch(spark, root, settlement.post_payments, tables, now)
+
+
+def settle_payments_job(spark, root):
+    return settlement.settle_payments(_t(spark, root, "dealer_orders", "payments"))
+
+
+def replace_payments_job(spark, root, now=BATCH_NOW):
+    return _batch(spark, root, settlement.replace_payments, ["dealer_orders", "payments"], now)
+
+
+def correct_payments_job(spark, root, now=BATCH_NOW):
+    return _batch(spark, root, settlement.correct_payments, ["dealer_orders", "payments"], now)
+
+
+def void_payments_job(spark, root):
+    tables = ["dealer_orders", "payments", "advance_payment_adjustments"]
+    return _batch(spark, root, settlement.void_payments, tables)
+
+
+def recompute_order_state_job(spark, root):
+    tables = ["dealer_orders", "payments", "delivery_proof", "dispatch"]
+    return settlement.recompute_order_state(_t(spark, root, *tables))
+
+
+def order_state_drift_job(spark, root):
+    tables = ["dealer_orders", "payments", "delivery_proof", "dispatch"]
+    return settlement.order_state_drift(_t(spark, root, *tables))
+
+
+def post_advances_job(spark, root, now=BATCH_NOW):
+    return _batch(spark, root, advances.post_advances, ["advance_payments", "dealers"], now)
+
+
+def amend_advances_job(spark, root, now=BATCH_NOW):
+    return _batch(spark, root, advances.amend_advances, ["advance_payments"], now)
+
+
+def apply_advances_job(spark, root, now=BATCH_NOW):
+    tables = ["advance_payments", "advance_payment_adjustments", "dealer_orders", "payments"]
+    return _batch(spark, root, advances.apply_advances, tables, now)
+
+
+def reverse_adjustments_job(spark, root):
+    return _batch(spark, root, advances.reverse_adjustments, ["advance_payment_adjustments"])
+
+
+def void_advances_job(spark, root):
+    return _batch(spark, root, advances.void_advances, ["advance_payments", "advance_payment_adjustments"])
+
+
+def advance_exceptions_job(spark, root):
+    tables = ["advance_payments", "advance_payment_adjustments", "dealer_orders"]
+    return advances.advance_exceptions(_t(spark, root, *tables))
+
+
+# ------------------------------------------------------------------ audits
+
+
+def check_constraints_job(spark, root):
+    return audits.check_constraints(_t(spark, root))
+
+
+def repeated_postings_job(spark, root):
+    return audits.repeated_postings(_t(spark, root, "payments", "dispatch"))
+
+
+def dealer_duplicate_clusters_job(spark, root):
+    return audits.dealer_duplicate_clusters(_t(spark, root, "dealers"))
+
+
+# ------------------------------------------------------------------ outbox
+
+
+def overdue_days_job(spark, root, now=CLOCK_NOW):
+    return outbox.overdue_days(_t(spark, root, "dealer_orders"), now)
+
+
+def classify_proofs_job(spark, root, base_url: str = "https://backoffice.example.test"):
+    return outbox.classify_proofs(_t(spark, root, "delivery_proof"), base_url)
+
+
+def notification_outbox_job(spark, root):
+    tables = ["dealer_orders", "dispatch", "delivery_proof", "payments", "dealers", "products", "employees"]
+    return outbox.notification_outbox(_t(spark, root, *tables))
+
+
+def reminder_outbox_job(spark, root, as_of=AS_OF, tone: str = "gentle"):
+    return outbox.reminder_outbox(_t(spark, root, "dealer_orders", "dealers"), as_of, tone)
+
+
+def dashboard_job(spark, root, as_of=AS_OF):
+    tables = ["dealer_orders", "dispatch", "payments", "dealers", "products", "employees"]
+    return dash.dashboard(_t(spark, root, *tables), as_of)
+
+
+def kpi_sheet_job(spark, root, as_of=AS_OF):
+    tables = ["dealer_orders", "dispatch", "payments", "dealers", "products", "employees"]
+    return dash.kpi_sheet(_t(spark, root, *tables), as_of)
