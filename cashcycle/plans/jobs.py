@@ -28,7 +28,10 @@ from cashcycle.operators import (
     reports,
     settlement,
 )
+from cashcycle.operators import order_flow
+from cashcycle.plans import change_log
 from cashcycle.plans import dashboard as dash
+from cashcycle.streaming import live
 from cashcycle.sources import changes as C
 from cashcycle.sources import legacy
 from cashcycle.sources import tables as S
@@ -424,3 +427,48 @@ def dashboard_job(spark, root, as_of=AS_OF):
 def kpi_sheet_job(spark, root, as_of=AS_OF):
     tables = ["dealer_orders", "dispatch", "payments", "dealers", "products", "employees"]
     return dash.kpi_sheet(_t(spark, root, *tables), as_of)
+
+
+# ------------------------------------------------------ whole log, streams
+
+
+def apply_change_log_job(spark, root, now=BATCH_NOW, out_root: str | None = None):
+    """Apply the whole intake log; return outcome counts per kind.
+
+    With ``out_root`` the ten new tables and the quarantine are published
+    together as one version.
+    """
+    res = change_log.apply_change_log(_t(spark, root), _requests(spark, root), now)
+    if out_root is not None:
+        S.publish_tables(spark, res.tables, S.new_version_path(out_root, "applied"))
+    return res.outcome
+
+
+def _fresh_work(spark, name: str) -> str:
+    import uuid
+
+    return live.work_root(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def live_order_state_job(spark, root, now=BATCH_NOW):
+    """Stream the intake log into per-order state; the state after the whole log."""
+    work = _fresh_work(spark, "live_order_state")
+    return live.live_order_state(spark, root, root, work, now, glob="change_requests.parquet")
+
+
+def apply_change_stream_job(spark, root, now=BATCH_NOW):
+    """Stream the intake log into published table versions; rows per table of the last one."""
+    work = _fresh_work(spark, "apply_change_stream")
+    return live.apply_change_stream(spark, root, root, work, now, glob="change_requests.parquet")
+
+
+def live_reports_job(spark, root, now=BATCH_NOW, as_of=AS_OF):
+    """Stream the intake log; each version also refreshes dashboard and pending totals."""
+    work = _fresh_work(spark, "live_reports")
+    return live.apply_change_stream(
+        spark, root, root, work, now, glob="change_requests.parquet", reports_too=True, as_of=as_of
+    )
+
+
+def order_flow_job(spark, root, now=BATCH_NOW):
+    return order_flow.live_order_state(_t(spark, root), _requests(spark, root), now)

@@ -75,13 +75,19 @@ def parse_change_requests(raw: DataFrame, kinds: tuple[str, ...] | None = None)
     ``fields`` maps each top-level payload key to its value as cleaned text; it
     is NULL, and ``valid`` false, when the payload is not a JSON object or the
     kind is not a known one. ``payload`` is kept for quarantine.
+
+    The payload is parsed before the per-request aggregate, so ``fields`` is
+    an output of that aggregate: filters on fields used later cannot be
+    rewritten into repeated JSON parsing of the payload.
     """
     if kinds is not None:
         raw = raw.where(F.col("kind").isin(*kinds))
-    first = first_per_request(raw.select("request_id", "seq", "kind", "target_id", "payload", "received_at"))
-    parsed = first.withColumn("_m", F.from_json("payload", "map<string,string>"))
+    parsed = raw.select(
+        "request_id", "seq", "kind", "target_id", "payload", "received_at",
+        F.from_json("payload", "map<string,string>").alias("_m"),
+    )
     valid = F.col("_m").isNotNull() & F.col("kind").isin(*KINDS)
-    return parsed.select(
+    typed = parsed.select(
         "request_id",
         "seq",
         "kind",
@@ -91,6 +97,7 @@ def parse_change_requests(raw: DataFrame, kinds: tuple[str, ...] | None = None)
         valid.alias("valid"),
         "payload",
     )
+    return first_per_request(typed)
 
 
 def parsed_view(parsed: DataFrame) -> DataFrame:
