@@ -26,6 +26,7 @@ from cashcycle.operators import (
     queues,
     registers,
     reports,
+    risk,
     settlement,
 )
 from cashcycle.operators import order_flow
@@ -472,3 +473,8 @@ def live_reports_job(spark, root, now=BATCH_NOW, as_of=AS_OF):
 
 def order_flow_job(spark, root, now=BATCH_NOW):
     return order_flow.live_order_state(_t(spark, root), _requests(spark, root), now)
+
+
+def late_payment_risk_job(spark, root, as_of=AS_OF):
+    t = _t(spark, root, "dealer_orders", "payments", "dealers")
+    return risk.late_payment_risk(t, as_of)
