@@ -18,15 +18,57 @@ from cashcycle.sources import changes as C
 from cashcycle.sources import tables as S
 
 
+@dataclass
+class Delta:
+    """A table's change: rows added or replaced (by id) and ids removed, over a base table.
+
+    Batches describe what they change rather than rewriting whole tables, so a
+    chain of batches carries only the small deltas; ``frame()`` gives the full
+    table when it is needed.
+    """
+
+    base: DataFrame
+    upserts: DataFrame | None = None
+    removed: DataFrame | None = None
+
+    def frame(self) -> DataFrame:
+        out = self.base
+        gone = None
+        if self.upserts is not None:
+            gone = self.upserts.select(F.col("id").alias("_gone"))
+        if self.removed is not None:
+            ids = self.removed.select(F.col("id").alias("_gone"))
+            gone = ids if gone is None else gone.unionByName(ids)
+        if gone is not None:
+            out = out.join(gone, out["id"] == F.col("_gone"), "left_anti")
+        if self.upserts is not None:
+            rows = self.upserts.select(*self.base.columns)
+            if self.removed is not None:
+                rows = rows.join(self.removed.select(F.col("id").alias("_rm")), rows["id"] == F.col("_rm"), "left_anti")
+            out = out.unionByName(rows)
+        return out
+
+
 @dataclass
 class ChangeBatch:
     outcome: DataFrame
-    tables: dict[str, DataFrame] = field(default_factory=dict)
+    tables: dict[str, Delta] = field(default_factory=dict)
     rejected: DataFrame | None = None
 
+    def frames(self) -> dict[str, DataFrame]:
+        """The changed tables in full."""
+        return {name: d.frame() for name, d in self.tables.items()}
+
 
 def requests_of(raw: DataFrame, *kinds: str) -> DataFrame:
-    """Parsed requests of the given kinds, one per request_id."""
+    """Parsed requests of the given kinds, one per request_id.
+
+    ``raw`` is either the intake log as stored or a log already parsed by
+    ``parse_change_requests`` (recognized by its ``fields`` column), which lets a
+    chain of batches parse the log once.
+    """
+    if "fields" in raw.columns:
+        return raw.where(F.col("kind").isin(*kinds))
     return C.parse_change_requests(raw, tuple(kinds))
 
 
@@ -58,21 +100,19 @@ def first_touch(df: DataFrame, key: str, order: str = "seq") -> Column:
     return F.col(order) == F.min(order).over(Window.partitionBy(key))
 
 
-def replace_rows(table: DataFrame, updated: DataFrame, key: str = "id") -> DataFrame:
-    """Upsert: drop the table's rows whose key appears in ``updated``, then add ``updated``."""
-    keys = updated.select(F.col(key).alias("_upd_key"))
-    kept = table.join(keys, table[key] == F.col("_upd_key"), "left_anti")
-    return kept.unionByName(updated.select(*table.columns))
+def upserted(table: DataFrame, rows: DataFrame) -> Delta:
+    """New or replacing rows (full rows, matched by id)."""
+    return Delta(table, upserts=rows.select(*table.columns))
 
 
-def remove_rows(table: DataFrame, removed_keys: DataFrame, key: str = "id", removed_col: str = "id") -> DataFrame:
-    keys = removed_keys.select(F.col(removed_col).alias("_rm_key"))
-    return table.join(keys, table[key] == F.col("_rm_key"), "left_anti")
+def removed(table: DataFrame, ids: DataFrame, col: str = "id") -> Delta:
+    """Rows whose id appears in ``ids[col]`` are removed."""
+    return Delta(table, removed=ids.select(F.col(col).cast("bigint").alias("id")))
 
 
 def publish_batch(spark: SparkSession, batch: ChangeBatch, out_root: str, label: str) -> str:
     """Write the changed tables, the outcomes and the rejects as one published version."""
-    out = dict(batch.tables)
+    out = batch.frames()
     out["outcome"] = batch.outcome
     if batch.rejected is not None:
         out["rejected"] = batch.rejected

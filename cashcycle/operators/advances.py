@@ -43,7 +43,7 @@ def post_advances(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.C
         F.when(F.col("outcome") == "accepted", F.col("amount")).alias("amount"),
         "mode", "payment_date",
     )
-    return B.ChangeBatch(outcome, {"advance_payments": a.unionByName(new_rows)}, B.rejects(r))
+    return B.ChangeBatch(outcome, {"advance_payments": B.upserted(a, new_rows)}, B.rejects(r))
 
 
 def amend_advances(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.ChangeBatch:
@@ -101,7 +101,7 @@ def amend_advances(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.
     changed = a.join(latest, a.id == F.col("_aid"), "inner").select(
         *[F.col(f"_s.{c}").cast(a.schema[c].dataType).alias(c) if c in edited else F.col(c) for c in a.columns]
     )
-    return B.ChangeBatch(outcome, {"advance_payments": B.replace_rows(a, changed)}, B.rejects(r))
+    return B.ChangeBatch(outcome, {"advance_payments": B.upserted(a, changed)}, B.rejects(r))
 
 
 _ADJ_FOLD = T.StructType(
@@ -173,7 +173,7 @@ def apply_advances(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.
         F.col("_adj").alias("adjusted_amount"),
         F.coalesce(F.col("_total_after"), F.when(F.col("_adv_key").isNotNull(), F.col("_total0"))).alias("signed_total"),
     )
-    return B.ChangeBatch(outcome, {"advance_payment_adjustments": adj.unionByName(new_rows)}, B.rejects(r))
+    return B.ChangeBatch(outcome, {"advance_payment_adjustments": B.upserted(adj, new_rows)}, B.rejects(r))
 
 
 def reverse_adjustments(t: dict[str, DataFrame], raw: DataFrame) -> B.ChangeBatch:
@@ -200,7 +200,7 @@ def reverse_adjustments(t: dict[str, DataFrame], raw: DataFrame) -> B.ChangeBatc
         "request_id", "seq", "outcome", F.col("target_id").alias("advance_payment_id"), "adjustment_id"
     )
     return B.ChangeBatch(
-        outcome, {"advance_payment_adjustments": B.remove_rows(adj, removed)}, B.rejects(r)
+        outcome, {"advance_payment_adjustments": B.removed(adj, removed)}, B.rejects(r)
     )
 
 
@@ -223,7 +223,7 @@ def void_advances(t: dict[str, DataFrame], raw: DataFrame) -> B.ChangeBatch:
     ).withColumn("reason", F.when(F.col("outcome") == "rejected", F.lit("has_adjustments")))
     removed = r.where(F.col("outcome") == "deleted").select(F.col("target_id").alias("id"))
     outcome = r.select("request_id", "seq", "outcome", F.col("target_id").alias("advance_payment_id"))
-    return B.ChangeBatch(outcome, {"advance_payments": B.remove_rows(a, removed)}, B.rejects(r))
+    return B.ChangeBatch(outcome, {"advance_payments": B.removed(a, removed)}, B.rejects(r))
 
 
 def advance_exceptions(t: dict[str, DataFrame]) -> DataFrame:

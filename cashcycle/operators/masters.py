@@ -50,7 +50,7 @@ def _ingest(raw: DataFrame, t: dict[str, DataFrame], table: str, new_row: dict,
     )
     return B.ChangeBatch(
         outcome=outcome,
-        tables={table: t[table].unionByName(new_table_rows)},
+        tables={table: B.upserted(t[table], new_table_rows)},
         rejected=B.rejects(typed),
     )
 
@@ -167,7 +167,7 @@ def delete_masters(t: dict[str, DataFrame], raw: DataFrame) -> B.ChangeBatch:
     )
     deleted = r.where(F.col("outcome") == "deleted").select("_tbl", F.col("target_id").alias("id"))
     tables = {
-        name: B.remove_rows(t[name], deleted.where(F.col("_tbl") == name)) for name in _DELETE_KINDS.values()
+        name: B.removed(t[name], deleted.where(F.col("_tbl") == name)) for name in _DELETE_KINDS.values()
     }
     return B.ChangeBatch(
         outcome=r.select("request_id", "seq", "outcome", "kind", "target_id"),

@@ -48,7 +48,7 @@ MASTER_CREATES = [
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Cut lineage between steps in the cluster's checkpoint folder, when one is set."""
+    """Cut lineage in the cluster's checkpoint folder, when one is set."""
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df
@@ -62,35 +62,73 @@ def _summarize(outcome: DataFrame, kinds) -> DataFrame:
     )
 
 
+class _Tables:
+    """The snapshot plus the deltas of every step applied so far.
+
+    Only the deltas (rows touched by requests) are materialized between steps;
+    the snapshot tables are never rewritten until the end.
+    """
+
+    def __init__(self, snapshot: dict[str, DataFrame]):
+        self.base = dict(snapshot)
+        self.upserts: dict[str, DataFrame] = {}
+        self.removed: dict[str, DataFrame] = {}
+
+    def view(self) -> dict[str, DataFrame]:
+        return {
+            name: B.Delta(df, self.upserts.get(name), self.removed.get(name)).frame() for name, df in self.base.items()
+        }
+
+    def absorb(self, batch: B.ChangeBatch, step: int) -> None:
+        for name, delta in batch.tables.items():
+            cols = self.base[name].columns
+            if delta.upserts is not None:
+                new = delta.upserts.select(*cols).withColumn("_step", F.lit(step))
+                old = self.upserts.get(name)
+                if old is not None:
+                    new = old.withColumn("_step", F.lit(-1)).unionByName(new)
+                latest = new.groupBy("id").agg(F.max_by(F.struct(*cols), "_step").alias("_r")).select("_r.*")
+                self.upserts[name] = _cut(latest)
+            if delta.removed is not None:
+                gone = delta.removed.select("id")
+                old = self.removed.get(name)
+                self.removed[name] = _cut(gone if old is None else old.unionByName(gone))
+
+
 def apply_change_log(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.ChangeBatch:
     """All requests applied to the snapshot; outcome counts per kind, new tables, quarantine."""
-    tables = dict(t)
-    parsed = C.parse_change_requests(raw)
+    state = _Tables({name: t[name] for name in schemas.BUSINESS_TABLES})
+    parsed = _cut(C.parse_change_requests(raw))
+    raw = parsed
     # Invalid payloads are rejected by the step of their kind; unknown kinds only here.
     quarantine = C.quarantine(parsed).where(F.col("reason") == "unknown_kind").select(
         "request_id", "seq", "kind", "payload", "reason"
     )
     summaries = []
+    step = 0
     for kind, op in MASTER_CREATES:
-        res = op(tables, raw, now)
-        tables.update(res.tables)
+        res = op(state.view(), raw, now)
+        state.absorb(res, step)
+        step += 1
         summaries.append(_summarize(res.outcome, (kind,)))
         quarantine = quarantine.unionByName(res.rejected)
-    flow = order_flow.order_flow(tables, raw, now)
-    for name in ("dealer_orders", "dispatch", "delivery_proof", "payments"):
-        tables[name] = _cut(flow.tables[name])
+    flow = order_flow.order_flow(state.view(), raw, now)
+    state.absorb(flow, step)
+    step += 1
     summaries.append(flow.outcome.groupBy("kind", "outcome").agg(F.count(F.lit(1)).alias("requests")))
     quarantine = quarantine.unionByName(flow.rejected)
     for kinds, op, takes_now in STEPS:
-        res = op(tables, raw, now) if takes_now else op(tables, raw)
-        for name, df in res.tables.items():
-            tables[name] = _cut(df)
+        view = state.view()
+        res = op(view, raw, now) if takes_now else op(view, raw)
+        state.absorb(res, step)
+        step += 1
         summaries.append(_summarize(res.outcome, kinds))
         if res.rejected is not None:
             quarantine = quarantine.unionByName(res.rejected)
     summary = summaries[0]
     for s in summaries[1:]:
         summary = summary.unionByName(s)
-    out_tables = {name: tables[name] for name in schemas.BUSINESS_TABLES}
-    out_tables["quarantine"] = quarantine
-    return B.ChangeBatch(summary, out_tables, quarantine)
+    final = state.view()
+    return B.ChangeBatch(
+        summary, {name: B.Delta(final[name]) for name in schemas.BUSINESS_TABLES}, _cut(quarantine)
+    )

@@ -441,7 +441,9 @@ def apply_change_log_job(spark, root, now=BATCH_NOW, out_root: str | None = None
     """
     res = change_log.apply_change_log(_t(spark, root), _requests(spark, root), now)
     if out_root is not None:
-        S.publish_tables(spark, res.tables, S.new_version_path(out_root, "applied"))
+        tables = res.frames()
+        tables["quarantine"] = res.rejected
+        S.publish_tables(spark, tables, S.new_version_path(out_root, "applied"))
     return res.outcome
 
 

@@ -109,11 +109,8 @@ def live_order_state(
 
     def publish(log: DataFrame, batch_id: int) -> None:
         res = order_flow.order_flow(t, log, now)
-        S.publish_tables(
-            spark,
-            {"order_state": res.tables["order_state"], "rejected": res.rejected},
-            f"{work}/state/batch_id={batch_id}",
-        )
+        state = res.tables["dealer_orders"].upserts.select("id", *[n for n, _ in order_flow._STATE])
+        S.publish_tables(spark, {"order_state": state, "rejected": res.rejected}, f"{work}/state/batch_id={batch_id}")
 
     run_stream(spark, source_dir, work, publish, glob, files_per_batch).awaitTermination()
     version = latest_version(spark, f"{work}/state")
@@ -138,10 +135,11 @@ def apply_change_stream(
 
     def publish(log: DataFrame, batch_id: int) -> None:
         res = apply_change_log(t, log, now)
-        out = dict(res.tables)
+        out = res.frames()
+        out["quarantine"] = res.rejected
         if reports_too:
-            out["dashboard_kpis"] = reports.dashboard_kpis(res.tables, as_of)
-            out["pending_totals"] = queues.pending_totals(res.tables, as_of)
+            out["dashboard_kpis"] = reports.dashboard_kpis(out, as_of)
+            out["pending_totals"] = queues.pending_totals(out, as_of)
         S.publish_tables(spark, out, f"{work}/tables/batch_id={batch_id}")
 
     run_stream(spark, source_dir, work, publish, glob, files_per_batch).awaitTermination()
