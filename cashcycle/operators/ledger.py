@@ -117,36 +117,38 @@ def ledger_moves(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def running_balance(moves: DataFrame) -> DataFrame:
-    """Add ``balance``: running sum of debit - credit per dealer, in (date, type, ref_id) order."""
-    delta = (F.col("debit") - F.col("credit"))
-    m = moves.withColumn("_day", F.to_date("date")).withColumn("_delta", delta)
-    daily = m.groupBy("dealer_id", "_day").agg(F.sum("_delta").alias("_day_total"))
+    """Add ``balance``: running sum of debit - credit per dealer, in (date, type, ref_id) order.
+
+    One shuffle of the entries by (dealer, day) feeds both the within-day
+    running sums and the day totals; only the day totals (one row per dealer
+    and day) are shuffled again to accumulate each day's opening balance.
+    """
+    m = (
+        moves.withColumn("_dk", F.coalesce(F.col("dealer_id"), F.lit(-1).cast("bigint")))
+        .withColumn("_day", F.coalesce(F.to_date("date"), F.lit("0001-01-01").cast("date")))
+        .withColumn("_delta", F.col("debit") - F.col("credit"))
+    )
+    day = Window.partitionBy("_dk", "_day")
+    within = m.withColumn(
+        "_run",
+        F.sum("_delta").over(
+            day.orderBy("date", "type", "ref_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    ).withColumn("_day_total", F.sum("_delta").over(day))
+    daily = within.select("_dk", "_day", "_day_total").distinct()
     opening = daily.select(
-        F.col("dealer_id").alias("_o_dealer"),
+        F.col("_dk").alias("_o_dk"),
         F.col("_day").alias("_o_day"),
         F.coalesce(
             F.sum("_day_total").over(
-                Window.partitionBy("dealer_id").orderBy(F.col("_day").asc_nulls_first())
-                .rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy("_dk").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ).alias("_opening"),
     )
-    within = m.withColumn(
-        "_run",
-        F.sum("_delta").over(
-            Window.partitionBy("dealer_id", "_day")
-            .orderBy("date", "type", "ref_id")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    joined = within.join(
-        opening,
-        (F.col("dealer_id").eqNullSafe(F.col("_o_dealer"))) & (F.col("_day").eqNullSafe(F.col("_o_day"))),
-        "inner",
-    )
+    joined = within.join(opening, (F.col("_dk") == F.col("_o_dk")) & (F.col("_day") == F.col("_o_day")), "inner")
     return joined.withColumn("balance", (F.col("_opening") + F.col("_run")).cast("decimal(38,2)")).drop(
-        "_day", "_delta", "_run", "_o_dealer", "_o_day", "_opening"
+        "_dk", "_day", "_delta", "_run", "_day_total", "_o_dk", "_o_day", "_opening"
     )
 
 

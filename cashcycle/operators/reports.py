@@ -24,36 +24,56 @@ def _zero(c: str, dtype: str) -> F.Column:
 # ----------------------------------------------------------------- dashboard
 
 
-def dashboard_kpis(t: dict[str, DataFrame], as_of) -> DataFrame:
-    """The fourteen headline measures over all orders, as one row.
+def order_cube(t: dict[str, DataFrame], as_of=None, with_dispatch: bool = False) -> DataFrame:
+    """Orders pre-aggregated per (dealer, product, rep): every dashboard measure's partial sums.
 
-    Distinct dealer counts come from a per-dealer pre-aggregate rather than
-    COUNT(DISTINCT), which would expand every order row once per distinct
-    aggregate.
+    The dashboard's measures and top lists all roll up from this one aggregate,
+    so a dashboard scans the order table once and each list works on at most
+    one row per dealer, product and rep combination.
     """
     o = t["dealer_orders"]
-    as_of_d = date_lit(as_of)
-    dispatched = t["dispatch"].select(F.col("order_id").alias("_dispatched_order")).distinct()
-    due = rules.due_date()
     owes = F.col("outstanding") > 0
-    flagged = o.join(dispatched, o.id == F.col("_dispatched_order"), "left")
-    per_dealer = flagged.groupBy("dealer_id").agg(
+    due = rules.due_date()
+    cols = [
         F.count(F.lit(1)).alias("orders"),
+        F.sum("amount").alias("sales"),
+        F.sum("paid_amount").alias("collection"),
+        F.sum("outstanding").alias("owed"),
+        F.sum(F.when(owes, F.col("outstanding"))).alias("owed_positive"),
+        F.sum("qty").alias("bags"),
+        F.count_if(owes).alias("owing_orders"),
         F.count_if(F.upper("status") == "PENDING").alias("pending"),
-        F.count_if(F.col("_dispatched_order").isNotNull()).alias("dispatched"),
         F.count_if(
             (F.upper("status") == "DELIVERED") | (F.coalesce(F.col("pending_qty"), F.col("qty")) == 0)
         ).alias("delivered"),
         F.count_if(
             (F.coalesce(F.col("delivered_qty"), F.lit(0)) > 0) & (F.coalesce(F.col("pending_qty"), F.lit(0)) > 0)
         ).alias("partial"),
-        F.sum("amount").alias("sales"),
-        F.sum("paid_amount").alias("collection"),
-        F.sum("outstanding").alias("owed"),
-        F.sum(F.when(owes & (due < as_of_d), F.col("outstanding"))).alias("overdue"),
-        F.sum("qty").alias("bags"),
-        F.count_if(owes).alias("owing_orders"),
-        F.count_if(owes & (due <= as_of_d)).alias("reminders"),
+    ]
+    if as_of is not None:
+        cols += [
+            F.sum(F.when(owes & (due < date_lit(as_of)), F.col("outstanding"))).alias("overdue"),
+            F.count_if(owes & (due <= date_lit(as_of))).alias("reminders"),
+        ]
+    if with_dispatch:
+        dispatched = t["dispatch"].select(F.col("order_id").alias("_dispatched_order")).distinct()
+        o = o.join(dispatched, o.id == F.col("_dispatched_order"), "left")
+        cols.append(F.count_if(F.col("_dispatched_order").isNotNull()).alias("dispatched"))
+    return o.groupBy("dealer_id", "product_id", "employee_id").agg(*cols)
+
+
+def dashboard_kpis(t: dict[str, DataFrame], as_of, cube: DataFrame | None = None) -> DataFrame:
+    """The fourteen headline measures over all orders, as one row.
+
+    Distinct dealer counts come from the per-dealer rows of the order cube
+    rather than COUNT(DISTINCT), which would expand every order row once per
+    distinct aggregate.
+    """
+    cube = cube if cube is not None else order_cube(t, as_of, with_dispatch=True)
+    per_dealer = cube.groupBy("dealer_id").agg(
+        *[F.sum(c).alias(c) for c in
+          ["orders", "pending", "dispatched", "delivered", "partial", "sales", "collection", "owed", "overdue",
+           "bags", "owing_orders", "reminders"]]
     )
     totals = per_dealer.agg(
         F.sum("orders").alias("totalOrders"),
@@ -70,6 +90,7 @@ def dashboard_kpis(t: dict[str, DataFrame], as_of) -> DataFrame:
         F.count_if(F.col("dealer_id").isNotNull() & (F.col("owing_orders") > 0)).alias("overdueDealers"),
         F.sum("reminders").alias("reminderReady"),
     )
+    o = t["dealer_orders"]
     payments = t["payments"].join(o.select(F.col("id").alias("_order_key")), F.col("order_id") == F.col("_order_key"), "left_semi")
     paid = payments.agg(F.sum("amount").alias("totalPayment"))
     return totals.crossJoin(paid).select(
@@ -230,10 +251,10 @@ def _ranked(df: DataFrame, order: list, k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def top_products(t: dict[str, DataFrame], k: int = 10) -> DataFrame:
+def top_products(t: dict[str, DataFrame], k: int = 10, cube: DataFrame | None = None) -> DataFrame:
     """Product names with the highest sales; same-name products merge."""
-    o = t["dealer_orders"]
-    per_product = o.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s"))
+    cube = cube if cube is not None else order_cube(t)
+    per_product = cube.groupBy("product_id").agg(F.sum("orders").alias("_n"), F.sum("sales").alias("_s"))
     p = t["products"].select(F.col("id").alias("_product_key"), F.col("name").alias("_name"))
     named = per_product.join(p, per_product.product_id == F.col("_product_key"), "left").withColumn(
         "product_name",
@@ -251,11 +272,11 @@ def _rep_names(t) -> DataFrame:
     return t["employees"].select(F.col("id").alias("_emp_key"), F.col("name").alias("_emp_name"), F.col("zm_name").alias("_zm"))
 
 
-def top_reps(t: dict[str, DataFrame], k: int = 12) -> DataFrame:
+def top_reps(t: dict[str, DataFrame], k: int = 12, cube: DataFrame | None = None) -> DataFrame:
     """Rep names with the highest sales; orders without a known rep are 'Unassigned'."""
-    o = t["dealer_orders"]
-    per_rep = o.groupBy("employee_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s"), F.sum("outstanding").alias("_o")
+    cube = cube if cube is not None else order_cube(t)
+    per_rep = cube.groupBy("employee_id").agg(
+        F.sum("orders").alias("_n"), F.sum("sales").alias("_s"), F.sum("owed").alias("_o")
     )
     named = per_rep.join(_rep_names(t), per_rep.employee_id == F.col("_emp_key"), "left").withColumn(
         "rdm_name", F.coalesce(F.col("_emp_name"), F.lit("Unassigned"))
@@ -269,11 +290,12 @@ def top_reps(t: dict[str, DataFrame], k: int = 12) -> DataFrame:
     return _ranked(agg, order, k).select("rank", "rdm_name", "orders", "sales", "outstanding")
 
 
-def top_overdue_dealers(t: dict[str, DataFrame], as_of, k: int = 10) -> DataFrame:
+def top_overdue_dealers(t: dict[str, DataFrame], as_of, k: int = 10, cube: DataFrame | None = None) -> DataFrame:
     """Dealer names owing the most, with the part past its due date."""
-    o = t["dealer_orders"].where(F.col("outstanding") > 0)
-    overdue = F.when(rules.due_date() < date_lit(as_of), F.col("outstanding")).otherwise(F.lit(Decimal("0.00")))
-    per_dealer = o.groupBy("dealer_id").agg(F.sum("outstanding").alias("_due"), F.sum(overdue).alias("_over"))
+    cube = cube if cube is not None else order_cube(t, as_of)
+    per_dealer = cube.where(F.col("owing_orders") > 0).groupBy("dealer_id").agg(
+        F.sum("owed_positive").alias("_due"), F.coalesce(F.sum("overdue"), F.lit(Decimal("0.00"))).alias("_over")
+    )
     d = t["dealers"].select(F.col("id").alias("_dealer_key"), F.col("dealer_name").alias("_name"))
     named = per_dealer.join(d, per_dealer.dealer_id == F.col("_dealer_key"), "left").withColumn(
         "dealer_name", F.coalesce(F.col("_name"), F.lit("Unknown Dealer"))
@@ -295,10 +317,10 @@ def overdue_totals(t: dict[str, DataFrame], as_of, k: int = 10) -> DataFrame:
     )
 
 
-def _incentive_base(t) -> DataFrame:
+def _incentive_base(t, cube: DataFrame | None = None) -> DataFrame:
     """Per rep and dealer party type: the exact incentive at the dashboard's 2 %."""
-    o = t["dealer_orders"]
-    per_pair = o.groupBy("employee_id", "dealer_id").agg(F.sum("amount").alias("_s"))
+    cube = cube if cube is not None else order_cube(t)
+    per_pair = cube.groupBy("employee_id", "dealer_id").agg(F.sum("sales").alias("_s"))
     d = t["dealers"].select(F.col("id").alias("_dealer_key"), "party_type")
     factor = F.when(
         F.col("party_type") == "NON_PACS",
@@ -317,13 +339,13 @@ def _top_incentive(base: DataFrame, name_col: str, k: int) -> DataFrame:
     )
 
 
-def top_rep_incentives(t: dict[str, DataFrame], k: int = 10) -> DataFrame:
-    base = _incentive_base(t).withColumn("rdm_name", F.coalesce(F.col("_emp_name"), F.lit("Unassigned")))
+def top_rep_incentives(t: dict[str, DataFrame], k: int = 10, cube: DataFrame | None = None) -> DataFrame:
+    base = _incentive_base(t, cube).withColumn("rdm_name", F.coalesce(F.col("_emp_name"), F.lit("Unassigned")))
     return _top_incentive(base, "rdm_name", k)
 
 
-def top_zone_incentives(t: dict[str, DataFrame], k: int = 10) -> DataFrame:
-    base = _incentive_base(t).withColumn("zm_name", F.coalesce(F.col("_zm"), F.lit("Unassigned")))
+def top_zone_incentives(t: dict[str, DataFrame], k: int = 10, cube: DataFrame | None = None) -> DataFrame:
+    base = _incentive_base(t, cube).withColumn("zm_name", F.coalesce(F.col("_zm"), F.lit("Unassigned")))
     return _top_incentive(base, "zm_name", k)
 
 

@@ -21,10 +21,11 @@ def dashboard(t: dict[str, DataFrame], as_of) -> DataFrame:
     The top lists hold at most k rows each, so folding them into arrays keeps
     the document bounded however large the tables grow.
     """
-    kpis = reports.dashboard_kpis(t, as_of)
+    cube = reports.order_cube(t, as_of, with_dispatch=True)
+    kpis = reports.dashboard_kpis(t, as_of, cube)
     masters = reports.master_counts(t)
-    reps = reports.top_rep_incentives(t)
-    zones = reports.top_zone_incentives(t)
+    reps = reports.top_rep_incentives(t, cube=cube)
+    zones = reports.top_zone_incentives(t, cube=cube)
     rep_total = reps.agg(F.coalesce(F.sum("total_incentive"), F.lit(0)).cast("decimal(38,2)").alias("totalRdmIncentive"))
     zone_total = zones.agg(F.coalesce(F.sum("total_incentive"), F.lit(0)).cast("decimal(38,2)").alias("totalZmIncentive"))
     kpi = (
@@ -43,9 +44,9 @@ def dashboard(t: dict[str, DataFrame], as_of) -> DataFrame:
         ).alias("outstandingSnapshot")
     )
     return (
-        kpi_doc.crossJoin(_as_list(reports.top_products(t), "topProducts"))
-        .crossJoin(_as_list(reports.top_reps(t), "topReps"))
-        .crossJoin(_as_list(reports.top_overdue_dealers(t, as_of), "topOverdueDealers"))
+        kpi_doc.crossJoin(_as_list(reports.top_products(t, cube=cube), "topProducts"))
+        .crossJoin(_as_list(reports.top_reps(t, cube=cube), "topReps"))
+        .crossJoin(_as_list(reports.top_overdue_dealers(t, as_of, cube=cube), "topOverdueDealers"))
         .crossJoin(_as_list(reps, "repIncentives"))
         .crossJoin(_as_list(zones, "zoneIncentives"))
         .crossJoin(snapshot)
