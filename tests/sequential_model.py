@@ -340,3 +340,117 @@ def reverse_adjustments(root):
         else:
             out[r["request_id"]] = (r["request_id"], "unchanged")
     return out
+
+
+def _next_ids(rows):
+    top = max((r["id"] for r in rows), default=0)
+    while True:
+        top += 1
+        yield top
+
+
+def post_deliveries(root):
+    orders = {o["id"]: dict(o) for o in load(root, "dealer_orders")}
+    ids = _next_ids(load(root, "delivery_proof"))
+    out = {}
+    for r in requests(root, "delivery.create"):
+        f = r["fields"]
+        res = (r["request_id"], "rejected", None, None, None, None)
+        try:
+            if f is None:
+                raise Bad("payload")
+            oid, dq = whole(f, "order_id"), whole(f, "delivered_qty")
+            if f.get("delivery_date") is not None and _ts(f["delivery_date"]) is None:
+                raise Bad("date")
+            if oid is None or oid not in orders or f.get("proof_link") is None:
+                raise Bad("missing")
+            dq = dq or 0
+            o = orders[oid]
+            o["delivered_qty"], o["pending_qty"], o["status"] = dq, max(o["qty"] - dq, 0), "DELIVERED"
+            res = (r["request_id"], "accepted", next(ids), dq, o["pending_qty"], "DELIVERED")
+        except Bad:
+            pass
+        out[r["request_id"]] = res
+    return out
+
+
+def ingest_dealers(root):
+    ids = _next_ids(load(root, "dealers"))
+    limits = {"dealer_name": 100, "phone": 20, "dealer_code": 30, "district": 100, "state": 100}
+    out = {}
+    for r in requests(root, "dealer.create"):
+        f = r["fields"]
+        ok = f is not None and all(f.get(k) is not None for k in ("dealer_name", "phone", "address"))
+        ok = ok and all(f.get(k) is None or len(f[k]) <= n for k, n in limits.items())
+        if ok:
+            party = "NON_PACS" if f.get("party_type") == "NON_PACS" else "PACS"
+            out[r["request_id"]] = (r["request_id"], "accepted", next(ids), f["dealer_name"], party, f["phone"])
+        else:
+            out[r["request_id"]] = (r["request_id"], "rejected", None, None, None, None)
+    return out
+
+
+def post_advances(root):
+    dealers = {d["id"] for d in load(root, "dealers")}
+    ids = _next_ids(load(root, "advance_payments"))
+    out = {}
+    for r in requests(root, "advance.create"):
+        f = r["fields"]
+        res = (r["request_id"], "rejected", None, None, None, None)
+        try:
+            if f is None:
+                raise Bad("payload")
+            did, amt = whole(f, "dealer_id"), money(f, "amount")
+            if f.get("payment_date") is not None and _ts(f["payment_date"]) is None:
+                raise Bad("date")
+            if did not in dealers or not amt:
+                raise Bad("missing")
+            res = (r["request_id"], "accepted", next(ids), did, amt, f.get("mode") or "NEFT/RTGS")
+        except Bad:
+            pass
+        out[r["request_id"]] = res
+    return out
+
+
+def delete_masters(root):
+    tables = {"dealer.delete": "dealers", "product.delete": "products", "employee.delete": "employees",
+              "transport.delete": "transport"}
+    rows = {t: {r["id"] for r in load(root, t)} for t in tables.values()}
+    orders = load(root, "dealer_orders")
+    used = {
+        "dealers": {o["dealer_id"] for o in orders} | {a["dealer_id"] for a in load(root, "advance_payments")},
+        "products": {o["product_id"] for o in orders},
+        "employees": {o["employee_id"] for o in orders if o["employee_id"] is not None},
+        "transport": set(),
+    }
+    out = {}
+    for r in requests(root, *tables):
+        t = tables[r["kind"]]
+        tid = r["target_id"]
+        if tid in used[t]:
+            out[r["request_id"]] = (r["request_id"], "rejected")
+        elif tid in rows[t]:
+            rows[t].discard(tid)
+            out[r["request_id"]] = (r["request_id"], "deleted")
+        else:
+            out[r["request_id"]] = (r["request_id"], "unchanged")
+    return out
+
+
+def delete_orders(root):
+    orders = {o["id"] for o in load(root, "dealer_orders")}
+    counts = {}
+    for name in ("payments", "dispatch", "delivery_proof", "advance_payment_adjustments"):
+        c = {}
+        for row in load(root, name):
+            c[row["order_id"]] = c.get(row["order_id"], 0) + 1
+        counts[name] = c
+    out = {}
+    for r in requests(root, "order.delete"):
+        oid = r["target_id"]
+        if oid in orders:
+            orders.discard(oid)
+            out[r["request_id"]] = (r["request_id"], "deleted", *[counts[n].get(oid, 0) for n in counts])
+        else:
+            out[r["request_id"]] = (r["request_id"], "unchanged", 0, 0, 0, 0)
+    return out
