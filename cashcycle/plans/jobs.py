@@ -8,11 +8,13 @@ stamped 2026-05-01 00:00.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashcycle.functions import batch
 from cashcycle.functions.period import Period, orders_in_period
 from cashcycle.functions.numbering import number_rows
 from cashcycle.operators import (
@@ -234,7 +236,8 @@ def dealer_position_job(spark, root, as_of=AS_OF):
 
 
 def load_snapshot_job(spark, root, out_root: str | None = None):
-    return S.load_snapshot(spark, root, out_root)
+    """Verify and publish a typed snapshot of the ten tables; rows per table."""
+    return S.load_snapshot(spark, root, _output_root(spark, out_root, "snapshots"))
 
 
 def parse_change_requests_job(spark, root):
@@ -245,19 +248,29 @@ def parse_change_requests_job(spark, root):
 def backfill_payments_job(spark, root, out_root: str | None = None):
     """Migrate the older payment table; with ``out_root`` also write it in the current layout."""
     migrated = legacy.backfill_payments(S.read_table(spark, root, "legacy_payments"))
-    if out_root is not None:
-        version = S.publish_tables(spark, {"payments": migrated}, S.new_version_path(out_root, "payments"))
-        migrated = S.read_table(spark, version, "payments")
-    return migrated
+    out = _output_root(spark, out_root, "migrations")
+    version = S.publish_tables(spark, {"payments": migrated}, S.new_version_path(out, "payments"))
+    return S.read_table(spark, version, "payments")
 
 
 # ---------------------------------------------------------- change batches
 
 
-def _batch(spark, root, fn, tables, *args):
-    """Run one change batch over the snapshot and the intake log; return its outcomes."""
+def _output_root(spark, out_root: str | None, name: str) -> str:
+    return out_root if out_root is not None else live.work_root(spark, name)
+
+
+def _batch(spark, root, fn, tables, *args, out_root: str | None = None):
+    """Run one change batch over the snapshot and the intake log.
+
+    The changed tables, the outcomes and the rejected requests are published
+    together as one version under ``out_root`` (by default a folder under the
+    session's checkpoint folder); the published outcomes are returned.
+    """
     t = _t(spark, root, *tables)
-    return fn(t, _requests(spark, root), *args).outcome
+    res = fn(t, _requests(spark, root), *args)
+    version = batch.publish_batch(spark, res, _output_root(spark, out_root, "batches"), fn.__name__)
+    return spark.read.parquet(S.table_path(version, "outcome"))
 
 
 def ingest_dealers_job(spark, root, now=BATCH_NOW):
@@ -440,16 +453,15 @@ def apply_change_log_job(spark, root, now=BATCH_NOW, out_root: str | None = None
     together as one version.
     """
     res = change_log.apply_change_log(_t(spark, root), _requests(spark, root), now)
-    if out_root is not None:
-        tables = res.frames()
-        tables["quarantine"] = res.rejected
-        S.publish_tables(spark, tables, S.new_version_path(out_root, "applied"))
-    return res.outcome
+    tables = res.frames()
+    tables["quarantine"] = res.rejected
+    tables["outcome"] = res.outcome
+    out = _output_root(spark, out_root, "applied")
+    version = S.publish_tables(spark, tables, S.new_version_path(out, "applied"))
+    return spark.read.parquet(S.table_path(version, "outcome"))
 
 
 def _fresh_work(spark, name: str) -> str:
-    import uuid
-
     return live.work_root(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 

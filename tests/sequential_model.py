@@ -454,3 +454,80 @@ def delete_orders(root):
         else:
             out[r["request_id"]] = (r["request_id"], "unchanged", 0, 0, 0, 0)
     return out
+
+
+def _dealer_lookup(root):
+    keys = {}
+    for d in load(root, "dealers"):
+        cands = [str(d["id"]), "deal" + str(d["id"])]
+        code = (d["dealer_code"] or "").strip().lower()
+        if code:
+            cands.append(code)
+        for k in cands:
+            keys[k] = min(keys.get(k, d["id"]), d["id"])
+    return keys
+
+
+def book_orders(root):
+    keys = _dealer_lookup(root)
+    products = {p["id"]: p["rate"] for p in load(root, "products")}
+    employees = {e["id"] for e in load(root, "employees")}
+    ids = _next_ids(load(root, "dealer_orders"))
+    out = {}
+    for r in requests(root, "order.create"):
+        f = r["fields"]
+        res = (r["request_id"], "rejected", None, None, None, None, None, None, None)
+        try:
+            if f is None:
+                raise Bad("payload")
+            token = (f.get("dealer") or "").lower()
+            dealer = keys.get(token) if token else None
+            pid, qty, emp = whole(f, "product_id"), whole(f, "qty"), whole(f, "employee_id")
+            paid_sent = money(f, "paid_amount")
+            for k in ("order_date",):
+                if f.get(k) is not None and _ts(f[k]) is None:
+                    raise Bad(k)
+            if f.get("credit_due_date") is not None and _ts(f["credit_due_date"]) is None:
+                raise Bad("due")
+            rate = money(f, "rate") if f.get("rate") is not None else products.get(pid)
+            if dealer is None or pid not in products or f.get("payment_type") is None or not qty or not rate:
+                raise Bad("missing")
+            if emp is not None and emp not in employees:
+                raise Bad("employee")
+            amount = (Decimal(qty) * rate).quantize(Decimal("0.01"))
+            if abs(amount) >= Decimal("100000000"):
+                raise Bad("range")
+            paid = amount if f["payment_type"] == "CASH" else (paid_sent if paid_sent is not None else Decimal("0"))
+            owed = max(amount - paid, Decimal("0"))
+            status = f.get("payment_status") or ("Paid" if owed == 0 else "Partial")
+            res = (r["request_id"], "accepted", next(ids), dealer, qty, rate, amount, paid, owed)
+            out[r["request_id"]] = res + (status,)
+            continue
+        except Bad:
+            pass
+        out[r["request_id"]] = res + (None,)
+    return out
+
+
+def amend_advances(root):
+    adv = {a["id"]: dict(a) for a in load(root, "advance_payments")}
+    out = {}
+    for r in requests(root, "advance.update"):
+        f = r["fields"]
+        a = adv.get(r["target_id"])
+        if a is None:
+            out[r["request_id"]] = (r["request_id"], "unchanged", None, None, None)
+            continue
+        try:
+            if f is None:
+                raise Bad("payload")
+            amt = money(f, "amount")
+            if f.get("payment_date") is not None and _ts(f["payment_date"]) is None:
+                raise Bad("date")
+            if not amt or f.get("payment_date") is None:
+                raise Bad("missing")
+            a["amount"], a["mode"] = amt, f.get("mode")
+            out[r["request_id"]] = (r["request_id"], "accepted", a["dealer_id"], a["amount"], a["mode"])
+        except Bad:
+            out[r["request_id"]] = (r["request_id"], "rejected", a["dealer_id"], a["amount"], a["mode"])
+    return out
