@@ -119,6 +119,18 @@ def publish_batch(spark: SparkSession, batch: ChangeBatch, out_root: str, label:
     return S.publish_tables(spark, out, S.new_version_path(out_root, label))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage of a small intermediate used by several outputs.
+
+    When the session names a checkpoint folder, the frame is written there once
+    (surviving executor loss) instead of being recomputed by every output that
+    reads it; otherwise it is returned as is.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def null(dtype: str) -> Column:
     return F.lit(None).cast(dtype)
 

@@ -158,7 +158,9 @@ def apply_advances(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.
     ]
     r = r.withColumn("_pre", C.first_reason(checks))
     cand = r.where(F.col("_pre").isNull()).select("request_id", "seq", "target_id", "_adj", "_limit", "_total0")
-    folded = fold_by_key(cand, ["target_id"], ["seq"], lambda row: row["_total0"], _adjust_step, _ADJ_FOLD)
+    folded = B.materialize(
+        fold_by_key(cand, ["target_id"], ["seq"], lambda row: row["_total0"], _adjust_step, _ADJ_FOLD)
+    )
     r = r.join(folded, "request_id", "left").withColumn(
         "reason", F.coalesce(F.col("_pre"), F.when(~F.col("_ok"), F.lit("exceeds_advance")))
     ).withColumn("outcome", B.outcome_of(F.col("reason")))
