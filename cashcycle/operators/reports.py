@@ -151,27 +151,28 @@ def recovery_aging(t: dict[str, DataFrame], as_of) -> DataFrame:
     )
 
 
-def advance_balances(t: dict[str, DataFrame]) -> DataFrame:
-    """Per dealer: advances received, the positive part set against orders, and what is left."""
+def advance_balances(t: dict[str, DataFrame], legacy_fanout: bool = False) -> DataFrame:
+    """Per dealer: advances received, the positive part set against orders, and what is left.
+
+    Each advance counts once. ``legacy_fanout=True`` reproduces the older
+    report, which counted an advance once per adjustment (at least once).
+    """
     a = t["advance_payments"]
     adj = t["advance_payment_adjustments"]
     positive = adj.groupBy("advance_payment_id").agg(
-        F.sum(F.when(F.col("adjusted_amount") > 0, F.col("adjusted_amount")).otherwise(F.lit(0))).alias("_pos")
+        F.sum(F.when(F.col("adjusted_amount") > 0, F.col("adjusted_amount")).otherwise(F.lit(0))).alias("_pos"),
+        F.count(F.lit(1)).alias("_adjustments"),
     )
-    adjusted_per_dealer = (
-        positive.join(a.select(F.col("id").alias("_advance_key"), F.col("dealer_id").alias("_adv_dealer")),
-                      F.col("advance_payment_id") == F.col("_advance_key"), "inner")
-        .groupBy("_adv_dealer")
-        .agg(F.sum("_pos").alias("_adjusted"))
+    per_advance = a.join(positive, a.id == positive.advance_payment_id, "left")
+    weight = F.greatest(F.coalesce(F.col("_adjustments"), F.lit(0)), F.lit(1)) if legacy_fanout else F.lit(1)
+    totals = per_advance.groupBy("dealer_id").agg(
+        F.sum(F.col("amount") * weight).cast("decimal(22,2)").alias("total_advance"),
+        F.coalesce(F.sum("_pos"), F.lit(0)).cast("decimal(22,2)").alias("total_adjusted"),
     )
-    totals = a.groupBy("dealer_id").agg(F.sum("amount").cast("decimal(22,2)").alias("total_advance"))
     d = t["dealers"].select(F.col("id").alias("_dealer_key"), "dealer_name")
-    out = (
-        totals.join(adjusted_per_dealer, totals.dealer_id == F.col("_adv_dealer"), "left")
-        .withColumn("total_adjusted", F.coalesce(F.col("_adjusted"), F.lit(0)).cast("decimal(22,2)"))
-        .withColumn("available_balance", (F.col("total_advance") - F.col("total_adjusted")).cast("decimal(23,2)"))
-        .where(F.col("available_balance") > 0)
-    )
+    out = totals.withColumn(
+        "available_balance", (F.col("total_advance") - F.col("total_adjusted")).cast("decimal(23,2)")
+    ).where(F.col("available_balance") > 0)
     return out.join(d, out.dealer_id == F.col("_dealer_key"), "left").select(
         "dealer_id", "dealer_name", "total_advance", "total_adjusted", "available_balance"
     )

@@ -111,3 +111,39 @@ def load_snapshot(spark: SparkSession, root: str, out_root: str | None = None) -
         )
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+def read_jdbc_table(
+    spark: SparkSession, url: str, name: str, properties: dict[str, str], partitions: int = 8
+) -> DataFrame:
+    """Read one business table from a relational database in parallel ranges of ``id``.
+
+    The id bounds come from one aggregate query; Spark then issues
+    ``partitions`` range queries, one per task. Columns are cast to the
+    declared layout so the rest of the library sees the same types as from
+    Parquet. Needs the database's JDBC driver on the classpath.
+    """
+    bounds = (
+        spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {name}) bounds", properties=properties)
+        .first()
+    )
+    lo, hi = (bounds["lo"], bounds["hi"]) if bounds is not None else (None, None)
+    if lo is None:
+        df = spark.read.jdbc(url, name, properties=properties)
+    else:
+        df = spark.read.jdbc(
+            url, name, column="id", lowerBound=int(lo), upperBound=int(hi) + 1, numPartitions=partitions,
+            properties=properties,
+        )
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(c.name) if c.name in present else F.lit(None)).cast(c.dtype).alias(c.name)
+            for c in schemas.layout(name)
+        ]
+    )
+
+
+def export_json(df: DataFrame, path: str) -> None:
+    """Write a report as JSON lines, one object per row, keeping NULL fields."""
+    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)

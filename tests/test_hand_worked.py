@@ -218,3 +218,27 @@ def test_payload_parsing(spark):
     got = {r["seq"]: (r["valid"], r["fields"]) for r in C.parse_change_requests(raw).collect()}
     assert got[1] == (True, {"a": "1234.5", "b": "x y", "c": None, "d": None, "a2": "true", "k": "2"})
     assert got[2] == (False, None) and got[3] == (False, None) and got[4] == (False, None)
+
+
+def test_legacy_fanout_options(spark):
+    adv = [dict(id=1, dealer_id=1, amount=D("1000.00"), payment_date=NOW)]
+    adj = [dict(id=i, advance_payment_id=1, order_id=1, adjusted_amount=D(v), adjustment_date=NOW)
+           for i, v in ((1, "300.00"), (2, "200.00"))]
+    t = tables(spark, advance_payments=adv, advance_payment_adjustments=adj, dealers=[dealer(1)])
+    r = reports.advance_balances(t, legacy_fanout=True).collect()[0]
+    assert (r["total_advance"], r["available_balance"]) == (D("2000.00"), D("1500.00"))
+    disp = [dict(id=i, order_id=1, dispatch_qty=5, transport_name="X", dispatch_date=NOW) for i in (1, 2)]
+    proofs = [dict(id=1, order_id=1, image="", delivered_qty=3, upload_date=NOW),
+              dict(id=2, order_id=1, image="", delivered_qty=4, upload_date=NOW)]
+    t2 = tables(spark, dealer_orders=[order(1, qty=10)], dispatch=disp, delivery_proof=proofs)
+    s = fulfilment.settle_deliveries(t2, legacy_fanout=True).collect()[0]
+    assert (s["delivered_qty"], s["pending_qty"]) == (14, 0)
+
+
+def test_json_export_keeps_null_fields(spark, tmp_path):
+    from cashcycle.sources.tables import export_json
+
+    df = spark.createDataFrame([(1, None)], "id bigint, note string")
+    export_json(df, str(tmp_path / "out"))
+    text = "".join(p.read_text() for p in (tmp_path / "out").glob("part-*"))
+    assert '"note":null' in text
