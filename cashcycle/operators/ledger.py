@@ -193,12 +193,7 @@ def _present(c: str) -> F.Column:
 
 def statement_lines(t: dict[str, DataFrame]) -> DataFrame:
     """Printable statement lines for every ledger entry of every dealer."""
-    entries = ledger_entries(t)
-    moves = entries.select("dealer_id", "type", "ref_id", "date", "debit", "credit")
-    bal = running_balance(moves).select(
-        F.col("type").alias("_b_type"), F.col("ref_id").alias("_b_ref"), "balance"
-    )
-    e = entries.join(bal, (entries.type == F.col("_b_type")) & (entries.ref_id == F.col("_b_ref")), "inner")
+    e = running_balance(ledger_entries(t))
     is_pay = F.col("type") == PAYMENT
     mode = F.when(_present("mode"), F.col("mode")).otherwise(F.lit("-"))
     ref_suffix = F.when(_present("reference_no"), F.concat(F.lit(" / "), F.col("reference_no"))).otherwise(F.lit(""))
