@@ -531,3 +531,78 @@ def amend_advances(root):
         except Bad:
             out[r["request_id"]] = (r["request_id"], "rejected", a["dealer_id"], a["amount"], a["mode"])
     return out
+
+
+def replace_orders(root):
+    orders = {o["id"]: dict(o) for o in load(root, "dealer_orders")}
+    dealers = {d["id"] for d in load(root, "dealers")}
+    products = {p["id"] for p in load(root, "products")}
+    out = {}
+    for r in requests(root, "order.update"):
+        f = r["fields"]
+        none = (None,) * 6
+        if f is None:
+            out[r["request_id"]] = (r["request_id"], "rejected") + none
+            continue
+        if r["target_id"] not in orders:
+            out[r["request_id"]] = (r["request_id"], "unchanged") + none
+            continue
+        try:
+            did, pid, qty = whole(f, "dealer_id"), whole(f, "product_id"), whole(f, "qty") or 0
+            whole(f, "employee_id")
+            rate, paid, dq = money(f, "rate") or Decimal("0"), money(f, "paid_amount"), whole(f, "delivered_qty")
+            for k in ("order_date", "credit_due_date"):
+                if f.get(k) is not None and _ts(f[k]) is None:
+                    raise Bad(k)
+            if did not in dealers or pid not in products or f.get("order_date") is None:
+                raise Bad("missing")
+            amount = (Decimal(qty) * rate).quantize(Decimal("0.01"))
+            if abs(amount) >= Decimal("100000000"):
+                raise Bad("range")
+            ptype = f.get("payment_type") or "CREDIT"
+            paid = amount if ptype == "CASH" else min(paid if paid is not None else Decimal("0"), amount)
+            owed = max(amount - paid, Decimal("0"))
+            dq = dq or 0
+            pending = max(qty - dq, 0)
+            status = f.get("status") or ("DELIVERED" if dq > 0 else "PENDING")
+            out[r["request_id"]] = (r["request_id"], "accepted", qty, amount, paid, owed, pending, status)
+        except Bad:
+            out[r["request_id"]] = (r["request_id"], "rejected") + none
+    return out
+
+
+def reprice_orders(root):
+    orders = {o["id"]: dict(o) for o in load(root, "dealer_orders")}
+    paid_rows = {}
+    for p in load(root, "payments"):
+        paid_rows[p["order_id"]] = paid_rows.get(p["order_id"], Decimal("0")) + p["amount"]
+    out = {}
+    for r in requests(root, "ledger.order.update"):
+        f = r["fields"]
+        none = (None,) * 6
+        o = orders.get(r["target_id"])
+        if f is None:
+            out[r["request_id"]] = (r["request_id"], "rejected") + none
+            continue
+        if o is None:
+            out[r["request_id"]] = (r["request_id"], "unchanged") + none
+            continue
+        try:
+            qty, rate = whole(f, "qty"), money(f, "rate")
+            for k in ("order_date", "credit_due_date", "recovery_due_date"):
+                if f.get(k) is not None and _ts(f[k]) is None:
+                    raise Bad(k)
+            if not qty or not rate:
+                raise Bad("missing")
+            amount = (Decimal(qty) * rate).quantize(Decimal("0.01"))
+            if abs(amount) >= Decimal("100000000"):
+                raise Bad("range")
+            p = paid_rows.get(o["id"], Decimal("0"))
+            paid = p if p > 0 else (amount if o["payment_type"] == "CASH" else o["paid_amount"])
+            owed = max(amount - paid, Decimal("0"))
+            status = "Pending" if paid == 0 else ("Paid" if owed == 0 else "Partial")
+            o.update(qty=qty, amount=amount, paid_amount=paid)
+            out[r["request_id"]] = (r["request_id"], "accepted", qty, amount, paid, owed, status, o["pending_qty"])
+        except Bad:
+            out[r["request_id"]] = (r["request_id"], "rejected") + none
+    return out
