@@ -606,3 +606,59 @@ def reprice_orders(root):
         except Bad:
             out[r["request_id"]] = (r["request_id"], "rejected") + none
     return out
+
+
+def amend_dispatches(root):
+    orders = {o["id"]: dict(o) for o in load(root, "dealer_orders")}
+    disp = {d["id"]: dict(d) for d in load(root, "dispatch")}
+    touched = set()
+    out = {}
+    for r in requests(root, "dispatch.update"):
+        f = r["fields"]
+        d = disp.get(r["target_id"])
+        if f is None or d is None:
+            out[r["request_id"]] = (r["request_id"], "rejected", None if d is None else d["order_id"], None, None)
+            continue
+        bad = False
+        try:
+            sent_order = whole(f, "order_id")
+        except Bad:
+            sent_order, bad = None, True
+        try:
+            sent_n = whole(f, "dispatch_qty")
+        except Bad:
+            sent_n, bad = None, True
+        if f.get("dispatch_date") is not None and _ts(f["dispatch_date"]) is None:
+            bad = True
+        new = sent_order if sent_order is not None else d["order_id"]
+        n = sent_n if sent_n is not None else d["dispatch_qty"]
+        mine = {d["order_id"]} | ({new} if new in orders else set())
+        conflict = bool(mine & touched)
+        touched |= mine
+        res = (r["request_id"], "rejected", new, None, None)
+        if not bad and new in orders and n and not conflict:
+            o = orders[new]
+            qty = o["qty"]
+            base = o["pending_qty"] if o["pending_qty"] is not None else qty
+            p = base if new != d["order_id"] else max(base + d["dispatch_qty"], 0)
+            used = max(qty - p, 0)
+            if n <= p and used + n <= qty:
+                res = (r["request_id"], "accepted", new, max(p - n, 0), "DISPATCHED" if used + n >= qty else "PARTIAL")
+        out[r["request_id"]] = res
+    return out
+
+
+def ingest(root, table, kind, required, limits, extra=None):
+    ids = _next_ids(load(root, table))
+    out = {}
+    for r in requests(root, kind):
+        f = r["fields"]
+        ok = f is not None and all(f.get(k) is not None for k in required)
+        ok = ok and all(f.get(k) is None or len(f[k]) <= n for k, n in limits.items())
+        if ok and extra is not None:
+            try:
+                ok = extra(f)
+            except Bad:
+                ok = False
+        out[r["request_id"]] = (r["request_id"], "accepted", next(ids)) if ok else (r["request_id"], "rejected", None)
+    return out
