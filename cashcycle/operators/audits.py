@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cashcycle.functions.batch import ensure_checkpoint_dir
 from cashcycle.sources import schemas
 
 
@@ -89,10 +90,9 @@ def _name_key(name) -> F.Column:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage in the cluster's checkpoint folder when one is configured."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    """Cut lineage in the session's checkpoint folder."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def dealer_duplicate_clusters(t: dict[str, DataFrame]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cashcycle.functions import batch as B
 from cashcycle.operators import advances, fulfilment, masters, order_changes, order_flow, settlement
+from cashcycle.operators.order_flow import FLOW_KINDS
 from cashcycle.sources import changes as C
 from cashcycle.sources import schemas
 
@@ -97,6 +98,7 @@ class _Tables:
 
 def apply_change_log(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.ChangeBatch:
     """All requests applied to the snapshot; outcome counts per kind, new tables, quarantine."""
+    B.ensure_checkpoint_dir(raw.sparkSession)
     state = _Tables({name: t[name] for name in schemas.BUSINESS_TABLES})
     parsed = _cut(C.parse_change_requests(raw))
     raw = parsed
@@ -106,29 +108,35 @@ def apply_change_log(t: dict[str, DataFrame], raw: DataFrame, now: datetime) ->
     )
     summaries = []
     step = 0
+    rejects = [_cut(quarantine)]
+
+    def record(res: B.ChangeBatch, kinds) -> None:
+        # Each step's outcome counts and rejects are small; writing them per step
+        # keeps the final unions' plans to a list of written leaves.
+        summaries.append(_cut(_summarize(res.outcome, kinds)))
+        if res.rejected is not None:
+            rejects.append(_cut(res.rejected))
+
     for kind, op in MASTER_CREATES:
         res = op(state.view(), raw, now)
         state.absorb(res, step)
         step += 1
-        summaries.append(_summarize(res.outcome, (kind,)))
-        quarantine = quarantine.unionByName(res.rejected)
+        record(res, (kind,))
     flow = order_flow.order_flow(state.view(), raw, now)
     state.absorb(flow, step)
     step += 1
-    summaries.append(flow.outcome.groupBy("kind", "outcome").agg(F.count(F.lit(1)).alias("requests")))
-    quarantine = quarantine.unionByName(flow.rejected)
+    record(flow, FLOW_KINDS)
     for kinds, op, takes_now in STEPS:
         view = state.view()
         res = op(view, raw, now) if takes_now else op(view, raw)
         state.absorb(res, step)
         step += 1
-        summaries.append(_summarize(res.outcome, kinds))
-        if res.rejected is not None:
-            quarantine = quarantine.unionByName(res.rejected)
+        record(res, kinds)
+    quarantine = rejects[0]
+    for r in rejects[1:]:
+        quarantine = quarantine.unionByName(r)
     summary = summaries[0]
     for s in summaries[1:]:
         summary = summary.unionByName(s)
     final = state.view()
-    return B.ChangeBatch(
-        summary, {name: B.Delta(final[name]) for name in schemas.BUSINESS_TABLES}, _cut(quarantine)
-    )
+    return B.ChangeBatch(summary, {name: B.Delta(final[name]) for name in schemas.BUSINESS_TABLES}, quarantine)

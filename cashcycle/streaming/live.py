@@ -19,13 +19,13 @@ query resumes after the last committed batch without reapplying any.
 from __future__ import annotations
 
 import os
-import tempfile
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashcycle.functions import batch as B
 from cashcycle.operators import order_flow, queues, reports
 from cashcycle.plans.change_log import apply_change_log
 from cashcycle.sources import schemas
@@ -43,7 +43,7 @@ def work_root(spark: SparkSession, name: str) -> str:
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a shared folder for streaming state")
-        base = tempfile.mkdtemp(prefix="cashcycle-stream-")
+        base = B.ensure_checkpoint_dir(spark)
     return os.path.join(base.replace("file:", "", 1) if base.startswith("file:/") else base, name)
 
 
