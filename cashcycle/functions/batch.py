@@ -11,10 +11,11 @@ from __future__ import annotations
 import tempfile
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcycle.functions.numbering import number_rows
+from cashcycle.functions.rules import ts_lit
 from cashcycle.sources import changes as C
 from cashcycle.sources import tables as S
 
@@ -96,9 +97,23 @@ def with_new_ids(accepted: DataFrame, table: DataFrame, name: str = "id") -> Dat
     return numbered.crossJoin(F.broadcast(top)).withColumn(name, new_id).drop("_rank_in_batch", "_max_id")
 
 
-def first_touch(df: DataFrame, key: str, order: str = "seq") -> Column:
-    """True on the earliest row of each key value (min seq per key, joined back)."""
-    return F.col(order) == F.min(order).over(Window.partitionBy(key))
+def append_rows(table: DataFrame, rows: DataFrame, now) -> Delta:
+    """New rows for ``table``: ids continue the table's highest id in ``seq`` order.
+
+    ``created_at`` is stamped with ``now`` where the table has that column and
+    the row has none; columns the rows lack are NULL.
+    """
+    numbered = with_new_ids(rows, table)
+    cols = []
+    for field in table.schema.fields:
+        if field.name == "created_at":
+            value = F.coalesce(F.col("created_at"), ts_lit(now)) if "created_at" in rows.columns else ts_lit(now)
+        elif field.name in numbered.columns:
+            value = F.col(field.name)
+        else:
+            value = F.lit(None)
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return upserted(table, numbered.select(*cols))
 
 
 def upserted(table: DataFrame, rows: DataFrame) -> Delta:

@@ -240,8 +240,16 @@ def load_snapshot_job(spark, root, out_root: str | None = None):
     return S.load_snapshot(spark, root, _output_root(spark, out_root, "snapshots"))
 
 
-def parse_change_requests_job(spark, root):
-    return C.parsed_view(C.parse_change_requests(_requests(spark, root)))
+def parse_change_requests_job(spark, root, out_root: str | None = None):
+    """One typed record per request; invalid ones are also published to a quarantine with a reason."""
+    parsed = batch.materialize(C.parse_change_requests(_requests(spark, root)))
+    out = _output_root(spark, out_root, "requests")
+    version = S.publish_tables(
+        spark,
+        {"requests": C.parsed_view(parsed), "quarantine": C.quarantine(parsed)},
+        S.new_version_path(out, "parsed"),
+    )
+    return spark.read.parquet(S.table_path(version, "requests"))
 
 
 

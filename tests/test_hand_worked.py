@@ -242,3 +242,16 @@ def test_json_export_keeps_null_fields(spark, tmp_path):
     export_json(df, str(tmp_path / "out"))
     text = "".join(p.read_text() for p in (tmp_path / "out").glob("part-*"))
     assert '"note":null' in text
+
+
+def test_append_rows_continue_ids_in_seq_order(spark):
+    from cashcycle.functions.batch import append_rows
+
+    carriers = frame(spark, "transport", [dict(id=40, transport_name="A", contact_person="P", mobile="1")])
+    rows = spark.createDataFrame(
+        [(7, "C", "R", "3"), (5, "B", "Q", "2")], "seq long, transport_name string, contact_person string, mobile string"
+    )
+    out = append_rows(carriers, rows, NOW).frame().orderBy("id").collect()
+    assert [(r["id"], r["transport_name"], r["created_at"]) for r in out] == [
+        (40, "A", None), (41, "B", NOW), (42, "C", NOW)
+    ]
