@@ -12,7 +12,6 @@ import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cashcycle.functions import batch
 from cashcycle.functions.period import Period, orders_in_period
@@ -24,6 +23,7 @@ from cashcycle.operators import (
     ledger,
     masters,
     order_changes,
+    order_flow,
     outbox,
     queues,
     registers,
@@ -31,7 +31,6 @@ from cashcycle.operators import (
     risk,
     settlement,
 )
-from cashcycle.operators import order_flow
 from cashcycle.plans import change_log
 from cashcycle.plans import dashboard as dash
 from cashcycle.streaming import live
