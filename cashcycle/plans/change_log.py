@@ -117,16 +117,24 @@ def apply_change_log(t: dict[str, DataFrame], raw: DataFrame, now: datetime) ->
         if res.rejected is not None:
             rejects.append(_cut(res.rejected))
 
+    # The kinds present in the log (at most the known kinds plus a few unknown ones);
+    # steps whose kinds are absent are skipped.
+    present = {r["kind"] for r in parsed.select("kind").distinct().collect()}
     for kind, op in MASTER_CREATES:
+        if kind not in present:
+            continue
         res = op(state.view(), raw, now)
         state.absorb(res, step)
         step += 1
         record(res, (kind,))
-    flow = order_flow.order_flow(state.view(), raw, now)
-    state.absorb(flow, step)
-    step += 1
-    record(flow, FLOW_KINDS)
+    if present & set(FLOW_KINDS):
+        flow = order_flow.order_flow(state.view(), raw, now)
+        state.absorb(flow, step)
+        step += 1
+        record(flow, FLOW_KINDS)
     for kinds, op, takes_now in STEPS:
+        if not present & set(kinds):
+            continue
         view = state.view()
         res = op(view, raw, now) if takes_now else op(view, raw)
         state.absorb(res, step)
@@ -135,8 +143,8 @@ def apply_change_log(t: dict[str, DataFrame], raw: DataFrame, now: datetime) ->
     quarantine = rejects[0]
     for r in rejects[1:]:
         quarantine = quarantine.unionByName(r)
-    summary = summaries[0]
-    for s in summaries[1:]:
+    summary = parsed.sparkSession.createDataFrame([], "kind string, outcome string, requests bigint")
+    for s in summaries:
         summary = summary.unionByName(s)
     final = state.view()
     return B.ChangeBatch(summary, {name: B.Delta(final[name]) for name in schemas.BUSINESS_TABLES}, quarantine)

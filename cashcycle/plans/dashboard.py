@@ -15,41 +15,51 @@ def _as_list(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.sort_array(F.collect_list(F.struct(*cols))).alias(name))
 
 
-def dashboard(t: dict[str, DataFrame], as_of) -> DataFrame:
-    """One row: ``kpi`` (headline measures and totals), the five top lists and the snapshot.
+def dashboard_kpi(t: dict[str, DataFrame], as_of, cube: DataFrame | None = None) -> DataFrame:
+    """One row of headline figures: the fourteen measures, master counts and incentive totals.
 
-    The top lists hold at most k rows each, so folding them into arrays keeps
-    the document bounded however large the tables grow.
+    The incentive totals cover the top ten names only, as the dashboard shows them.
     """
-    cube = reports.order_cube(t, as_of, with_dispatch=True)
+    cube = cube if cube is not None else reports.order_cube(t, as_of, with_dispatch=True)
     kpis = reports.dashboard_kpis(t, as_of, cube)
-    masters = reports.master_counts(t)
     reps = reports.top_rep_incentives(t, cube=cube)
     zones = reports.top_zone_incentives(t, cube=cube)
     rep_total = reps.agg(F.coalesce(F.sum("total_incentive"), F.lit(0)).cast("decimal(38,2)").alias("totalRdmIncentive"))
     zone_total = zones.agg(F.coalesce(F.sum("total_incentive"), F.lit(0)).cast("decimal(38,2)").alias("totalZmIncentive"))
-    kpi = (
-        kpis.crossJoin(masters)
+    return (
+        kpis.crossJoin(reports.master_counts(t))
         .crossJoin(rep_total)
         .crossJoin(zone_total)
         .withColumn("totalInvoiceAmount", F.col("totalSales"))
     )
-    kpi_doc = kpi.select(F.struct(*kpi.columns).alias("kpi"))
-    snapshot = kpis.select(
+
+
+def dashboard(t: dict[str, DataFrame], as_of) -> DataFrame:
+    """One row: ``kpi`` (headline measures and totals), the five top lists and the snapshot.
+
+    The top lists hold at most k rows each, so folding them into arrays keeps
+    the document bounded however large the tables grow. All parts roll up from
+    one pre-aggregate of the orders.
+    """
+    cube = reports.order_cube(t, as_of, with_dispatch=True)
+    kpi = dashboard_kpi(t, as_of, cube)
+    kpi_doc = kpi.select(
+        F.struct(*kpi.columns).alias("kpi"),
         F.struct(
             F.col("totalSales").alias("sales"),
             F.col("totalSaleBags").alias("bags"),
             F.col("overdueDealers").alias("overdueDealers"),
             F.col("reminderReady").alias("reminderReady"),
-        ).alias("outstandingSnapshot")
+        ).alias("outstandingSnapshot"),
     )
     return (
         kpi_doc.crossJoin(_as_list(reports.top_products(t, cube=cube), "topProducts"))
         .crossJoin(_as_list(reports.top_reps(t, cube=cube), "topReps"))
         .crossJoin(_as_list(reports.top_overdue_dealers(t, as_of, cube=cube), "topOverdueDealers"))
-        .crossJoin(_as_list(reps, "repIncentives"))
-        .crossJoin(_as_list(zones, "zoneIncentives"))
-        .crossJoin(snapshot)
+        .crossJoin(_as_list(reports.top_rep_incentives(t, cube=cube), "repIncentives"))
+        .crossJoin(_as_list(reports.top_zone_incentives(t, cube=cube), "zoneIncentives"))
+        .select("kpi", "topProducts", "topReps", "topOverdueDealers", "repIncentives", "zoneIncentives",
+                "outstandingSnapshot")
     )
 
 
@@ -76,7 +86,7 @@ KPI_ROWS = [
 
 def kpi_sheet(t: dict[str, DataFrame], as_of) -> DataFrame:
     """The sixteen headline figures as (position, label, value) with Indian digit grouping."""
-    doc = dashboard(t, as_of).select("kpi")
+    doc = dashboard_kpi(t, as_of).select(F.struct("*").alias("kpi"))
     rows = []
     for pos, (label, field, is_money) in enumerate(KPI_ROWS, start=1):
         number = X.indian_number(F.col(f"kpi.{field}"))
