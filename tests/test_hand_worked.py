@@ -255,3 +255,13 @@ def test_append_rows_continue_ids_in_seq_order(spark):
     assert [(r["id"], r["transport_name"], r["created_at"]) for r in out] == [
         (40, "A", None), (41, "B", NOW), (42, "C", NOW)
     ]
+
+
+def test_numbering_splits_a_single_hot_date(spark):
+    from cashcycle.functions.numbering import number_rows
+
+    # every row shares one date, so only the id orders them
+    df = spark.range(0, 5000).select(F.lit(datetime(2026, 1, 1)).alias("order_date"), (F.col("id") * 7 % 5000).alias("id"))
+    out = number_rows(df, ["order_date", "id"], name="serial_no", partitions=8)
+    rows = out.select("id", "serial_no").collect()
+    assert sorted((r["id"], r["serial_no"]) for r in rows) == [(i, i + 1) for i in range(5000)]
