@@ -153,6 +153,7 @@ def running_balance(moves: DataFrame) -> DataFrame:
 
 
 def ledger_balance(t: dict[str, DataFrame]) -> DataFrame:
+    """Each dealer's entries with the running balance after each one."""
     return running_balance(ledger_moves(t)).select("dealer_id", "type", "ref_id", "date", "debit", "credit", "balance")
 
 

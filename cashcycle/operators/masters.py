@@ -92,6 +92,7 @@ def ingest_products(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B
 
 
 def ingest_employees(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.ChangeBatch:
+    """Append valid new employees, stamped with the batch time."""
     row = {
         "emp_code": C.text("emp_code"),
         "name": C.text("name"),

@@ -40,6 +40,7 @@ def dealer_list(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def product_list(t: dict[str, DataFrame]) -> DataFrame:
+    """Every product; a missing code shows as Pro + the id."""
     p = t["products"]
     return p.select(
         "id",
@@ -75,6 +76,7 @@ def employee_list(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def transport_list(t: dict[str, DataFrame]) -> DataFrame:
+    """Every carrier as stored."""
     return t["transport"].select("id", "transport_name", "contact_person", "mobile", "created_at")
 
 
@@ -350,5 +352,6 @@ def with_default_rates(reqs: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def default_order_rates(raw_requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Booking requests' rates: the entered rate, else the product's list rate."""
     reqs = C.parse_change_requests(raw_requests, ("order.create",)).where("valid")
     return with_default_rates(reqs, products).select("request_id", "product_id", "rate", "rate_source")

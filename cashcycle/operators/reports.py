@@ -341,11 +341,13 @@ def _top_incentive(base: DataFrame, name_col: str, k: int) -> DataFrame:
 
 
 def top_rep_incentives(t: dict[str, DataFrame], k: int = 10, cube: DataFrame | None = None) -> DataFrame:
+    """Rep names with the largest incentive at the dashboard's fixed 2 %."""
     base = _incentive_base(t, cube).withColumn("rdm_name", F.coalesce(F.col("_emp_name"), F.lit("Unassigned")))
     return _top_incentive(base, "rdm_name", k)
 
 
 def top_zone_incentives(t: dict[str, DataFrame], k: int = 10, cube: DataFrame | None = None) -> DataFrame:
+    """Zone manager names with the largest incentive at the dashboard's fixed 2 %."""
     base = _incentive_base(t, cube).withColumn("zm_name", F.coalesce(F.col("_zm"), F.lit("Unassigned")))
     return _top_incentive(base, "zm_name", k)
 

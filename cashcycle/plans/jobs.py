@@ -121,10 +121,12 @@ def default_order_rates_job(spark, root):
 
 
 def orders_in_period_job(spark, root, period: Period = Period(month=3)):
+    """Orders dated in a period (by default March of any year)."""
     return orders_in_period(S.read_table(spark, root, "dealer_orders"), period)
 
 
 def numbered_order_register_job(spark, root):
+    """Orders with their 1-based serial number in (order date, id) order."""
     o = S.read_table(spark, root, "dealer_orders").select("id", "order_date")
     return number_rows(o, ["order_date", "id"], name="serial_no")
 
