@@ -115,3 +115,43 @@ def test_constraint_audit_finds_planted_breaches(spark):
     assert ("dealer_orders", 1, "foreign_key:dealer_id") in got
     assert ("dealer_orders", 2, "not_null:status") in got
     assert ("dealer_orders", 1, "foreign_key:product_id") in got
+
+
+def test_duplicate_clusters_match_union_find(spark):
+    import re as _re
+
+    from tests.sequential_model import load
+
+    root = data_dir("sf0.1")
+    dealers = load(root, "dealers")
+    parent = {d["id"]: d["id"] for d in dealers}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def union(a, b):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+
+    first = {}
+    for d in dealers:
+        digits = _re.sub(r"\D", "", d["phone"] or "")
+        keys = [("p", digits[-10:])] if len(digits) >= 10 else []
+        if d["dealer_name"] is not None and d["district"] is not None:
+            keys.append(("n", " ".join(d["dealer_name"].split()).lower(), d["district"]))
+        for k in keys:
+            if k in first:
+                union(first[k], d["id"])
+            else:
+                first[k] = d["id"]
+    groups = {}
+    for d in dealers:
+        groups.setdefault(find(d["id"]), []).append(d["id"])
+    want = {i: (min(g), len(g)) for g in groups.values() if len(g) > 1 for i in g}
+    t = S.load_tables(spark, root, ["dealers"])
+    got = {r["dealer_id"]: (r["cluster_id"], r["size"]) for r in audits.dealer_duplicate_clusters(t).collect()}
+    assert got == want and len(got) > 0
