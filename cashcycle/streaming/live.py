@@ -85,12 +85,14 @@ def run_stream(
     return writer.start()
 
 
-def latest_version(spark: SparkSession, out_dir: str) -> str | None:
-    """The newest published ``batch_id=N`` folder under ``out_dir``."""
+def latest_version(spark: SparkSession, out_dir: str, below: int | None = None) -> str | None:
+    """The newest published ``batch_id=N`` folder under ``out_dir`` (with N < ``below`` if given)."""
     try:
         marks = spark.read.text(f"{out_dir}/batch_id=*/{S.PUBLISHED_MARKER}").select(
             F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)", 1).cast("long").alias("b")
         )
+        if below is not None:
+            marks = marks.where(F.col("b") < below)
         top = marks.agg(F.max("b")).first()[0]
     except Exception:
         return None
@@ -100,17 +102,76 @@ def latest_version(spark: SparkSession, out_dir: str) -> str | None:
 # ----------------------------------------------------------------- queries
 
 
+_FLOW_TABLES = ("dealer_orders", "dispatch", "delivery_proof", "payments")
+
+
+def _flow_requests(log: DataFrame) -> DataFrame:
+    return log.where(F.col("kind").isin(*order_flow.FLOW_KINDS))
+
+
+def _publish_flow(spark, version: str, tables: dict[str, DataFrame], rejected: DataFrame, seq_top) -> None:
+    state = tables["dealer_orders"].select("id", *[n for n, _ in order_flow._STATE])
+    out = {f"new_{name}": df for name, df in tables.items()}
+    out.update({"order_state": state, "rejected": rejected,
+                "progress": spark.createDataFrame([(seq_top,)], "max_seq long")})
+    S.publish_tables(spark, out, version)
+
+
 def live_order_state(
     spark: SparkSession, snapshot_root: str, source_dir: str, work: str, now: datetime, glob: str = "*.parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep order state current from the streamed log; return the latest published state."""
+    """Keep order state current from the streamed log; return the latest published state.
+
+    Each published version carries the rows the stream has added or changed so
+    far in the four tables it touches. When a micro-batch only brings requests
+    later in seq than everything applied before, it is applied on top of the
+    previous version (the work grows with the batch). A batch holding an earlier
+    seq is recomputed from the snapshot and the whole accumulated log, since an
+    earlier booking moves the ids of later ones.
+    """
     t = S.load_tables(spark, snapshot_root)
 
-    def publish(log: DataFrame, batch_id: int) -> None:
+    def full(log: DataFrame, version: str) -> None:
         res = order_flow.order_flow(t, log, now)
-        state = res.tables["dealer_orders"].upserts.select("id", *[n for n, _ in order_flow._STATE])
-        S.publish_tables(spark, {"order_state": state, "rejected": res.rejected}, f"{work}/state/batch_id={batch_id}")
+        tables = {name: res.tables[name].upserts for name in _FLOW_TABLES}
+        top = _flow_requests(log).agg(F.max("seq")).first()[0]
+        _publish_flow(spark, version, tables, res.rejected, top)
+
+    def publish(log: DataFrame, batch_id: int) -> None:
+        version = f"{work}/state/batch_id={batch_id}"
+        prev = latest_version(spark, f"{work}/state", below=batch_id)
+        if prev is None:
+            full(log, version)
+            return
+        batch = spark.read.schema(schemas.schema("change_requests")).parquet(f"{work}/log/batch_id={batch_id}")
+        seen = _accumulated(spark, work, batch_id - 1).select("request_id").distinct() if batch_id > 0 else None
+        fresh = _flow_requests(batch)
+        if seen is not None:
+            fresh = fresh.join(seen, "request_id", "left_anti")
+        prev_top = spark.read.parquet(S.table_path(prev, "progress")).first()[0]
+        low = fresh.agg(F.min("seq"), F.max("seq")).first()
+        if low[0] is None:
+            # nothing new for these kinds: carry the previous version forward
+            tables = {name: spark.read.parquet(S.table_path(prev, f"new_{name}")) for name in _FLOW_TABLES}
+            rejected = spark.read.parquet(S.table_path(prev, "rejected"))
+            _publish_flow(spark, version, tables, rejected, prev_top)
+            return
+        if prev_top is not None and low[0] <= prev_top:
+            full(log, version)
+            return
+        added = {name: spark.read.parquet(S.table_path(prev, f"new_{name}")) for name in _FLOW_TABLES}
+        view = dict(t)
+        for name in _FLOW_TABLES:
+            view[name] = B.upserted(t[name], added[name]).frame()
+        res = order_flow.order_flow(view, fresh, now)
+        tables = {}
+        for name in _FLOW_TABLES:
+            new = res.tables[name].upserts
+            kept = added[name].join(new.select(F.col("id").alias("_n")), F.col("id") == F.col("_n"), "left_anti")
+            tables[name] = kept.unionByName(new)
+        rejected = spark.read.parquet(S.table_path(prev, "rejected")).unionByName(res.rejected)
+        _publish_flow(spark, version, tables, rejected, low[1] if prev_top is None else max(prev_top, low[1]))
 
     run_stream(spark, source_dir, work, publish, glob, files_per_batch).awaitTermination()
     version = latest_version(spark, f"{work}/state")

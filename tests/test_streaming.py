@@ -64,3 +64,25 @@ def test_stream_equals_batch_across_splits_and_restart(spark):
     land(2)
     resumed = live.live_order_state(spark, root, source, work, NOW, files_per_batch=1)
     assert _rows(resumed) == expected
+
+
+def test_in_order_batches_apply_on_top_of_the_previous_version(spark):
+    root = data_dir("sf0.01")
+    t = S.load_tables(spark, root)
+    log = S.read_table(spark, root, "change_requests")
+    expected = _rows(order_flow.live_order_state(t, log, NOW))
+
+    scratch = tempfile.mkdtemp(prefix="stream-inorder-")
+    source = os.path.join(scratch, "source")
+    top = log.agg(F.max("seq")).first()[0]
+    bounds = [0, top // 3, 2 * top // 3, top]
+    for i in range(3):
+        part = log.where((F.col("seq") > bounds[i]) & (F.col("seq") <= bounds[i + 1]))
+        staged = os.path.join(scratch, f"staged{i}")
+        part.coalesce(1).write.parquet(staged)
+        os.makedirs(source, exist_ok=True)
+        for name in os.listdir(staged):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(staged, name), os.path.join(source, f"log{i}.parquet"))
+    got = live.live_order_state(spark, root, source, os.path.join(scratch, "work"), NOW, files_per_batch=1)
+    assert _rows(got) == expected
