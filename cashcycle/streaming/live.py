@@ -6,9 +6,12 @@ in ``foreachBatch``:
 
 1. its raw rows are appended to the accumulated log under ``log/batch_id=N``
    (written with overwrite, so replaying batch N after a failure is harmless);
-2. the result is recomputed from the snapshot and the whole accumulated log,
-   which makes it independent of how the stream was split into micro-batches,
-   of requests arriving out of seq order, and of restarts;
+2. the result is brought up to date: the live order state applies a batch on
+   top of the previous version when all its requests come later in seq, and
+   otherwise (and for the whole-table versions) recomputes from the snapshot
+   and the accumulated log, so the result does not depend on how the stream
+   was split into micro-batches, on requests arriving out of seq order, or on
+   restarts;
 3. the result is published under ``<output>/batch_id=N`` and marked complete
    only after every table of that version is written.
 
