@@ -13,7 +13,7 @@ SQL = reference_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_job_matches_reference_sql(spark, name, scale):
     root = data_dir(scale)
     job = getattr(jobs, f"{name}_job")
