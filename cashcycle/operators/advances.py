@@ -164,6 +164,12 @@ def apply_advances(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.
     r = r.join(folded, "request_id", "left").withColumn(
         "reason", F.coalesce(F.col("_pre"), F.when(~F.col("_ok"), F.lit("exceeds_advance")))
     ).withColumn("outcome", B.outcome_of(F.col("reason")))
+    # The advance's signed total as each request leaves it: the snapshot total plus
+    # the adjustments accepted up to and including that request.
+    so_far = Window.partitionBy("target_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    r = r.withColumn(
+        "_accepted_so_far", F.sum(F.when(F.col("outcome") == "accepted", F.col("_adj"))).over(so_far)
+    )
     acc = B.with_new_ids(r.where(F.col("outcome") == "accepted"), adj)
     new_rows = acc.select(
         "id", F.col("target_id").alias("advance_payment_id"), "order_id", "payment_id",
@@ -173,7 +179,9 @@ def apply_advances(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.
         "request_id", "seq", "outcome", "id",
         F.col("target_id").alias("advance_payment_id"),
         F.col("_adj").alias("adjusted_amount"),
-        F.coalesce(F.col("_total_after"), F.when(F.col("_adv_key").isNotNull(), F.col("_total0"))).alias("signed_total"),
+        F.when(F.col("_adv_key").isNotNull(), F.col("_total0") + F.coalesce(F.col("_accepted_so_far"), F.lit(0)))
+        .cast("decimal(22,2)")
+        .alias("signed_total"),
     )
     return B.ChangeBatch(outcome, {"advance_payment_adjustments": B.upserted(adj, new_rows)}, B.rejects(r))
 
