@@ -8,12 +8,12 @@ one at a time in ``seq`` order, but is computed for all keys at once.
 
 from __future__ import annotations
 
-import tempfile
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashcycle.functions.checkpoints import ensure_checkpoint_dir, materialize
 from cashcycle.functions.numbering import number_rows
 from cashcycle.functions.rules import ts_lit
 from cashcycle.sources import changes as C
@@ -135,37 +135,6 @@ def publish_batch(spark: SparkSession, batch: ChangeBatch, out_root: str, label:
     return S.publish_tables(spark, out, S.new_version_path(out_root, label))
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a local-mode session without one gets a private folder.
-
-    Long chains of batches cut their lineage there. On a cluster the folder
-    must be a shared one named by ``spark.checkpoint.dir``.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cashcycle-checkpoints-"))
-    else:
-        raise ValueError("set spark.checkpoint.dir to a shared folder")
-    return sc.getCheckpointDir()
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage of a small intermediate used by several outputs.
-
-    The frame is written once to the session's checkpoint folder (surviving
-    executor loss) instead of being recomputed by every output that reads it,
-    and later plans start from that written copy.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def null(dtype: str) -> Column:
     return F.lit(None).cast(dtype)
 
