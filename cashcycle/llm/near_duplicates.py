@@ -15,6 +15,7 @@ documents that hold it:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,7 +28,10 @@ from cashcycle.llm.tables import broadcast_if_small, read, stored
 
 WORDS = 5
 PERCENT = 80
-_COMMON = 1_000_000  # a shingle is common if it makes up more than one in so many
+_CELLS = 1 << 24  # of the sketch of common shingles
+_SHIFT = np.uint64(64 - 24)
+_PARTS = 64
+_DIGESTS = ["doc_id", "n_shingles", "d1", "d2", "part", "cells"]
 _BLOCK = 2_000_000  # shingles in a block of a group
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 
@@ -62,54 +66,63 @@ def _overlap(x: int, y: int | np.ndarray) -> int | np.ndarray:
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: id, number of shingles, two digests of the set; with the last of a batch, shingles seen again in the batch."""
+    """Per text: id, number of shingles, two digests of the set. At the end: how often each cell of the sketch was met."""
+    cells = np.zeros(_CELLS, np.uint32)
     for batch in batches:
-        sizes, first, second, seen = [], [], [], []
+        sizes, first, second = [], [], []
         for text in batch.column(1).to_pylist():
-            own = shingle_set(text)
+            own = shingle_set(text).view(np.uint64)
             sizes.append(len(own))
-            mixed = own.view(np.uint64)
-            first.append(int(mixed.sum().view(np.int64)) if len(own) else 0)
-            second.append(int(((mixed ^ (mixed >> np.uint64(29))) * _MIX[1]).sum().view(np.int64)) if len(own) else 0)
-            seen.append(own)
-        again, counts = np.unique(np.concatenate(seen), return_counts=True) if seen else (np.zeros(0, np.int64),) * 2
-        again, counts = again[counts > 1], counts[counts > 1]
-        lists = [None] * (len(sizes) - 1)
+            first.append(int(own.sum().view(np.int64)) if len(own) else 0)
+            second.append(int(((own ^ (own >> np.uint64(29))) * _MIX[1]).sum().view(np.int64)) if len(own) else 0)
+            np.add.at(cells, own >> _SHIFT, 1)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
-             pa.array([*lists, again] if sizes else [], pa.list_(pa.int64())),
-             pa.array([*lists, counts] if sizes else [], pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "d1", "d2", "again", "counts"])
+             pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], _DIGESTS)
+    parts = [zlib.compress(_capped(c).tobytes(), 1) for c in np.split(cells, _PARTS)] if cells.any() else []
+    none = pa.nulls(len(parts), pa.int64())
+    yield pa.RecordBatch.from_arrays([none] * 4 + [pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], _DIGESTS)
 
 
-def _common_shingles(found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that make up more than one in a million, and how often they were seen again.
+def _capped(cells: np.ndarray) -> np.ndarray:
+    return np.minimum(cells, 65535).astype(np.uint16)
 
-    There are fewer than a million of them, however large the corpus. They
-    only steer which lists are built first: the links do not depend on them.
-    """
-    total = found.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    rows = (
-        found.where("again IS NOT NULL").select(F.explode(F.arrays_zip("again", "counts")).alias("x"))
-        .groupBy("x.again").agg(F.sum("x.counts").alias("n")).where(F.col("n") > max(8, total // _COMMON)).toPandas())
-    rows = rows.sort_values("again")
-    return rows["again"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
 
+def _rarity(found: DataFrame) -> np.ndarray:
+    """A sketch of how common shingles are: 16 million counters, each shared by the shingles that fall into its cell.
 
-def _rarest(common: np.ndarray, counts: np.ndarray) -> Callable[[Column], Column]:
+    It only decides in which order a text's shingles are looked at. Any order
+    that is the same for all texts finds the same links; this one keeps the lists short.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, total = None, None
+        for batch in batches:
+            for number, cells in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if number != part:
+                    if part is not None:
+                        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([_capped(total).tobytes()])], ["part", "cells"])
+                    part, total = number, np.zeros(_CELLS // _PARTS, np.uint32)
+                total = np.minimum(total + np.frombuffer(zlib.decompress(cells), np.uint16), np.uint32(1 << 20))
+        if part is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([_capped(total).tobytes()])], ["part", "cells"])
+
+    parts = found.where("part IS NOT NULL").select("part", "cells").repartition("part").sortWithinPartitions("part")
+    sketch = np.zeros((_PARTS, _CELLS // _PARTS), np.uint16)
+    for part, cells in parts.mapInArrow(add, "part int, cells binary").toLocalIterator():
+        sketch[part] = np.frombuffer(cells, np.uint16)
+    return sketch.reshape(-1)
+
+
+def _rarest(sketch: np.ndarray) -> Callable[[Column], Column]:
     """A column function: a text's number of shingles, and those of which it shares one with any text it links to."""
 
     def pick(texts: pa.Array) -> pa.Array:
         sizes, out = [], []
         for text in texts.to_pylist():
             own = shingle_set(text)
-            at = np.searchsorted(common, own)
-            hit = at < len(common)
-            hit[hit] = common[at[hit]] == own[hit]
-            known = np.zeros(len(own), np.int64)
-            known[hit] = counts[at[hit]]
             sizes.append(len(own))
-            out.append(own[np.lexsort((own, known))][:len(own) - _at_least(len(own)) + 1])
+            order = np.lexsort((own, sketch[own.view(np.uint64) >> _SHIFT]))
+            out.append(own[order[:len(own) - _at_least(len(own)) + 1]])
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(out, pa.list_(pa.int64()))], ["n", "rarest"])
 
     pick.__annotations__ = {"texts": pa.Array, "return": pa.Array}
@@ -201,7 +214,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     found = stored(texts.mapInArrow(
-        _digests, "doc_id long, n_shingles long, d1 long, d2 long, again array<long>, counts array<long>"))
+        _digests, "doc_id long, n_shingles long, d1 long, d2 long, part int, cells binary"))
     same = ["n_shingles", "d1", "d2"]
     filled = found.where("n_shingles > 0 AND doc_id IS NOT NULL").select("doc_id", *same)
     sets = filled.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
@@ -210,7 +223,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     only_copies = stored(copies.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_anti").select("doc_id").distinct())
     alone = texts.where("doc_id IS NOT NULL").join(broadcast_if_small(only_copies, 2_000_000), "doc_id", "left_anti")
 
-    rarest = _rarest(*_common_shingles(found))
+    rarest = _rarest(_rarity(found))
     lists = alone.select("doc_id", rarest("text").alias("x")).select("doc_id", "x.n", F.explode("x.rarest").alias("shingle"))
     by_size = Window.partitionBy("shingle").orderBy("n", "doc_id")
     chained = lists.select("doc_id", "n", F.lag("doc_id").over(by_size).alias("_before"), F.lag("n").over(by_size).alias("_n"))
@@ -220,10 +233,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     members = groups.select(F.col("node").alias("doc_id"), "component").join(sizes, "doc_id")
 
     several = copies.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")  # ids with another text of their own
-    linked = connected_components(_links(alone, members).unionByName(several.toDF("a", "b")))
+    linked = connected_components(stored(_links(alone, members).unionByName(several.toDF("a", "b"))))
     tops = firsts.join(linked.withColumnRenamed("node", "first"), "first", "left").select(
         *same, F.coalesce("component", "first").alias("_component"))
-    return found.select("doc_id", *same).join(tops, same, "left").select(
+    return found.where("part IS NULL").select("doc_id", *same).join(tops, same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id")).alias("component_id"))
 
 
