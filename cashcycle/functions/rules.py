@@ -25,6 +25,10 @@ DASHBOARD_INCENTIVE_FRACTION = Decimal("0.02")
 ZERO_MONEY = Decimal("0.00")
 
 
+#: The most that a money column of an order or payment holds.
+MAX_MONEY = Decimal("99999999.99")
+
+
 def col_or(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

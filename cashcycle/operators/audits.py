@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashcycle.functions.batch import ensure_checkpoint_dir
+from cashcycle.functions.components import connected_components
 from cashcycle.sources import schemas
 
 
@@ -89,20 +89,12 @@ def _name_key(name) -> F.Column:
     return F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage in the session's checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def dealer_duplicate_clusters(t: dict[str, DataFrame]) -> DataFrame:
     """Dealers linked transitively by a shared phone key or the same name key in the same district.
 
     Each key group becomes a star: every member links to the group's smallest
-    id, so a group of n dealers gives n links rather than n² pairs. Connected
-    components are found by min-label propagation over the links, one join and
-    aggregate per round, until no label changes (at most the longest path's
-    length in rounds).
+    id, so a group of n dealers gives n links rather than n² pairs. The clusters
+    are the connected components of the links.
     """
     d = t["dealers"].select("id", _phone_key(F.col("phone")).alias("_pk"),
                             _name_key(F.col("dealer_name")).alias("_nk"), "district")
@@ -115,17 +107,7 @@ def dealer_duplicate_clusters(t: dict[str, DataFrame]) -> DataFrame:
     members = groups[0].unionByName(groups[1])
     hubs = members.groupBy("_g").agg(F.min("id").alias("_hub"))
     star = members.join(hubs, "_g").where(F.col("id") != F.col("_hub")).select(F.col("id").alias("src"), F.col("_hub").alias("dst"))
-    edges = star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = _checkpoint(edges)
-    labels = edges.select(F.col("src").alias("id")).distinct().withColumn("label", F.col("id"))
-    while True:
-        spread = edges.join(labels, edges.src == labels.id).select(F.col("dst").alias("id"), "label")
-        new = labels.unionByName(spread).groupBy("id").agg(F.min("label").alias("label"))
-        new = _checkpoint(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") < F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    labels = connected_components(star).toDF("id", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").where(F.col("size") >= 2).select(
         F.col("id").alias("dealer_id"), F.col("label").alias("cluster_id"), F.col("size").cast("bigint")

@@ -34,7 +34,8 @@ def classify_proofs(t: dict[str, DataFrame], base_url: str) -> DataFrame:
         image.isNotNull() & (image != ""), F.concat(F.lit(base_url.rstrip("/") + "/uploads/"), image)
     )
     host = F.lower(F.try_parse_url(F.col("url"), F.lit("HOST")))
-    drive = (host == "drive.google.com") | host.endswith(".drive.google.com")
+    absolute = F.col("url").rlike("^[A-Za-z][A-Za-z0-9+.-]*:")
+    drive = absolute & ((host == "drive.google.com") | host.endswith(".drive.google.com"))
     return p.select("id", url.alias("url")).select(
         "id",
         "url",

@@ -269,8 +269,8 @@ def search_advances(t: dict[str, DataFrame], text: str, day=None) -> DataFrame:
 
 
 def _raw_field(name: str) -> F.Column:
-    """A payload field exactly as sent (untrimmed), read from the raw JSON."""
-    return F.try_element_at(F.from_json("payload", "map<string,string>"), F.lit(name))
+    """A payload field exactly as sent (untrimmed), read from the raw JSON; of a repeated key, the last value."""
+    return F.from_json("payload", f"`{name}` string")[name]
 
 
 def dealer_keys(dealers: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashcycle.functions import text as X
+from cashcycle.functions.checkpoints import materialize
 from cashcycle.operators import reports
 
 
@@ -39,9 +40,9 @@ def dashboard(t: dict[str, DataFrame], as_of) -> DataFrame:
 
     The top lists hold at most k rows each, so folding them into arrays keeps
     the document bounded however large the tables grow. All parts roll up from
-    one pre-aggregate of the orders.
+    one pre-aggregate of the orders, which is written once.
     """
-    cube = reports.order_cube(t, as_of, with_dispatch=True)
+    cube = materialize(reports.order_cube(t, as_of, with_dispatch=True))
     kpi = dashboard_kpi(t, as_of, cube)
     kpi_doc = kpi.select(
         F.struct(*kpi.columns).alias("kpi"),

@@ -3,7 +3,8 @@
 Every job takes ``(spark, root)`` where ``root`` holds ``<table>.parquet`` for
 each table, plus keyword parameters with the defaults a nightly run over the
 current snapshot uses: reports are as of 2026-04-01 and change batches are
-stamped 2026-05-01 00:00.
+stamped 2026-05-01 00:00. Reports and registers take a ``period`` of order
+dates (registers: of their own dates), ledgers also ``dealer_ids``.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashcycle.functions import batch
-from cashcycle.functions.period import Period, orders_in_period
+from cashcycle.functions.period import Period, filter_period, orders_in_period
 from cashcycle.functions.numbering import number_rows
 from cashcycle.operators import (
     advances,
@@ -47,6 +49,15 @@ def _t(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     return S.load_tables(spark, root, names or S.schemas.BUSINESS_TABLES)
 
 
+def _within(
+    t: dict[str, DataFrame], period: Period | None = None, dealer_ids: list[int] | None = None,
+    table: str = "dealer_orders", column: str = "order_date",
+) -> dict[str, DataFrame]:
+    """The tables with one of them limited to a period of ``column``, and orders to some dealers; both reach the scan."""
+    rows = filter_period(t[table], column, period, dict(t[table].dtypes)[column] != "date")
+    return t | {table: rows if dealer_ids is None else rows.where(F.col("dealer_id").isin(list(dealer_ids)))}
+
+
 def _requests(spark: SparkSession, root: str) -> DataFrame:
     return S.read_table(spark, root, "change_requests")
 
@@ -73,20 +84,20 @@ def transport_list_job(spark, root):
 # ---------------------------------------------------------------- registers
 
 
-def order_register_job(spark, root):
-    return registers.order_register(_t(spark, root, "dealer_orders", "dealers", "products", "employees"))
+def order_register_job(spark, root, period: Period | None = None):
+    return registers.order_register(_within(_t(spark, root, "dealer_orders", "dealers", "products", "employees"), period))
 
 
-def payment_register_job(spark, root):
-    return registers.payment_register(_t(spark, root, "payments", "dealer_orders", "dealers", "employees"))
+def payment_register_job(spark, root, period: Period | None = None):
+    return registers.payment_register(_within(_t(spark, root, "payments", "dealer_orders", "dealers", "employees"), period, table="payments", column="date"))
 
 
-def dispatch_register_job(spark, root):
-    return registers.dispatch_register(_t(spark, root, "dispatch", "dealer_orders", "dealers", "products"))
+def dispatch_register_job(spark, root, period: Period | None = None):
+    return registers.dispatch_register(_within(_t(spark, root, "dispatch", "dealer_orders", "dealers", "products"), period, table="dispatch", column="dispatch_date"))
 
 
-def delivery_register_job(spark, root):
-    return registers.delivery_register(_t(spark, root, "delivery_proof", "dealer_orders", "dealers", "products"))
+def delivery_register_job(spark, root, period: Period | None = None):
+    return registers.delivery_register(_within(_t(spark, root, "delivery_proof", "dealer_orders", "dealers", "products"), period, table="delivery_proof", column="delivery_date"))
 
 
 def advance_register_job(spark, root):
@@ -134,12 +145,12 @@ def numbered_order_register_job(spark, root):
 # -------------------------------------------------------------------- queues
 
 
-def pending_orders_job(spark, root, as_of=AS_OF):
-    return queues.pending_orders(_t(spark, root, "dealer_orders", "dispatch", "dealers", "products"), as_of)
+def pending_orders_job(spark, root, as_of=AS_OF, period: Period | None = None):
+    return queues.pending_orders(_within(_t(spark, root, "dealer_orders", "dispatch", "dealers", "products"), period), as_of)
 
 
-def pending_totals_job(spark, root, as_of=AS_OF):
-    return queues.pending_totals(_t(spark, root, "dealer_orders", "dispatch", "dealers", "products"), as_of)
+def pending_totals_job(spark, root, as_of=AS_OF, period: Period | None = None):
+    return queues.pending_totals(_within(_t(spark, root, "dealer_orders", "dispatch", "dealers", "products"), period), as_of)
 
 
 def dispatchable_orders_job(spark, root):
@@ -157,48 +168,48 @@ def payable_orders_job(spark, root):
 # ------------------------------------------------------------------- reports
 
 
-def dashboard_kpis_job(spark, root, as_of=AS_OF):
-    return reports.dashboard_kpis(_t(spark, root, "dealer_orders", "dispatch", "payments"), as_of)
+def dashboard_kpis_job(spark, root, as_of=AS_OF, period: Period | None = None):
+    return reports.dashboard_kpis(_within(_t(spark, root, "dealer_orders", "dispatch", "payments"), period), as_of)
 
 
 def master_counts_job(spark, root):
     return reports.master_counts(_t(spark, root, "products", "dealers"))
 
 
-def recovery_aging_job(spark, root, as_of=AS_OF):
-    return reports.recovery_aging(_t(spark, root, "dealer_orders", "dealers"), as_of)
+def recovery_aging_job(spark, root, as_of=AS_OF, period: Period | None = None):
+    return reports.recovery_aging(_within(_t(spark, root, "dealer_orders", "dealers"), period), as_of)
 
 
-def incentive_sheet_job(spark, root, rate: int = 2):
-    return reports.incentive_sheet(_t(spark, root, "dealer_orders", "dealers", "employees"), rate)
+def incentive_sheet_job(spark, root, rate: int = 2, period: Period | None = None):
+    return reports.incentive_sheet(_within(_t(spark, root, "dealer_orders", "dealers", "employees"), period), rate)
 
 
 def advance_balances_job(spark, root):
     return reports.advance_balances(_t(spark, root, "advance_payments", "advance_payment_adjustments", "dealers"))
 
 
-def overdue_totals_job(spark, root, as_of=AS_OF):
-    return reports.overdue_totals(_t(spark, root, "dealer_orders", "dealers"), as_of)
+def overdue_totals_job(spark, root, as_of=AS_OF, period: Period | None = None):
+    return reports.overdue_totals(_within(_t(spark, root, "dealer_orders", "dealers"), period), as_of)
 
 
-def top_products_job(spark, root):
-    return reports.top_products(_t(spark, root, "dealer_orders", "products"))
+def top_products_job(spark, root, period: Period | None = None):
+    return reports.top_products(_within(_t(spark, root, "dealer_orders", "products"), period))
 
 
-def top_reps_job(spark, root):
-    return reports.top_reps(_t(spark, root, "dealer_orders", "employees"))
+def top_reps_job(spark, root, period: Period | None = None):
+    return reports.top_reps(_within(_t(spark, root, "dealer_orders", "employees"), period))
 
 
-def top_overdue_dealers_job(spark, root, as_of=AS_OF):
-    return reports.top_overdue_dealers(_t(spark, root, "dealer_orders", "dealers"), as_of)
+def top_overdue_dealers_job(spark, root, as_of=AS_OF, period: Period | None = None):
+    return reports.top_overdue_dealers(_within(_t(spark, root, "dealer_orders", "dealers"), period), as_of)
 
 
-def top_rep_incentives_job(spark, root):
-    return reports.top_rep_incentives(_t(spark, root, "dealer_orders", "employees", "dealers"))
+def top_rep_incentives_job(spark, root, period: Period | None = None):
+    return reports.top_rep_incentives(_within(_t(spark, root, "dealer_orders", "employees", "dealers"), period))
 
 
-def top_zone_incentives_job(spark, root):
-    return reports.top_zone_incentives(_t(spark, root, "dealer_orders", "employees", "dealers"))
+def top_zone_incentives_job(spark, root, period: Period | None = None):
+    return reports.top_zone_incentives(_within(_t(spark, root, "dealer_orders", "employees", "dealers"), period))
 
 
 def approx_dashboard_counts_job(spark, root):
@@ -212,20 +223,20 @@ def approx_top_dealers_job(spark, root):
 # -------------------------------------------------------------------- ledger
 
 
-def ledger_entries_job(spark, root):
-    return ledger.ledger_entries(_t(spark, root, "dealer_orders", "payments", "dealers", "products", "employees"))
+def ledger_entries_job(spark, root, period: Period | None = None, dealer_ids: list[int] | None = None):
+    return ledger.ledger_entries(_within(_t(spark, root, "dealer_orders", "payments", "dealers", "products", "employees"), period, dealer_ids=dealer_ids))
 
 
-def ledger_balance_job(spark, root):
-    return ledger.ledger_balance(_t(spark, root, "dealer_orders", "payments"))
+def ledger_balance_job(spark, root, period: Period | None = None, dealer_ids: list[int] | None = None):
+    return ledger.ledger_balance(_within(_t(spark, root, "dealer_orders", "payments"), period, dealer_ids=dealer_ids))
 
 
-def ledger_statement_job(spark, root, period: Period = Period(month=3, year=2026)):
-    return ledger.ledger_statement(_t(spark, root, "dealer_orders", "payments", "dealers"), period)
+def ledger_statement_job(spark, root, period: Period = Period(month=3, year=2026), dealer_ids: list[int] | None = None):
+    return ledger.ledger_statement(_within(_t(spark, root, "dealer_orders", "payments", "dealers"), dealer_ids=dealer_ids), period)
 
 
-def statement_lines_job(spark, root):
-    return ledger.statement_lines(_t(spark, root, "dealer_orders", "payments", "dealers", "products", "employees"))
+def statement_lines_job(spark, root, period: Period | None = None, dealer_ids: list[int] | None = None):
+    return ledger.statement_lines(_within(_t(spark, root, "dealer_orders", "payments", "dealers", "products", "employees"), period, dealer_ids=dealer_ids))
 
 
 def dealer_position_job(spark, root, as_of=AS_OF):
@@ -269,6 +280,22 @@ def _output_root(spark, out_root: str | None, name: str) -> str:
     return out_root if out_root is not None else live.work_root(spark, name)
 
 
+def _settled(spark, root, settle, tables, out_root: str | None):
+    """Run a recomputation over all orders; publish it with the order table that takes it up, and return it."""
+    t = _t(spark, root, *tables)
+    settled = batch.materialize(settle(t))
+    version = S.publish_tables(
+        spark, {"settled": settled, "dealer_orders": settlement.with_state(t["dealer_orders"], settled)},
+        S.new_version_path(_output_root(spark, out_root, "settled"), settle.__name__))
+    return spark.read.parquet(S.table_path(version, "settled"))
+
+
+def _sent(spark, messages: DataFrame, name: str, out_root: str | None):
+    """Publish prepared messages as an outbox table, and return it."""
+    version = S.publish_tables(spark, {"outbox": messages}, S.new_version_path(_output_root(spark, out_root, "outbox"), name))
+    return spark.read.parquet(S.table_path(version, "outbox"))
+
+
 def _batch(spark, root, fn, tables, *args, out_root: str | None = None):
     """Run one change batch over the snapshot and the intake log.
 
@@ -345,8 +372,8 @@ def void_deliveries_job(spark, root):
     return _batch(spark, root, fulfilment.void_deliveries, ["dealer_orders", "delivery_proof", "dispatch"])
 
 
-def settle_deliveries_job(spark, root):
-    return fulfilment.settle_deliveries(_t(spark, root, "dealer_orders", "delivery_proof", "dispatch"))
+def settle_deliveries_job(spark, root, out_root: str | None = None):
+    return _settled(spark, root, fulfilment.settle_deliveries, ["dealer_orders", "delivery_proof", "dispatch"], out_root)
 
 
 def post_payments_job(spark, root, now=BATCH_NOW):
@@ -354,8 +381,8 @@ def post_payments_job(spark, root, now=BATCH_NOW):
     return _batch(spark, root, settlement.post_payments, tables, now)
 
 
-def settle_payments_job(spark, root):
-    return settlement.settle_payments(_t(spark, root, "dealer_orders", "payments"))
+def settle_payments_job(spark, root, out_root: str | None = None):
+    return _settled(spark, root, settlement.settle_payments, ["dealer_orders", "payments"], out_root)
 
 
 def replace_payments_job(spark, root, now=BATCH_NOW):
@@ -371,9 +398,9 @@ def void_payments_job(spark, root):
     return _batch(spark, root, settlement.void_payments, tables)
 
 
-def recompute_order_state_job(spark, root):
+def recompute_order_state_job(spark, root, out_root: str | None = None):
     tables = ["dealer_orders", "payments", "delivery_proof", "dispatch"]
-    return settlement.recompute_order_state(_t(spark, root, *tables))
+    return _settled(spark, root, settlement.recompute_order_state, tables, out_root)
 
 
 def order_state_drift_job(spark, root):
@@ -433,23 +460,23 @@ def classify_proofs_job(spark, root, base_url: str = "https://backoffice.example
     return outbox.classify_proofs(_t(spark, root, "delivery_proof"), base_url)
 
 
-def notification_outbox_job(spark, root):
+def notification_outbox_job(spark, root, out_root: str | None = None):
     tables = ["dealer_orders", "dispatch", "delivery_proof", "payments", "dealers", "products", "employees"]
-    return outbox.notification_outbox(_t(spark, root, *tables))
+    return _sent(spark, outbox.notification_outbox(_t(spark, root, *tables)), "notifications", out_root)
 
 
-def reminder_outbox_job(spark, root, as_of=AS_OF, tone: str = "gentle"):
-    return outbox.reminder_outbox(_t(spark, root, "dealer_orders", "dealers"), as_of, tone)
+def reminder_outbox_job(spark, root, as_of=AS_OF, tone: str = "gentle", period: Period | None = None, out_root: str | None = None):
+    return _sent(spark, outbox.reminder_outbox(_within(_t(spark, root, "dealer_orders", "dealers"), period), as_of, tone), "reminders", out_root)
 
 
-def dashboard_job(spark, root, as_of=AS_OF):
+def dashboard_job(spark, root, as_of=AS_OF, period: Period | None = None):
     tables = ["dealer_orders", "dispatch", "payments", "dealers", "products", "employees"]
-    return dash.dashboard(_t(spark, root, *tables), as_of)
+    return dash.dashboard(_within(_t(spark, root, *tables), period), as_of)
 
 
-def kpi_sheet_job(spark, root, as_of=AS_OF):
+def kpi_sheet_job(spark, root, as_of=AS_OF, period: Period | None = None):
     tables = ["dealer_orders", "dispatch", "payments", "dealers", "products", "employees"]
-    return dash.kpi_sheet(_t(spark, root, *tables), as_of)
+    return dash.kpi_sheet(_within(_t(spark, root, *tables), period), as_of)
 
 
 # ------------------------------------------------------ whole log, streams

@@ -169,6 +169,11 @@ def first_reason(checks: list[tuple[Column, str]]) -> Column:
     return out.otherwise(F.lit(None).cast("string"))
 
 
+def beyond_int(f) -> Column:
+    """Whether a readable whole number is too large for a quantity column."""
+    return f.value.isNotNull() & f.value.try_cast("int").isNull()
+
+
 def any_bad(*typed: Typed) -> Column:
     out = F.lit(False)
     for t in typed:
