@@ -1,10 +1,12 @@
 """Late-payment risk of open credit orders, learned from credit orders already due.
 
-A credit order is *late* when the payment rows dated on or before its due date
-(recovery date, else credit date) do not cover its amount. Orders due before
-``as_of`` carry that label; a logistic regression (Spark ML, trained on the
-executors) learns it from features known when the order is booked, and scores
-every open credit order (money still owed).
+A credit order is *late* when the money paid by its due date (recovery date,
+else credit date) does not cover its amount. That is the payment rows dated on
+or before it, and what was paid at booking: the order's paid amount beyond all
+its payment rows. Orders due before ``as_of`` carry that label; a logistic
+regression (Spark ML, trained on the executors) learns it from features known
+when the order is booked, and scores the open credit orders that are not due
+yet. An open order already due has its answer and is not predicted.
 
 The dealer's track record enters as a smoothed late rate over the dealer's
 other labelled orders (leave-one-out for training rows), computed with
@@ -34,12 +36,14 @@ def credit_orders(t: dict[str, DataFrame], as_of) -> DataFrame:
     o = o.withColumn("due", due_date())
     pays = t["payments"].select(F.col("order_id").alias("_p_order"), F.col("amount").alias("_p_amount"), F.col("date").alias("_p_date"))
     dues = o.select(F.col("id").alias("_d_id"), F.col("due").alias("_d_due"))
+    in_time = F.to_date("_p_date") <= F.col("_d_due")
     paid_by_due = (
         pays.join(dues, F.col("_p_order") == F.col("_d_id"), "inner")
-        .where(F.to_date("_p_date") <= F.col("_d_due"))
         .groupBy("_p_order")
-        .agg(F.sum("_p_amount").alias("_paid_by_due"))
+        .agg(F.sum(F.when(in_time, F.col("_p_amount"))).alias("_paid_by_due"), F.sum("_p_amount").alias("_paid_in_rows"))
     )
+    zero = F.lit(0)
+    at_booking = F.greatest(F.coalesce("paid_amount", zero) - F.coalesce("_paid_in_rows", zero), zero)
     d = t["dealers"].select(F.col("id").alias("_dealer_key"), "party_type")
     out = (
         o.join(paid_by_due, o.id == F.col("_p_order"), "left")
@@ -53,7 +57,7 @@ def credit_orders(t: dict[str, DataFrame], as_of) -> DataFrame:
             F.month("order_date").cast("double").alias("booking_month"),
             F.when(
                 F.col("due") < date_lit(as_of),
-                (F.coalesce(F.col("_paid_by_due"), F.lit(0)) < F.col("amount")).cast("double"),
+                (F.coalesce("_paid_by_due", zero) + at_booking < F.col("amount")).cast("double"),
             ).alias("late"),
         )
     )
@@ -102,7 +106,7 @@ def risk_scores(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def late_payment_risk(t: dict[str, DataFrame], as_of) -> DataFrame:
-    """Each open credit order's chance of not being paid by its due date."""
+    """Each open credit order's chance of not being paid by its due date; 1 or 0 for orders already due."""
     orders = credit_orders(t, as_of)
     labelled = orders.where(F.col("late").isNotNull())
     features = with_dealer_rate(orders, labelled)
@@ -110,5 +114,5 @@ def late_payment_risk(t: dict[str, DataFrame], as_of) -> DataFrame:
     open_orders = features.where(F.col("outstanding") > 0)
     return risk_scores(model, open_orders).select(
         "id", "dealer_id", F.col("due").alias("due_date"), "outstanding",
-        (F.col("due") < date_lit(as_of)).alias("already_due"), F.col("risk").cast("double"),
+        (F.col("due") < date_lit(as_of)).alias("already_due"), F.coalesce("late", "risk").cast("double").alias("risk"),
     )
