@@ -186,6 +186,35 @@ def apply_advances(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.
     return B.ChangeBatch(outcome, {"advance_payment_adjustments": B.upserted(adj, new_rows)}, B.rejects(r))
 
 
+def refused_adjustments(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> DataFrame:
+    """Adjustment requests refused only for lack of money, each with the adjustments that had used up the advance.
+
+    Those are the stored ones and the ones accepted earlier in the log,
+    reversals included. A request against an advance without any gives one row
+    with NULLs.
+    """
+    batch = apply_advances(t, raw, now)
+    outcome = B.materialize(batch.outcome)
+    columns = ["id", "advance_payment_id", "order_id", "adjusted_amount", "adjustment_date"]
+    posted = batch.tables["advance_payment_adjustments"].upserts.select(*columns).join(
+        outcome.where("outcome = 'accepted'").select("id", F.col("seq").alias("_since")), "id")
+    stored = t["advance_payment_adjustments"].select(*columns, F.lit(None).cast("long").alias("_since"))
+    standing = stored.unionByName(posted).withColumnsRenamed({"id": "adjustment_id", "advance_payment_id": "_advance"})
+    refused = (
+        outcome.join(batch.rejected.where("reason = 'exceeds_advance'").select("request_id"), "request_id", "left_semi")
+        .join(t["advance_payments"].select(F.col("id").alias("advance_payment_id"), F.col("amount").alias("_limit")), "advance_payment_id")
+        .select("request_id", "seq", "advance_payment_id", F.col("adjusted_amount").cast("decimal(12,2)").alias("requested"),
+                (F.col("_limit") - F.col("signed_total")).cast("decimal(23,2)").alias("available")))
+    owners = t["dealer_orders"].select(F.col("id").alias("_order"), "dealer_id").join(
+        t["dealers"].select(F.col("id").alias("dealer_id"), "dealer_name"), "dealer_id").select("_order", "dealer_name")
+    earlier = F.col("_since").isNull() | (F.col("_since") < F.col("seq"))
+    return (
+        refused.join(standing, (F.col("advance_payment_id") == F.col("_advance")) & earlier, "left")
+        .join(owners, F.col("order_id") == F.col("_order"), "left")
+        .select("request_id", "advance_payment_id", "requested", "available", "adjustment_id", "order_id", "adjusted_amount",
+                "adjustment_date", "dealer_name"))
+
+
 def reverse_adjustments(t: dict[str, DataFrame], raw: DataFrame) -> B.ChangeBatch:
     """Remove adjustments only where the adjustment belongs to the named advance."""
     adj = t["advance_payment_adjustments"]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cashcycle.functions.checkpoints import materialize
 from cashcycle.functions.components import connected_components
 from cashcycle.sources import schemas
 
@@ -13,36 +16,32 @@ def check_constraints(t: dict[str, DataFrame]) -> DataFrame:
     """(table_name, id, rule) for every breach of keys, NOT NULL, lengths, domain and foreign keys.
 
     Parquet enforces none of the layout's constraints, so they are checked
-    here: per-row rules in one pass per table, duplicate keys by an aggregate,
-    and each foreign key by an anti join against the parent's ids.
+    here. Each table's ids are counted once, which gives the repeated keys and
+    serves every foreign key that points to the table. Rules of single rows and
+    all foreign keys of a table are then checked in one pass over it.
     """
-    parts = []
+    parents = {parent for _, _, parent in schemas.FOREIGN_KEYS}
+    ids = {name: t[name].groupBy("id").agg(F.count(F.lit(1)).alias("_n")) for name in schemas.BUSINESS_TABLES}
+    ids = {name: materialize(counted) if name in parents else counted for name, counted in ids.items()}
+    found = []
     for name in schemas.BUSINESS_TABLES:
-        df = t[name]
         rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in schemas.required_columns(name) if c != "id"]
         rules += [F.when(F.length(c) > n, F.lit(f"length:{c}")) for c, n in schemas.text_lengths(name).items()]
         if name == "dealers":
-            rules.append(
-                F.when(
-                    F.col("party_type").isNotNull() & ~F.col("party_type").isin(*schemas.PARTY_TYPES),
-                    F.lit("domain:party_type"),
-                )
-            )
-        row_rules = df.select(F.col("id"), F.explode(F.filter(F.array(*rules), lambda x: x.isNotNull())).alias("rule"))
-        dup_ids = df.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where((F.col("_n") > 1) & F.col("id").isNotNull())
-        pk = df.where(F.col("id").isNull()).select("id").unionByName(
-            df.join(dup_ids.select(F.col("id").alias("_dup")), F.col("id") == F.col("_dup"), "left_semi").select("id")
-        ).select("id", F.lit("primary_key").alias("rule"))
-        parts.append(row_rules.unionByName(pk).select(F.lit(name).alias("table_name"), "id", "rule"))
-    for child, column, parent in schemas.FOREIGN_KEYS:
-        parent_ids = t[parent].select(F.col("id").alias("_parent_id"))
-        c = t[child]
-        orphans = c.where(F.col(column).isNotNull()).join(parent_ids, F.col(column) == F.col("_parent_id"), "left_anti")
-        parts.append(orphans.select(F.lit(child).alias("table_name"), "id", F.lit(f"foreign_key:{column}").alias("rule")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+            rules.append(F.when(~F.col("party_type").isin(*schemas.PARTY_TYPES), F.lit("domain:party_type")))
+        links = [(column, parent) for child, column, parent in schemas.FOREIGN_KEYS if child == name]
+        rows = t[name].select("id", *[column for column, _ in links], F.array_compact(F.array(*rules)).alias("_rules"))
+        for column, parent in links:
+            known = ids[parent].select(F.col("id").alias(f"_known_{column}"))
+            rows = rows.join(known, F.col(column) == F.col(f"_known_{column}"), "left")
+        orphans = [
+            F.when(F.col(column).isNotNull() & F.col(f"_known_{column}").isNull(), F.lit(f"foreign_key:{column}"))
+            for column, _ in links]
+        broken = F.concat("_rules", F.array_compact(F.array(*orphans))) if orphans else F.col("_rules")
+        repeated = ids[name].where("id IS NULL OR _n > 1").select("id", F.lit("primary_key").alias("rule"))
+        found.append(rows.select("id", F.explode(broken).alias("rule")).unionByName(repeated).select(
+            F.lit(name).alias("table_name"), "id", "rule"))
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def _repeats(df: DataFrame, kind: str, keys: list[str], time_col: str, window_seconds: int) -> DataFrame:

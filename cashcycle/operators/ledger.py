@@ -9,11 +9,12 @@ opening balance comes from per-day subtotals, which are few per dealer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashcycle.functions.period import Period, period_condition
 from cashcycle.functions.rules import date_lit, due_date
+from cashcycle.functions.running import day_of, running_sums
 
 ORDER = "ORDER"
 PAYMENT = "PAYMENT"
@@ -119,37 +120,12 @@ def ledger_moves(t: dict[str, DataFrame]) -> DataFrame:
 def running_balance(moves: DataFrame) -> DataFrame:
     """Add ``balance``: running sum of debit - credit per dealer, in (date, type, ref_id) order.
 
-    One shuffle of the entries by (dealer, day) feeds both the within-day
-    running sums and the day totals; only the day totals (one row per dealer
-    and day) are shuffled again to accumulate each day's opening balance.
+    Entries are sorted within a dealer's day only; each day opens with the sum
+    of the day totals before it.
     """
-    m = (
-        moves.withColumn("_dk", F.coalesce(F.col("dealer_id"), F.lit(-1).cast("bigint")))
-        .withColumn("_day", F.coalesce(F.to_date("date"), F.lit("0001-01-01").cast("date")))
-        .withColumn("_delta", F.col("debit") - F.col("credit"))
-    )
-    day = Window.partitionBy("_dk", "_day")
-    within = m.withColumn(
-        "_run",
-        F.sum("_delta").over(
-            day.orderBy("date", "type", "ref_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    ).withColumn("_day_total", F.sum("_delta").over(day))
-    daily = within.select("_dk", "_day", "_day_total").distinct()
-    opening = daily.select(
-        F.col("_dk").alias("_o_dk"),
-        F.col("_day").alias("_o_day"),
-        F.coalesce(
-            F.sum("_day_total").over(
-                Window.partitionBy("_dk").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_opening"),
-    )
-    joined = within.join(opening, (F.col("_dk") == F.col("_o_dk")) & (F.col("_day") == F.col("_o_day")), "inner")
-    return joined.withColumn("balance", (F.col("_opening") + F.col("_run")).cast("decimal(38,2)")).drop(
-        "_dk", "_day", "_delta", "_run", "_day_total", "_o_dk", "_o_day", "_opening"
-    )
+    changes = moves.withColumn("_delta", F.col("debit") - F.col("credit"))
+    summed = running_sums(changes, "dealer_id", day_of("date"), ["date", "type", "ref_id"], {"balance": "_delta"})
+    return summed.withColumn("balance", F.col("balance").cast("decimal(38,2)")).drop("_delta")
 
 
 def ledger_balance(t: dict[str, DataFrame]) -> DataFrame:

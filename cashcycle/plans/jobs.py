@@ -21,6 +21,7 @@ from cashcycle.functions.numbering import number_rows
 from cashcycle.operators import (
     advances,
     audits,
+    credit,
     fulfilment,
     ledger,
     masters,
@@ -421,6 +422,11 @@ def apply_advances_job(spark, root, now=BATCH_NOW):
     return _batch(spark, root, advances.apply_advances, tables, now)
 
 
+def refused_adjustments_job(spark, root, now=BATCH_NOW):
+    tables = ["advance_payments", "advance_payment_adjustments", "dealer_orders", "payments", "dealers"]
+    return advances.refused_adjustments(_t(spark, root, *tables), _requests(spark, root), now)
+
+
 def reverse_adjustments_job(spark, root):
     return _batch(spark, root, advances.reverse_adjustments, ["advance_payment_adjustments"])
 
@@ -449,6 +455,21 @@ def dealer_duplicate_clusters_job(spark, root):
     return audits.dealer_duplicate_clusters(_t(spark, root, "dealers"))
 
 
+# ------------------------------------------------------------------ credit
+
+
+def credit_limit_breaches_job(spark, root):
+    return credit.credit_limit_breaches(_t(spark, root, "dealer_orders", "payments", "dealers"))
+
+
+def allocate_advances_job(spark, root):
+    return credit.allocate_advances(_t(spark, root, "advance_payments", "advance_payment_adjustments", "dealer_orders"))
+
+
+def cash_cycle_times_job(spark, root):
+    return credit.cash_cycle_times(_t(spark, root, "dealer_orders", "dispatch", "delivery_proof", "payments", "employees"))
+
+
 # ------------------------------------------------------------------ outbox
 
 
