@@ -6,7 +6,8 @@ documents that hold it:
 1. Documents with equal shingle sets become one representative.
 2. Two similar sets must share one of their few rarest shingles. Only those
    shingles' lists are built; they group the representatives that could match.
-   Inside a list, documents are chained by size rather than paired.
+   Inside a list sorted by size, each run of documents close enough in size is
+   tied to the run's first one rather than paired.
 3. Within each such group a T-occurrence search finds, for every document, the
    others that occur in at least T of its lists. As in DivideSkip, the short
    lists are merged, and the long ones are only probed, by binary search, for
@@ -93,6 +94,7 @@ def _rarity(found: DataFrame) -> np.ndarray:
 
     It only decides in which order a text's shingles are looked at. Any order
     that is the same for all texts finds the same links; this one keeps the lists short.
+    Its size (32 MB) does not depend on the data.
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, total = None, None
@@ -108,7 +110,7 @@ def _rarity(found: DataFrame) -> np.ndarray:
 
     parts = found.where("part IS NOT NULL").select("part", "cells").repartition("part").sortWithinPartitions("part")
     sketch = np.zeros((_PARTS, _CELLS // _PARTS), np.uint16)
-    for part, cells in parts.mapInArrow(add, "part int, cells binary").toLocalIterator():
+    for part, cells in parts.mapInArrow(add, "part int, cells binary").collect():
         sketch[part] = np.frombuffer(cells, np.uint16)
     return sketch.reshape(-1)
 
@@ -226,8 +228,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rarest = _rarest(_rarity(found))
     lists = alone.select("doc_id", rarest("text").alias("x")).select("doc_id", "x.n", F.explode("x.rarest").alias("shingle"))
     by_size = Window.partitionBy("shingle").orderBy("n", "doc_id")
-    chained = lists.select("doc_id", "n", F.lag("doc_id").over(by_size).alias("_before"), F.lag("n").over(by_size).alias("_n"))
-    near = stored(chained.where(F.col("_n") * 100 >= F.col("n") * PERCENT).select("doc_id", "_before", "n", "_n").distinct())
+    before = lists.select("*", F.lag("n").over(by_size).alias("_n"))
+    alone_so_far = F.col("_n").isNull() | (F.col("_n") * 100 < F.col("n") * PERCENT)
+    heads = before.select("doc_id", "n", F.last(F.when(alone_so_far, F.struct("doc_id", "n")), True).over(by_size).alias("_head"))
+    near = stored(heads.select("doc_id", F.col("_head.doc_id").alias("_before"), "n", F.col("_head.n").alias("_n")).where("doc_id != _before").distinct())
     sizes = near.select("doc_id", "n").unionByName(near.select(F.col("_before").alias("doc_id"), F.col("_n").alias("n"))).groupBy("doc_id").agg(F.max("n").alias("n"))
     groups = connected_components(near.select("doc_id", "_before"))
     members = groups.select(F.col("node").alias("doc_id"), "component").join(sizes, "doc_id")
