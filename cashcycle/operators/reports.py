@@ -24,12 +24,13 @@ def _zero(c: str, dtype: str) -> F.Column:
 # ----------------------------------------------------------------- dashboard
 
 
-def order_cube(t: dict[str, DataFrame], as_of=None, with_dispatch: bool = False) -> DataFrame:
+def order_cube(t: dict[str, DataFrame], as_of=None, with_dispatch: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Orders pre-aggregated per (dealer, product, rep): every dashboard measure's partial sums.
 
     The dashboard's measures and top lists all roll up from this one aggregate,
     so a dashboard scans the order table once and each list works on at most
-    one row per dealer, product and rep combination.
+    one row per dealer, product and rep combination. ``by`` names further order
+    columns to keep apart, such as a month; the lists then rank within them.
     """
     o = t["dealer_orders"]
     owes = F.col("outstanding") > 0
@@ -59,23 +60,22 @@ def order_cube(t: dict[str, DataFrame], as_of=None, with_dispatch: bool = False)
         dispatched = t["dispatch"].select(F.col("order_id").alias("_dispatched_order")).distinct()
         o = o.join(dispatched, o.id == F.col("_dispatched_order"), "left")
         cols.append(F.count_if(F.col("_dispatched_order").isNotNull()).alias("dispatched"))
-    return o.groupBy("dealer_id", "product_id", "employee_id").agg(*cols)
+    return o.groupBy(*by, "dealer_id", "product_id", "employee_id").agg(*cols)
 
 
-def dashboard_kpis(t: dict[str, DataFrame], as_of, cube: DataFrame | None = None) -> DataFrame:
-    """The fourteen headline measures over all orders, as one row.
+def kpi_totals(cube: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The headline measures that come from orders.
 
     Distinct dealer counts come from the per-dealer rows of the order cube
     rather than COUNT(DISTINCT), which would expand every order row once per
     distinct aggregate.
     """
-    cube = cube if cube is not None else order_cube(t, as_of, with_dispatch=True)
-    per_dealer = cube.groupBy("dealer_id").agg(
+    per_dealer = cube.groupBy(*by, "dealer_id").agg(
         *[F.sum(c).alias(c) for c in
           ["orders", "pending", "dispatched", "delivered", "partial", "sales", "collection", "owed", "overdue",
            "bags", "owing_orders", "reminders"]]
     )
-    totals = per_dealer.agg(
+    return per_dealer.groupBy(*by).agg(
         F.sum("orders").alias("totalOrders"),
         F.sum("pending").alias("pendingOrders"),
         F.sum("dispatched").alias("dispatchedOrders"),
@@ -90,6 +90,12 @@ def dashboard_kpis(t: dict[str, DataFrame], as_of, cube: DataFrame | None = None
         F.count_if(F.col("dealer_id").isNotNull() & (F.col("owing_orders") > 0)).alias("overdueDealers"),
         F.sum("reminders").alias("reminderReady"),
     )
+
+
+def dashboard_kpis(t: dict[str, DataFrame], as_of, cube: DataFrame | None = None) -> DataFrame:
+    """The fourteen headline measures over all orders, as one row."""
+    cube = cube if cube is not None else order_cube(t, as_of, with_dispatch=True)
+    totals = kpi_totals(cube)
     o = t["dealer_orders"]
     payments = t["payments"].join(o.select(F.col("id").alias("_order_key")), F.col("order_id") == F.col("_order_key"), "left_semi")
     paid = payments.agg(F.sum("amount").alias("totalPayment"))
@@ -125,26 +131,21 @@ def master_counts(t: dict[str, DataFrame]) -> DataFrame:
 # -------------------------------------------------------------- receivables
 
 
+def aging_sums(as_of) -> list[F.Column]:
+    """Money owed, by days since the order date, and in total."""
+    age = F.datediff(date_lit(as_of), F.to_date("order_date"))
+    buckets = {"0_30": age <= 30, "31_60": (age > 30) & (age <= 60), "61_90": (age > 60) & (age <= 90), "90_plus": age > 90, "total": F.lit(True)}
+    return [F.sum(F.when(when, F.col("outstanding")).otherwise(F.lit(Decimal("0.00")))).cast("decimal(20,2)").alias(name)
+            for name, when in buckets.items()]
+
+
 def recovery_aging(t: dict[str, DataFrame], as_of) -> DataFrame:
     """Each dealer's outstanding split by days since the order date into four buckets.
 
     Dealers stay apart even when they share a name; future-dated orders fall in
     the first bucket and due dates play no part.
     """
-    o = t["dealer_orders"].where(F.col("outstanding") > 0)
-    age = F.datediff(date_lit(as_of), F.to_date("order_date"))
-    owed = F.col("outstanding")
-
-    def bucket(cond):
-        return F.sum(F.when(cond, owed).otherwise(F.lit(Decimal("0.00")))).cast("decimal(20,2)")
-
-    per_dealer = o.withColumn("_age", age).groupBy("dealer_id").agg(
-        bucket(F.col("_age") <= 30).alias("0_30"),
-        bucket((F.col("_age") > 30) & (F.col("_age") <= 60)).alias("31_60"),
-        bucket((F.col("_age") > 60) & (F.col("_age") <= 90)).alias("61_90"),
-        bucket(F.col("_age") > 90).alias("90_plus"),
-        F.sum(owed).cast("decimal(20,2)").alias("total"),
-    )
+    per_dealer = t["dealer_orders"].where("outstanding > 0").groupBy("dealer_id").agg(*aging_sums(as_of))
     d = t["dealers"].select(F.col("id").alias("_dealer_key"), "dealer_name", F.col("phone").alias("mobile"))
     return per_dealer.join(d, per_dealer.dealer_id == F.col("_dealer_key"), "inner").select(
         "dealer_id", "dealer_name", "mobile", "0_30", "31_60", "61_90", "90_plus", "total"
@@ -242,30 +243,34 @@ def incentive_sheet(t: dict[str, DataFrame], rate: int = 2) -> DataFrame:
 # -------------------------------------------------------------------- top-k
 
 
-def _ranked(df: DataFrame, order: list, k: int) -> DataFrame:
-    """The first k rows in ``order`` with rank 1..k.
+def _ranked(df: DataFrame, order: list, k: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """The first k rows in ``order`` with rank 1..k, of each group if ``by`` names some.
 
     ``orderBy().limit()`` plans as TakeOrderedAndProject (a per-task top-k
-    merged on one task), so the window below only ever sees k rows.
+    merged on one task), so the window below only ever sees k rows. Within groups, Spark keeps k
+    rows of each group per task before it shuffles them.
     """
+    if by:
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return df.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
     top = df.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def top_products(t: dict[str, DataFrame], k: int = 10, cube: DataFrame | None = None) -> DataFrame:
+def top_products(t: dict[str, DataFrame], k: int = 10, cube: DataFrame | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Product names with the highest sales; same-name products merge."""
     cube = cube if cube is not None else order_cube(t)
-    per_product = cube.groupBy("product_id").agg(F.sum("orders").alias("_n"), F.sum("sales").alias("_s"))
+    per_product = cube.groupBy(*by, "product_id").agg(F.sum("orders").alias("_n"), F.sum("sales").alias("_s"))
     p = t["products"].select(F.col("id").alias("_product_key"), F.col("name").alias("_name"))
     named = per_product.join(p, per_product.product_id == F.col("_product_key"), "left").withColumn(
         "product_name",
         F.coalesce(F.col("_name"), F.concat(F.lit("Product #"), F.col("product_id").cast("string"))),
     )
-    agg = named.groupBy("product_name").agg(
+    agg = named.groupBy(*by, "product_name").agg(
         F.sum("_n").cast("bigint").alias("orders"), F.sum("_s").cast("decimal(20,2)").alias("sales")
     )
-    return _ranked(agg, [F.col("sales").desc(), F.col("product_name").asc()], k).select(
-        "rank", "product_name", "orders", "sales"
+    return _ranked(agg, [F.col("sales").desc(), F.col("product_name").asc()], k, by).select(
+        *by, "rank", "product_name", "orders", "sales"
     )
 
 
@@ -273,39 +278,41 @@ def _rep_names(t) -> DataFrame:
     return t["employees"].select(F.col("id").alias("_emp_key"), F.col("name").alias("_emp_name"), F.col("zm_name").alias("_zm"))
 
 
-def top_reps(t: dict[str, DataFrame], k: int = 12, cube: DataFrame | None = None) -> DataFrame:
+def top_reps(t: dict[str, DataFrame], k: int = 12, cube: DataFrame | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Rep names with the highest sales; orders without a known rep are 'Unassigned'."""
     cube = cube if cube is not None else order_cube(t)
-    per_rep = cube.groupBy("employee_id").agg(
+    per_rep = cube.groupBy(*by, "employee_id").agg(
         F.sum("orders").alias("_n"), F.sum("sales").alias("_s"), F.sum("owed").alias("_o")
     )
     named = per_rep.join(_rep_names(t), per_rep.employee_id == F.col("_emp_key"), "left").withColumn(
         "rdm_name", F.coalesce(F.col("_emp_name"), F.lit("Unassigned"))
     )
-    agg = named.groupBy("rdm_name").agg(
+    agg = named.groupBy(*by, "rdm_name").agg(
         F.sum("_n").cast("bigint").alias("orders"),
         F.sum("_s").cast("decimal(20,2)").alias("sales"),
         F.sum("_o").cast("decimal(20,2)").alias("outstanding"),
     )
     order = [F.col("sales").desc(), F.col("orders").desc(), F.col("rdm_name").asc()]
-    return _ranked(agg, order, k).select("rank", "rdm_name", "orders", "sales", "outstanding")
+    return _ranked(agg, order, k, by).select(*by, "rank", "rdm_name", "orders", "sales", "outstanding")
 
 
-def top_overdue_dealers(t: dict[str, DataFrame], as_of, k: int = 10, cube: DataFrame | None = None) -> DataFrame:
+def top_overdue_dealers(
+    t: dict[str, DataFrame], as_of, k: int = 10, cube: DataFrame | None = None, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Dealer names owing the most, with the part past its due date."""
     cube = cube if cube is not None else order_cube(t, as_of)
-    per_dealer = cube.where(F.col("owing_orders") > 0).groupBy("dealer_id").agg(
+    per_dealer = cube.where(F.col("owing_orders") > 0).groupBy(*by, "dealer_id").agg(
         F.sum("owed_positive").alias("_due"), F.coalesce(F.sum("overdue"), F.lit(Decimal("0.00"))).alias("_over")
     )
     d = t["dealers"].select(F.col("id").alias("_dealer_key"), F.col("dealer_name").alias("_name"))
     named = per_dealer.join(d, per_dealer.dealer_id == F.col("_dealer_key"), "left").withColumn(
         "dealer_name", F.coalesce(F.col("_name"), F.lit("Unknown Dealer"))
     )
-    agg = named.groupBy("dealer_name").agg(
+    agg = named.groupBy(*by, "dealer_name").agg(
         F.sum("_due").cast("decimal(20,2)").alias("total_due"), F.sum("_over").cast("decimal(20,2)").alias("overdue_due")
     )
-    return _ranked(agg, [F.col("total_due").desc(), F.col("dealer_name").asc()], k).select(
-        "rank", "dealer_name", "total_due", "overdue_due"
+    return _ranked(agg, [F.col("total_due").desc(), F.col("dealer_name").asc()], k, by).select(
+        *by, "rank", "dealer_name", "total_due", "overdue_due"
     )
 
 
@@ -318,38 +325,38 @@ def overdue_totals(t: dict[str, DataFrame], as_of, k: int = 10) -> DataFrame:
     )
 
 
-def _incentive_base(t, cube: DataFrame | None = None) -> DataFrame:
+def _incentive_base(t, cube: DataFrame | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Per rep and dealer party type: the exact incentive at the dashboard's 2 %."""
     cube = cube if cube is not None else order_cube(t)
-    per_pair = cube.groupBy("employee_id", "dealer_id").agg(F.sum("sales").alias("_s"))
+    per_pair = cube.groupBy(*by, "employee_id", "dealer_id").agg(F.sum("sales").alias("_s"))
     d = t["dealers"].select(F.col("id").alias("_dealer_key"), "party_type")
     factor = F.when(
         F.col("party_type") == "NON_PACS",
         F.lit((Decimal(1) - rules.NON_PACS_DEDUCTION) * rules.DASHBOARD_INCENTIVE_FRACTION),
     ).otherwise(F.lit((Decimal(1) - rules.PACS_DEDUCTION) * rules.DASHBOARD_INCENTIVE_FRACTION))
     with_type = per_pair.join(d, per_pair.dealer_id == F.col("_dealer_key"), "left")
-    per_rep = with_type.groupBy("employee_id").agg(F.sum(F.col("_s") * factor).alias("_inc"))
+    per_rep = with_type.groupBy(*by, "employee_id").agg(F.sum(F.col("_s") * factor).alias("_inc"))
     return per_rep.join(_rep_names(t), per_rep.employee_id == F.col("_emp_key"), "left")
 
 
-def _top_incentive(base: DataFrame, name_col: str, k: int) -> DataFrame:
-    agg = base.groupBy(name_col).agg(F.round(F.sum("_inc"), 2).cast("decimal(38,2)").alias("total_incentive"))
+def _top_incentive(base: DataFrame, name_col: str, k: int, by: tuple[str, ...] = ()) -> DataFrame:
+    agg = base.groupBy(*by, name_col).agg(F.round(F.sum("_inc"), 2).cast("decimal(38,2)").alias("total_incentive"))
     agg = agg.where(F.col("total_incentive") > 0)
-    return _ranked(agg, [F.col("total_incentive").desc(), F.col(name_col).asc()], k).select(
-        "rank", name_col, "total_incentive"
+    return _ranked(agg, [F.col("total_incentive").desc(), F.col(name_col).asc()], k, by).select(
+        *by, "rank", name_col, "total_incentive"
     )
 
 
-def top_rep_incentives(t: dict[str, DataFrame], k: int = 10, cube: DataFrame | None = None) -> DataFrame:
+def top_rep_incentives(t: dict[str, DataFrame], k: int = 10, cube: DataFrame | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Rep names with the largest incentive at the dashboard's fixed 2 %."""
-    base = _incentive_base(t, cube).withColumn("rdm_name", F.coalesce(F.col("_emp_name"), F.lit("Unassigned")))
-    return _top_incentive(base, "rdm_name", k)
+    base = _incentive_base(t, cube, by).withColumn("rdm_name", F.coalesce(F.col("_emp_name"), F.lit("Unassigned")))
+    return _top_incentive(base, "rdm_name", k, by)
 
 
-def top_zone_incentives(t: dict[str, DataFrame], k: int = 10, cube: DataFrame | None = None) -> DataFrame:
+def top_zone_incentives(t: dict[str, DataFrame], k: int = 10, cube: DataFrame | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Zone manager names with the largest incentive at the dashboard's fixed 2 %."""
-    base = _incentive_base(t, cube).withColumn("zm_name", F.coalesce(F.col("_zm"), F.lit("Unassigned")))
-    return _top_incentive(base, "zm_name", k)
+    base = _incentive_base(t, cube, by).withColumn("zm_name", F.coalesce(F.col("_zm"), F.lit("Unassigned")))
+    return _top_incentive(base, "zm_name", k, by)
 
 
 # ------------------------------------------------------------- approximate

@@ -36,6 +36,7 @@ from cashcycle.operators import (
 )
 from cashcycle.plans import change_log
 from cashcycle.plans import dashboard as dash
+from cashcycle.plans import monthly
 from cashcycle.streaming import live
 from cashcycle.sources import changes as C
 from cashcycle.sources import legacy
@@ -495,6 +496,11 @@ def dashboard_job(spark, root, as_of=AS_OF, period: Period | None = None):
     return dash.dashboard(_within(_t(spark, root, *tables), period), as_of)
 
 
+def monthly_reports_job(spark, root, as_of=AS_OF):
+    tables = ["dealer_orders", "dispatch", "delivery_proof", "payments", "dealers", "products", "employees"]
+    return monthly.monthly_reports(_t(spark, root, *tables), as_of)
+
+
 def kpi_sheet_job(spark, root, as_of=AS_OF, period: Period | None = None):
     tables = ["dealer_orders", "dispatch", "payments", "dealers", "products", "employees"]
     return dash.kpi_sheet(_within(_t(spark, root, *tables), period), as_of)
