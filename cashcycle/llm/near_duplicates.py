@@ -110,7 +110,7 @@ def _rarity(found: DataFrame) -> np.ndarray:
 
     parts = found.where("part IS NOT NULL").select("part", "cells").repartition("part").sortWithinPartitions("part")
     sketch = np.zeros((_PARTS, _CELLS // _PARTS), np.uint16)
-    for part, cells in parts.mapInArrow(add, "part int, cells binary").collect():
+    for part, cells in stored(parts.mapInArrow(add, "part int, cells binary")).toLocalIterator():
         sketch[part] = np.frombuffer(cells, np.uint16)
     return sketch.reshape(-1)
 
