@@ -95,7 +95,19 @@ def test_lines_of_many_sites_go_and_copies_stay(spark):
     texts = [f"{prose(k, 40)}\n{notice}\n{prose(k + 50, 30)}" for k in range(8)] + [notice] + [prose(99, 60)] * 8
     out = {r.doc_id: r.cleaned for r in lines.remove_spread_lines(documents(spark, texts, sources="abcdefgh")).collect()}
     assert all(notice not in out[i].text and out[i].removed == 1 for i in range(8))
-    assert all(out[i].text == texts[i] and out[i].removed == 0 for i in range(8, 17))
+    assert (out[8].text, out[8].removed) == ("", 1)
+    assert all(out[i].text == texts[i] and out[i].removed == 0 for i in range(9, 17))
+
+
+def test_short_pages_lose_boilerplate_and_near_copies_stay(spark):
+    notices = [prose(200 + k, 30) for k in range(3)]
+    article = [prose(300 + k, 40) for k in range(5)]
+    page = f"{notices[0]}\n{notices[1]}\nown words of page 0"
+    copies = ["\n".join([*article, f"seen on site {k}"]) for k in range(6)]
+    out = {r.doc_id: r.cleaned for r in lines.remove_spread_lines(documents(spark, [page] + copies + [
+        f"{n}\n{prose(400 + 9 * i + k, 90)}" for i, n in enumerate(notices) for k in range(6)], sources="abcdef")).collect()}
+    assert (out[0].text, out[0].removed) == ("own words of page 0", 2)
+    assert all(out[k + 1].text == copies[k] and out[k + 1].removed == 0 for k in range(6))
 
 
 def test_mix_meets_its_targets(spark):
