@@ -611,7 +611,6 @@ def reprice_orders(root):
 def amend_dispatches(root):
     orders = {o["id"]: dict(o) for o in load(root, "dealer_orders")}
     disp = {d["id"]: dict(d) for d in load(root, "dispatch")}
-    touched = set()
     out = {}
     for r in requests(root, "dispatch.update"):
         f = r["fields"]
@@ -630,13 +629,11 @@ def amend_dispatches(root):
             sent_n, bad = None, True
         if f.get("dispatch_date") is not None and _ts(f["dispatch_date"]) is None:
             bad = True
+        bad = bad or f.get("dispatch_date") is None or f.get("transport_name") is None
         new = sent_order if sent_order is not None else d["order_id"]
         n = sent_n if sent_n is not None else d["dispatch_qty"]
-        mine = {d["order_id"]} | ({new} if new in orders else set())
-        conflict = bool(mine & touched)
-        touched |= mine
         res = (r["request_id"], "rejected", new, None, None)
-        if not bad and new in orders and n and not conflict:
+        if not bad and new in orders and n:
             o = orders[new]
             qty = o["qty"]
             base = o["pending_qty"] if o["pending_qty"] is not None else qty
@@ -644,6 +641,12 @@ def amend_dispatches(root):
             used = max(qty - p, 0)
             if n <= p and used + n <= qty:
                 res = (r["request_id"], "accepted", new, max(p - n, 0), "DISPATCHED" if used + n >= qty else "PARTIAL")
+                left = orders.get(d["order_id"])
+                if left is not None and left is not o:
+                    base = left["pending_qty"] if left["pending_qty"] is not None else left["qty"]
+                    left["pending_qty"] = min(max(base + d["dispatch_qty"], 0), left["qty"])
+                o["pending_qty"] = max(p - n, 0)
+                d["order_id"], d["dispatch_qty"] = new, n
         out[r["request_id"]] = res
     return out
 

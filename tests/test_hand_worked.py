@@ -265,3 +265,21 @@ def test_numbering_splits_a_single_hot_date(spark):
     out = number_rows(df, ["order_date", "id"], name="serial_no", partitions=8)
     rows = out.select("id", "serial_no").collect()
     assert sorted((r["id"], r["serial_no"]) for r in rows) == [(i, i + 1) for i in range(5000)]
+
+
+def test_dispatch_edits_of_one_order_apply_in_turn(spark):
+    sent = dict(transport_name="Road", dispatch_date=datetime(2026, 2, 1))
+    t = tables(spark, dealer_orders=[order(1, pending_qty=4, status="PARTIAL"), order(2, pending_qty=10)],
+               dispatch=[dict(id=1, order_id=1, dispatch_qty=3, **sent), dict(id=2, order_id=1, dispatch_qty=3, **sent)])
+    edit = lambda fields: '{"transport_name": "Rail", "dispatch_date": "2026-02-02", ' + fields + "}"
+    raw = requests(spark, [
+        (1, "dispatch.update", 1, edit('"dispatch_qty": 5')), (2, "dispatch.update", 2, edit('"order_id": 2')),
+        (3, "dispatch.update", 2, edit('"dispatch_qty": 10')), (4, "dispatch.update", 1, edit('"dispatch_qty": 11')),
+        (5, "dispatch.update", 1, edit('"dispatch_qty": 6'))])
+    res = fulfilment.amend_dispatches(t, raw, NOW)
+    got = [(r.outcome, r.order_id, r.pending_qty, r.status) for r in res.outcome.orderBy("seq").collect()]
+    assert got == [("accepted", 1, 2, "PARTIAL"), ("accepted", 2, 7, "PARTIAL"), ("accepted", 2, 0, "DISPATCHED"),
+                   ("rejected", 1, None, None), ("accepted", 1, 4, "PARTIAL")]
+    new = res.frames()
+    assert {r.id: (r.pending_qty, r.status) for r in new["dealer_orders"].collect()} == {1: (4, "PARTIAL"), 2: (0, "DISPATCHED")}
+    assert {r.id: (r.order_id, r.dispatch_qty) for r in new["dispatch"].collect()} == {1: (1, 6), 2: (2, 10)}
