@@ -541,7 +541,7 @@ def apply_change_stream_job(spark, root, now=BATCH_NOW):
 
 
 def live_reports_job(spark, root, now=BATCH_NOW, as_of=AS_OF):
-    """Stream the intake log; each version also refreshes dashboard and pending totals."""
+    """Stream the intake log; each version also refreshes the dashboard, pending queue and registers."""
     work = _fresh_work(spark, "live_reports")
     return live.apply_change_stream(
         spark, root, root, work, now, glob="change_requests.parquet", reports_too=True, as_of=as_of

@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcycle.functions import batch as B
-from cashcycle.operators import order_flow, queues, reports
+from cashcycle.operators import order_flow, queues, registers, reports
+from cashcycle.plans import dashboard
 from cashcycle.plans.change_log import apply_change_log
 from cashcycle.sources import schemas
 from cashcycle.sources import tables as S
@@ -185,30 +186,43 @@ def live_order_state(
     return spark.read.parquet(S.table_path(version, "order_state"))
 
 
+# What the screens show, each made from a version's tables and the day.
+REPORTS: dict[str, Callable[[dict[str, DataFrame], object], DataFrame]] = {
+    "dashboard": dashboard.dashboard,
+    "dashboard_kpis": reports.dashboard_kpis,
+    "pending_orders": queues.pending_orders,
+    "pending_totals": queues.pending_totals,
+    "order_register": lambda t, as_of: registers.order_register(t),
+    "payment_register": lambda t, as_of: registers.payment_register(t),
+    "dispatch_register": lambda t, as_of: registers.dispatch_register(t),
+    "delivery_register": lambda t, as_of: registers.delivery_register(t),
+    "advance_register": lambda t, as_of: registers.advance_register(t),
+}
+
+
 def apply_change_stream(
     spark: SparkSession, snapshot_root: str, source_dir: str, work: str, now: datetime, glob: str = "*.parquet",
     files_per_batch: int | None = None, reports_too: bool = False, as_of=None,
 ) -> DataFrame:
     """Publish a consistent version of the ten tables (and a quarantine) per micro-batch.
 
-    With ``reports_too`` each version also carries the refreshed dashboard
-    measures and pending-queue totals computed from its tables. Returns one row
-    per table of the latest version with its row count.
+    With ``reports_too`` each version also carries the refreshed dashboard,
+    pending queue and registers (``REPORTS``) computed from its tables. Returns
+    one row per table of the latest version with its row count.
     """
     t = S.load_tables(spark, snapshot_root)
 
     def publish(log: DataFrame, batch_id: int) -> None:
         res = apply_change_log(t, log, now)
-        out = res.frames()
-        out["quarantine"] = res.rejected
+        tables = res.frames()
+        out = tables | {"quarantine": res.rejected}
         if reports_too:
-            out["dashboard_kpis"] = reports.dashboard_kpis(out, as_of)
-            out["pending_totals"] = queues.pending_totals(out, as_of)
+            out |= {name: report(tables, as_of) for name, report in REPORTS.items()}
         S.publish_tables(spark, out, f"{work}/tables/batch_id={batch_id}")
 
     run_stream(spark, source_dir, work, publish, glob, files_per_batch).awaitTermination()
     version = latest_version(spark, f"{work}/tables")
-    names = list(schemas.BUSINESS_TABLES) + ["quarantine"] + (["dashboard_kpis", "pending_totals"] if reports_too else [])
+    names = list(schemas.BUSINESS_TABLES) + ["quarantine"] + (list(REPORTS) if reports_too else [])
     if version is None:
         return spark.createDataFrame([], "table_name string, rows bigint")
     parts = [

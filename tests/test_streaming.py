@@ -8,7 +8,8 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from cashcycle.operators import order_flow
+from cashcycle.operators import order_flow, queues, registers
+from cashcycle.sources import schemas
 from cashcycle.sources import tables as S
 from cashcycle.streaming import live
 from tests.compare import norm
@@ -86,3 +87,19 @@ def test_in_order_batches_apply_on_top_of_the_previous_version(spark):
                 os.link(os.path.join(staged, name), os.path.join(source, f"log{i}.parquet"))
     got = live.live_order_state(spark, root, source, os.path.join(scratch, "work"), NOW, files_per_batch=1)
     assert _rows(got) == expected
+
+
+def test_each_version_carries_the_screens_of_its_tables(spark):
+    root = data_dir("sf0.001")
+    source = os.path.join(tempfile.mkdtemp(prefix="stream-reports-"), "source")
+    S.read_table(spark, root, "change_requests").where("kind = 'dispatch.update'").coalesce(1).write.parquet(source)
+    work = tempfile.mkdtemp(prefix="stream-reports-work-")
+    as_of = datetime(2026, 4, 1).date()
+    rows = {r.table_name: r.rows for r in live.apply_change_stream(spark, root, source, work, NOW, reports_too=True, as_of=as_of).collect()}
+    version = live.latest_version(spark, f"{work}/tables")
+    t = {name: spark.read.parquet(S.table_path(version, name)) for name in schemas.BUSINESS_TABLES}
+    assert rows["dashboard"] == 1 and rows["pending_orders"] == queues.pending_orders(t, as_of).count() > 0
+    for name in ("order", "payment", "dispatch", "delivery"):
+        expected = getattr(registers, f"{name}_register")(t)
+        published = spark.read.parquet(S.table_path(version, f"{name}_register"))
+        assert rows[f"{name}_register"] > 0 and published.exceptAll(expected).isEmpty() and expected.exceptAll(published).isEmpty()
