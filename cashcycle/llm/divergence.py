@@ -28,7 +28,7 @@ from cashcycle.llm.tables import broadcast_if_small, read, stored
 MIN_DOCS = 10
 TOP = 10
 _TERM = re.compile(rb"[a-z\x80-\xff]+")
-_HELD = 400_000  # entries that a task gathers before it passes them on
+_HELD = 500_000  # entries that a task gathers before it passes them on
 _CELLS = 500_000  # counts in one stretch of the vocabulary
 _COUNTS = "lang string, source string, term binary, n long, docs long"
 
@@ -49,19 +49,20 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     n, docs = defaultdict(Counter), defaultdict(Counter)
     for batch in batches:
-        for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
-            terms = Counter(_TERM.findall(text.lower()))  # on bytes, only A-Z have a lower case
-            n[lang, source].update(terms)
-            docs[lang, source].update(terms.keys())
-        if sum(map(len, n.values())) > _HELD:
-            yield from passed_on()
+        for k, (lang, source, text) in enumerate(zip(*batch.columns)):
+            group, terms = (lang.as_py(), source.as_py()), _TERM.findall(text.as_py().lower())  # on bytes, only A-Z have a lower case
+            n[group].update(terms)
+            docs[group].update(set(terms))
+            if k % 100 == 99 and sum(map(len, n.values())) > _HELD:
+                yield from passed_on()
     yield from passed_on()
 
 
 def _share(n: Column) -> Column:
     """The smoothed probability of a term with ``n`` occurrences, in billionths and at least 1."""
-    size = F.col("total").cast("decimal(20,0)") + 2 * F.col("vocabulary").cast("decimal(18,0)")
-    return F.call_function("div", (n.cast("decimal(20,0)") + 2) * F.lit(1_000_000_000).cast("decimal(10,0)"), size) + 1
+    size = F.col("total") + 2 * F.col("vocabulary")
+    large = F.call_function("div", (n.cast("decimal(20,0)") + 2) * F.lit(1_000_000_000).cast("decimal(10,0)"), size.cast("decimal(20,0)"))
+    return F.when(n < 9_000_000_000, F.call_function("div", (n + 2) * F.lit(1_000_000_000), size)).otherwise(large) + 1
 
 
 def _gap(p: Column, q: Column) -> Column:
@@ -109,30 +110,33 @@ def _compare(rows: pa.Table) -> pa.Table:
 
 
 def vocabulary_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """(lang, source, term, n, lang_n, terms_like, home) for the terms in at least ``min_docs`` documents of a language.
+    """(lang, source, term, n, lang_n, home, like_0, like_1) for the terms in at least ``min_docs`` documents of a language.
 
-    ``lang_n`` counts the term in the whole language. ``terms_like`` is equal
-    for terms with equal counts in every source, and ``home`` is the source with
-    most occurrences. Each (lang, source) also has one row without a term.
+    ``lang_n`` counts the term in the whole language. The last three are equal
+    for terms with equal counts in every source; ``home`` stands for the source
+    with most occurrences and their number. Each (lang, source) also has one row
+    without a term.
     """
     texts = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")),
                         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    term = Window.partitionBy("lang", "term")
-    counts = texts.mapInArrow(_count_terms, _COUNTS).repartition("lang", "term").groupBy("lang", "source", "term").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    marks = [F.bit_xor(F.xxhash64(F.lit(seed), "source", "n")).over(term) for seed in range(2)]
-    return counts.select(
-        "lang", "source", "term", "n", F.sum("docs").over(term).alias("_docs"), F.sum("n").over(term).alias("lang_n"),
-        F.struct(*marks).alias("terms_like"), F.max(F.struct("n", "source")).over(term).alias("home"),
-    ).where((F.col("_docs") >= min_docs) | F.col("term").isNull()).drop("_docs")
+    counts = stored(texts.mapInArrow(_count_terms, _COUNTS).repartition("lang", "term").groupBy("lang", "source", "term").agg(
+        F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    largest = F.shiftleft(F.least("n", F.lit(1 << 42)), 20) + F.pmod(F.xxhash64("source"), F.lit(1 << 20))
+    terms = counts.groupBy("lang", "term").agg(
+        F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"), F.max(largest).alias("home"),
+        *(F.bit_xor(F.xxhash64(F.lit(seed), "source", "n")).alias(f"like_{seed}") for seed in range(2)))
+    kept = stored(terms.where((F.col("docs") >= min_docs) | F.col("term").isNull()).select(
+        F.col("lang").alias("_lang"), F.col("term").alias("_term"), "lang_n", "home", "like_0", "like_1"))
+    same = (F.col("lang") == F.col("_lang")) & F.col("term").eqNullSafe(F.col("_term"))
+    return counts.drop("docs").join(broadcast_if_small(kept), same).drop("_lang", "_term")
 
 
 def _pairs(cells: DataFrame, groups: DataFrame) -> DataFrame:
     """(lang, source, item, value): the summed difference of every two sources of a language, both ways."""
-    same = ["lang", "home", "terms_like"]
+    same = ["lang", "home", "like_0", "like_1"]
     rows = cells.groupBy(*same, "source", "p").agg(F.count(F.lit(1)).alias("length"))
     rows = stored(rows)
-    blocks = number_rows(rows.groupBy(*same).agg(F.max("length").alias("length")), ["lang", "home.source", "home.n", "terms_like"], "_no", start=0)
+    blocks = number_rows(rows.groupBy(*same).agg(F.max("length").alias("length")), ["lang", F.pmod("home", F.lit(1 << 20)), *same[1:]], "_no", start=0)
     sizes = groups.groupBy("lang").agg(F.count(F.lit(1)).alias("sources"))
     firsts = blocks.groupBy("lang").agg(F.min("_no").alias("_first"))
     stretch = F.floor((F.col("_no") - F.col("_first")) * F.col("sources") / _CELLS)
