@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cashcycle.llm.suffix_sort import sort_suffixes
 from cashcycle.llm.tables import broadcast_if_small, read, stored
@@ -162,22 +163,29 @@ def _search(length: int, width: int):
     return search
 
 
-def _removed(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """The bytes that stay, how many go, and in how many runs."""
-    kept, gone, runs = [], [], []
-    for text, found in zip(texts, spans):
-        text, found = text.as_py() or b"", found.as_py() or ()
-        parts, at, n = [], 0, 0
-        for low, high in sorted((x["low"], x["high"]) for x in found):
-            if low > at or not n:
-                parts.append(text[at:low])
-                n += 1
-            at = max(at, high)
-        parts.append(text[at:])
-        kept.append(b"".join(parts))
-        gone.append(len(text) - len(kept[-1]))
-        runs.append(n)
-    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(gone, pa.int64()), pa.array(runs, pa.int64())], ["kept", "n_removed", "n_spans"])
+def _remove(text: str):
+    """A function from batches of rows with their ``_spans`` to the rows with what stays of their texts."""
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 100):  # few at a time, since texts can be long
+                part = batch.slice(first, 100)
+                kept, gone, runs = [], [], []
+                for whole, found in zip(part[text].cast(pa.binary()), part["_spans"]):
+                    whole, at, n, parts = whole.as_py() or b"", 0, 0, []
+                    for low, high in sorted((x["low"], x["high"]) for x in found.as_py() or ()):
+                        if low > at or not n:
+                            parts.append(whole[at:low])
+                            n += 1
+                        at = max(at, high)
+                    kept.append(b"".join([*parts, whole[at:]]))
+                    gone.append(len(whole) - len(kept[-1]))
+                    runs.append(n)
+                columns = [pa.array(kept, pa.binary()), pa.array(gone, pa.int64()), pa.array(runs, pa.int64())]
+                outcome = pa.StructArray.from_arrays(columns, ["kept", "n_removed", "n_spans"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], outcome], [*part.schema.names[:-1], "repeats"])
+
+    return remove
 
 
 def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", length: int = LENGTH,
@@ -191,8 +199,7 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     do not change the result: more than ``crowd`` different stretches around one
     core are too many for one task, so their strings are compared one by one.
     """
-    _removed.__annotations__ = {"texts": pa.Array, "spans": pa.Array, "return": pa.Array}
-    remove = F.arrow_udf(_removed, "kept binary, n_removed long, n_spans long").asNondeterministic()
+    outcome = StructType().add("repeats", StructType().add("kept", "binary").add("n_removed", "long").add("n_spans", "long"))
     whole = F.col(f"_row.{text}").cast("binary")
     rows = docs.select(F.struct("*").alias("_row")).withColumn("doc", F.col(f"_row.{key}").cast("long")).withColumn("hash", F.xxhash64(whole))
     texts = rows.where(F.length(whole) >= length).select("doc", "hash", whole.alias("text"))
@@ -225,7 +232,8 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     spans = stretches.join(found, ["core", "digest"]).groupBy(F.col("doc").alias("_doc"), F.col("hash").alias("_hash")).agg(
         F.collect_set(F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("spans"))
     return rows.join(spans, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("hash") == F.col("_hash")), "left") \
-        .select("_row.*", remove(whole, "spans").alias("repeats"))
+        .select("_row.*", F.col("spans").alias("_spans")) \
+        .mapInArrow(_remove(text), StructType([*docs.schema.fields, *outcome]))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
