@@ -29,7 +29,7 @@ MIN_DOCS = 10
 TOP = 10
 _TERM = re.compile(rb"[a-z\x80-\xff]+")
 _HELD = 500_000  # entries that a task gathers before it passes them on
-_CELLS = 500_000  # counts in one stretch of the vocabulary
+_CELLS = 50_000  # counts in one stretch of the vocabulary
 _COUNTS = "lang string, source string, term binary, n long, docs long"
 
 
