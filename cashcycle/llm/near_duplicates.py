@@ -29,9 +29,9 @@ from cashcycle.llm.tables import broadcast_if_small, read, stored
 
 WORDS = 5
 PERCENT = 80
-_CELLS = 1 << 24  # of the sketch of common shingles
-_SHIFT = np.uint64(64 - 24)
-_PARTS = 64
+_CELLS = 1 << 22  # of the sketch of common shingles
+_SHIFT = np.uint64(64 - 22)
+_PARTS = 16
 _DIGESTS = ["doc_id", "n_shingles", "d1", "d2", "part", "cells"]
 _BLOCK = 2_000_000  # shingles in a block of a group
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
@@ -80,21 +80,22 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
              pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], _DIGESTS)
-    parts = [zlib.compress(_capped(c).tobytes(), 1) for c in np.split(cells, _PARTS)] if cells.any() else []
+    parts = [zlib.compress(c.tobytes(), 1) for c in np.split(cells, _PARTS)] if cells.any() else []
     none = pa.nulls(len(parts), pa.int64())
     yield pa.RecordBatch.from_arrays([none] * 4 + [pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], _DIGESTS)
 
 
-def _capped(cells: np.ndarray) -> np.ndarray:
-    return np.minimum(cells, 65535).astype(np.uint16)
+def _level(cells: np.ndarray) -> np.ndarray:
+    """Counts in one byte each: eight levels from one power of two to the next."""
+    return np.minimum(8 * np.log2(cells + 1.0), 255).astype(np.uint8)
 
 
 def _rarity(found: DataFrame) -> np.ndarray:
-    """A sketch of how common shingles are: 16 million counters, each shared by the shingles that fall into its cell.
+    """A sketch of how common shingles are: 4 million counters, each shared by the shingles that fall into its cell.
 
     It only decides in which order a text's shingles are looked at. Any order
     that is the same for all texts finds the same links; this one keeps the lists short.
-    Its size (32 MB) does not depend on the data.
+    Its size (4 MB) does not depend on the data.
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, total = None, None
@@ -102,16 +103,16 @@ def _rarity(found: DataFrame) -> np.ndarray:
             for number, cells in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if number != part:
                     if part is not None:
-                        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([_capped(total).tobytes()])], ["part", "cells"])
-                    part, total = number, np.zeros(_CELLS // _PARTS, np.uint32)
-                total = np.minimum(total + np.frombuffer(zlib.decompress(cells), np.uint16), np.uint32(1 << 20))
+                        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([_level(total).tobytes()])], ["part", "cells"])
+                    part, total = number, np.zeros(_CELLS // _PARTS, np.uint64)
+                total += np.frombuffer(zlib.decompress(cells), np.uint32)
         if part is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([_capped(total).tobytes()])], ["part", "cells"])
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([_level(total).tobytes()])], ["part", "cells"])
 
     parts = found.where("part IS NOT NULL").select("part", "cells").repartition("part").sortWithinPartitions("part")
-    sketch = np.zeros((_PARTS, _CELLS // _PARTS), np.uint16)
+    sketch = np.zeros((_PARTS, _CELLS // _PARTS), np.uint8)
     for part, cells in stored(parts.mapInArrow(add, "part int, cells binary")).toLocalIterator():
-        sketch[part] = np.frombuffer(cells, np.uint16)
+        sketch[part] = np.frombuffer(cells, np.uint8)
     return sketch.reshape(-1)
 
 
