@@ -8,6 +8,7 @@ one at a time in ``seq`` order, but is computed for all keys at once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,6 +75,25 @@ def requests_of(raw: DataFrame, *kinds: str) -> DataFrame:
     return materialize(C.parse_change_requests(raw, tuple(kinds)))
 
 
+def refuse_overflows(
+    requests: DataFrame, settle: Callable[[DataFrame], tuple[DataFrame, DataFrame]], beyond: Column, reason: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Requests, accepted ones and settled orders, without requests whose result leaves its column's range.
+
+    ``settle`` takes the requests, those without a ``reason`` being accepted,
+    and returns the accepted ones and a row per accepted request with its
+    order's figures. A refused request does not count for later ones, so the
+    first that is ``beyond`` is refused and the rest is settled again, until all fit.
+    """
+    while True:
+        accepted, settled = settle(requests)
+        settled = materialize(settled)
+        first = settled.where(beyond).orderBy("seq").select("request_id").limit(1).collect()
+        if not first:
+            return requests, accepted, settled
+        requests = requests.withColumn("reason", F.when(F.col("request_id") == first[0][0], F.lit(reason)).otherwise(F.col("reason")))
+
+
 def rejects(typed: DataFrame, reason: str = "reason") -> DataFrame:
     """Rejected requests with their raw payload and reason."""
     return typed.where(F.col("outcome") == "rejected").select(

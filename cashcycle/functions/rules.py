@@ -27,6 +27,8 @@ ZERO_MONEY = Decimal("0.00")
 
 #: The most that a money column of an order or payment holds.
 MAX_MONEY = Decimal("99999999.99")
+#: The largest quantity that a column holds.
+MAX_QUANTITY = 2**31 - 1
 
 
 def col_or(c) -> Column:

@@ -128,9 +128,15 @@ def running_balance(moves: DataFrame) -> DataFrame:
     return summed.withColumn("balance", F.col("balance").cast("decimal(38,2)")).drop("_delta")
 
 
-def ledger_balance(t: dict[str, DataFrame]) -> DataFrame:
-    """Each dealer's entries with the running balance after each one."""
-    return running_balance(ledger_moves(t)).select("dealer_id", "type", "ref_id", "date", "debit", "credit", "balance")
+def _in_period(entries: DataFrame, period: Period | None) -> DataFrame:
+    """Entries dated in the period; their balances include everything before it."""
+    inside = period_condition("date", period)
+    return entries if inside is None else entries.where(inside)
+
+
+def ledger_balance(t: dict[str, DataFrame], period: Period | None = None) -> DataFrame:
+    """Each dealer's entries in the period with the running balance after each one."""
+    return _in_period(running_balance(ledger_moves(t)), period).select("dealer_id", "type", "ref_id", "date", "debit", "credit", "balance")
 
 
 def ledger_statement(t: dict[str, DataFrame], period: Period | None) -> DataFrame:
@@ -139,10 +145,7 @@ def ledger_statement(t: dict[str, DataFrame], period: Period | None) -> DataFram
     Balances are computed over the whole ledger first and only then filtered,
     so the closing balance includes everything before the period.
     """
-    bal = ledger_balance(t)
-    cond = period_condition("date", period)
-    if cond is not None:
-        bal = bal.where(cond)
+    bal = ledger_balance(t, period)
     per_dealer = bal.groupBy(F.col("dealer_id").alias("_dealer")).agg(
         F.sum("debit").alias("_debit"),
         F.sum("credit").alias("_credit"),
@@ -168,9 +171,9 @@ def _present(c: str) -> F.Column:
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
-def statement_lines(t: dict[str, DataFrame]) -> DataFrame:
-    """Printable statement lines for every ledger entry of every dealer."""
-    e = running_balance(ledger_entries(t))
+def statement_lines(t: dict[str, DataFrame], period: Period | None = None) -> DataFrame:
+    """Printable statement lines for every dealer's ledger entries in the period, with their true balance."""
+    e = _in_period(running_balance(ledger_entries(t)), period)
     is_pay = F.col("type") == PAYMENT
     mode = F.when(_present("mode"), F.col("mode")).otherwise(F.lit("-"))
     ref_suffix = F.when(_present("reference_no"), F.concat(F.lit(" / "), F.col("reference_no"))).otherwise(F.lit(""))

@@ -230,7 +230,7 @@ def ledger_entries_job(spark, root, period: Period | None = None, dealer_ids: li
 
 
 def ledger_balance_job(spark, root, period: Period | None = None, dealer_ids: list[int] | None = None):
-    return ledger.ledger_balance(_within(_t(spark, root, "dealer_orders", "payments"), period, dealer_ids=dealer_ids))
+    return ledger.ledger_balance(_within(_t(spark, root, "dealer_orders", "payments"), dealer_ids=dealer_ids), period)
 
 
 def ledger_statement_job(spark, root, period: Period = Period(month=3, year=2026), dealer_ids: list[int] | None = None):
@@ -238,7 +238,7 @@ def ledger_statement_job(spark, root, period: Period = Period(month=3, year=2026
 
 
 def statement_lines_job(spark, root, period: Period | None = None, dealer_ids: list[int] | None = None):
-    return ledger.statement_lines(_within(_t(spark, root, "dealer_orders", "payments", "dealers", "products", "employees"), period, dealer_ids=dealer_ids))
+    return ledger.statement_lines(_within(_t(spark, root, "dealer_orders", "payments", "dealers", "products", "employees"), dealer_ids=dealer_ids), period)
 
 
 def dealer_position_job(spark, root, as_of=AS_OF):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cashcycle.functions.numbering import number_rows
 from cashcycle.functions.period import Period
-from cashcycle.operators import fulfilment, masters, order_flow, outbox, registers, settlement
+from cashcycle.operators import fulfilment, masters, order_changes, order_flow, outbox, registers, settlement
 from cashcycle.plans import jobs
 from cashcycle.sources import tables as S
 
@@ -35,11 +35,12 @@ def test_a_large_batch_gets_one_id_per_request_in_order(spark):
     log = S.read_table(spark, ROOT, "change_requests")
     raw = spark.range(60_000).select(
         F.concat(F.lit("r"), "id").alias("request_id"), F.col("id").alias("seq"), F.lit("transport.create").alias("kind"),
-        F.lit(None).cast("long").alias("target_id"), F.format_string('{"transport_name": "carrier %d"}', "id").alias("payload"),
+        F.lit(None).cast("long").alias("target_id"), F.format_string('{"transport_name": "carrier %d", "contact_person": "x", "mobile": "1"}', "id").alias("payload"),
         F.lit(NOW).cast(log.schema["received_at"].dataType).alias("received_at"), F.lit("web").alias("client"))
     t = {"transport": S.read_table(spark, ROOT, "transport")}
     batch = masters.ingest_transport(t, raw, NOW)
     top = t["transport"].agg(F.max("id")).first()[0]
+    assert batch.outcome.agg(F.count_if(F.col("outcome") == "accepted"), F.count_distinct("id")).first() == (60_000, 60_000)
     assert batch.outcome.where(F.col("id") != F.col("seq") + top + 1).count() == 0
     added = batch.tables["transport"].upserts
     assert added.where(F.col("transport_name") != F.concat(F.lit("carrier "), F.col("id") - top - 1)).count() == 0
@@ -59,6 +60,49 @@ def test_values_beyond_a_column_reject_one_request_only(spark):
     assert outcome(order_flow.order_flow(t, raw, NOW)) == ["accepted", "rejected", "accepted", "rejected", "accepted", "rejected"]
 
 
+def test_results_beyond_a_column_reject_one_request_only(spark):
+    t = S.load_tables(spark, ROOT, S.schemas.BUSINESS_TABLES)
+    paid = t["payments"].groupBy("order_id").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").orderBy("order_id").first()
+    proofs = t["delivery_proof"].groupBy("order_id").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").orderBy("order_id").first()
+    sent = t["dispatch"].agg(F.min("id")).first()[0]
+    day, most = "2026-04-01", 2_000_000_000
+    booking = {"dealer": 1, "product_id": 1, "qty": 1, "payment_type": "CREDIT", "order_date": day, "dealer_id": 1}
+    edits = [("order.%s", None, booking | {"rate": 99_999_999, "paid_amount": -99_999_999}), ("order.%s", None, booking | {"rate": 5}),
+             ("order.%s", None, booking | {"rate": 5, "delivered_qty": -2_147_483_648})]
+    send = {"order_id": paid.order_id, "transport_name": "x", "dispatch_date": day}
+    proof = {"order_id": proofs.order_id, "proof_link": "x"}
+    schema = S.read_table(spark, ROOT, "change_requests").schema
+
+    def outcomes(operator, kind, sent):
+        rows = [(f"r{i}", i, kind, target, json.dumps(body), NOW, "web") for i, (target, body) in enumerate(sent)]
+        return [r.outcome[0] for r in operator(t, spark.createDataFrame(rows, schema), NOW).outcome.orderBy("seq").collect()]
+
+    bodies = [body for _, _, body in edits]
+    assert outcomes(order_changes.book_orders, "order.create", [(None, b) for b in bodies]) == ["r", "a", "a"]
+    assert outcomes(order_changes.replace_orders, "order.update", [(paid.order_id, b) for b in bodies]) == ["r", "a", "r"]
+    back = [(None, send | {"dispatch_qty": n}) for n in (-most, -most, -1)]
+    assert outcomes(fulfilment.post_dispatches, "dispatch.create", back) == ["a", "r", "a"]
+    assert outcomes(order_flow.order_flow, "dispatch.create", back) == ["a", "r", "a"]
+    edited = [(sent, {"transport_name": "x", "dispatch_date": day, "dispatch_qty": n}) for n in (-3_000_000_000, -1)]
+    assert outcomes(fulfilment.amend_dispatches, "dispatch.update", edited) == ["r", "a"]
+    least = [(None, proof | {"delivered_qty": n}) for n in (-2_147_483_647, 1)]
+    assert outcomes(fulfilment.post_deliveries, "delivery.create", least) == ["r", "a"]
+    large = [(x, proof | {"delivered_qty": n}) for x, n in ((proofs.a, most), (proofs.b, most), (proofs.b, 3))]
+    assert outcomes(fulfilment.amend_deliveries, "delivery.update", large) == ["a", "r", "a"]
+    money = [(x, {"date": day, "amount": n}) for x, n in ((paid.a, 90_000_000), (paid.b, 90_000_000), (paid.b, 3))]
+    assert outcomes(settlement.replace_payments, "payment.update", money) == ["a", "r", "a"]
+    assert outcomes(settlement.correct_payments, "ledger.payment.update", money) == ["a", "r", "a"]
+
+
+def test_lines_of_a_period_are_those_of_the_whole_ledger(spark):
+    march = Period(month=3, year=2026)
+    for job in (jobs.statement_lines_job, jobs.ledger_balance_job):
+        day = F.to_date("day", "d/M/yyyy") if job is jobs.statement_lines_job else F.to_date("date")
+        whole = job(spark, ROOT).where(day.between("2026-03-01", "2026-03-31"))
+        part = job(spark, ROOT, period=march)
+        assert part.count() == whole.count() > 0 and whole.exceptAll(part).count() == 0
+
+
 def test_the_last_value_of_a_repeated_key_counts(spark):
     dealers = S.read_table(spark, ROOT, "dealers")
     raw = requests(spark, [("order.create", '{"dealer": "2", "dealer": " 1 "}')])
