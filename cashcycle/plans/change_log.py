@@ -1,150 +1,264 @@
-"""Apply a whole intake log to a snapshot: every kind, new tables and a quarantine.
+"""Apply a whole intake log to a snapshot in seq order, all kinds together: new tables and a quarantine.
 
-Bookings, dispatch postings, proofs and payments are applied together in seq
-order (``order_flow``), since they depend on each other through an order's
-state. The remaining kinds are edits and deletes of existing rows; each is
-applied as one batch, in the fixed order below, to the tables the previous
-step produced. Master creations come first so that bookings can name them.
+A request depends on earlier ones through the orders and advances that both
+touch. These are linked into a graph; each connected part is a group, whose
+requests are applied one after another to its own rows, and groups run side by
+side. What groups share is settled around them:
+
+- Bookings and received advances depend on masters only, so they are checked
+  and numbered first.
+- A request sees the masters that exist at its seq. Whether a master can be
+  deleted depends on the orders and advances that name it, and later requests on
+  the deletion.
+- New child rows are numbered in seq order over all groups, and later requests
+  may name them.
+
+The last two are assumed before the groups run and compared with what comes
+out. Where they differ, the groups run again. The earliest wrong assumption is
+right the next time, so this ends; a log seldom needs a second run.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cashcycle.functions import batch as B
-from cashcycle.operators import advances, fulfilment, masters, order_changes, order_flow, settlement
-from cashcycle.operators.order_flow import FLOW_KINDS
+from cashcycle.functions.checkpoints import materialize
+from cashcycle.functions.components import connected_components
+from cashcycle.functions.fold import fold_by_key
+from cashcycle.functions.numbering import number_rows
+from cashcycle.operators import advances, in_turn, masters, order_changes
 from cashcycle.sources import changes as C
 from cashcycle.sources import schemas
 
-# (kinds, operator, takes now) applied in this order after the order flow.
-STEPS = [
-    (("order.update",), order_changes.replace_orders, True),
-    (("ledger.order.update",), order_changes.reprice_orders, True),
-    (("dispatch.update",), fulfilment.amend_dispatches, True),
-    (("dispatch.delete",), fulfilment.void_dispatches, False),
-    (("delivery.update",), fulfilment.amend_deliveries, True),
-    (("delivery.delete",), fulfilment.void_deliveries, False),
-    (("payment.update",), settlement.replace_payments, True),
-    (("ledger.payment.update",), settlement.correct_payments, True),
-    (("payment.delete",), settlement.void_payments, False),
-    (("advance.create",), advances.post_advances, True),
-    (("advance.update",), advances.amend_advances, True),
-    (("advance.adjust",), advances.apply_advances, True),
-    (("advance.adjustment.delete",), advances.reverse_adjustments, False),
-    (("advance.delete",), advances.void_advances, False),
-    (("order.delete",), order_changes.delete_orders, False),
-    (("dealer.delete", "product.delete", "employee.delete", "transport.delete"), masters.delete_masters, False),
-]
-
-MASTER_CREATES = [
-    ("dealer.create", masters.ingest_dealers),
-    ("product.create", masters.ingest_products),
-    ("employee.create", masters.ingest_employees),
-    ("transport.create", masters.ingest_transport),
-]
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Cut lineage in the cluster's checkpoint folder, when one is set."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
-def _summarize(outcome: DataFrame, kinds) -> DataFrame:
-    if "kind" in outcome.columns:
-        return outcome.groupBy("kind", "outcome").agg(F.count(F.lit(1)).alias("requests"))
-    return outcome.groupBy("outcome").agg(F.count(F.lit(1)).alias("requests")).select(
-        F.lit(kinds[0]).alias("kind"), "outcome", "requests"
-    )
-
-
-class _Tables:
-    """The snapshot plus the deltas of every step applied so far.
-
-    Only the deltas (rows touched by requests) are materialized between steps;
-    the snapshot tables are never rewritten until the end.
+MASTER_CREATES = {
+    "dealer.create": ("dealers", masters.ingest_dealers),
+    "product.create": ("products", masters.ingest_products),
+    "employee.create": ("employees", masters.ingest_employees),
+    "transport.create": ("transport", masters.ingest_transport),
+}
+MASTER_DELETES = {"dealer.delete": "dealers", "product.delete": "products", "employee.delete": "employees", "transport.delete": "transport"}
+CHILDREN = {"dispatch": "dispatch", "delivery": "delivery_proof", "payment": "payments", "ledger": "payments", "advance": "advance_payment_adjustments"}
+
+_WHOLE = ("order_id", "dispatch_qty", "delivered_qty", "qty", "product_id", "employee_id", "dealer_id", "payment_id", "adjustment_id")
+_TIMES = ("order_date", "dispatch_date", "date", "payment_date")
+_DAYS = ("credit_due_date", "recovery_due_date", "delivery_date")
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_ANSWER = "request_id string, outcome string, reason string, books string"
+_BOOKS = T.StructType([
+    T.StructField("rows", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
+    T.StructField("gone", T.MapType(T.StringType(), T.ArrayType(T.LongType()))),
+    *(T.StructField(name, T.ArrayType(T.ArrayType(T.StringType()))) for name in ("spans", "added"))])
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _replaced(field: str, value: Column) -> Column:
+    """The fields of a request with one of them given another value, if it is there."""
+    return F.transform_values("fields", lambda name, old: F.when(name == field, value).otherwise(old))
+
+
+def _typed() -> Column:
+    """All fields of a request by their types, as JSON, with the names of those that cannot be read."""
+    fields = {name: C.whole(name) for name in _WHOLE} | {name: C.decimal2(name) for name in ("amount", "rate", "paid_amount")}
+    fields |= {"advance_amount": C.decimal2("amount", 12), "adjusted_amount": C.decimal2("adjusted_amount", 12)}
+    fields |= {name: C.timestamp(name) for name in _TIMES} | {name: C.day(name) for name in _DAYS}
+    unreadable = F.filter(F.array(*(F.when(f.bad, F.lit(name)) for name, f in fields.items())), lambda x: x.isNotNull())
+    known = [F.col(c).isNotNull().alias(c) for c in ("dealer_known", "product_known")]
+    return F.to_json(F.struct(*(f.value.alias(name) for name, f in fields.items()), unreadable.alias("unreadable"), *known), _JSON)
+
+
+def _alive(requests: DataFrame, t: dict[str, DataFrame], changed: DataFrame) -> DataFrame:
+    """Requests whose fields name only masters that exist at their seq; others name -1 instead, or no dealer.
+
+    ``changed`` (master, id, since, until) holds the masters that the log adds or removes.
     """
+    limited = requests.where(F.col("kind").isin("order.create", "order.update", "advance.create"))
+    fields = F.col("fields")
+    for column, master in (("dealer_id", "dealers"), ("product_id", "products"), ("employee_id", "employees")):
+        own = changed.where(F.col("master") == master).select(F.col("id").alias("_id"), "since", "until")
+        limited = limited.join(own, C.whole(column).value == F.col("_id"), "left")
+        absent = F.col("_id").isNotNull() & ((F.col("seq") < F.col("since")) | (F.col("seq") > F.col("until")))
+        limited = limited.withColumn("fields", F.when(absent, _replaced(column, F.lit("-1"))).otherwise(fields)).drop("_id", "since", "until")
+    d = t["dealers"]
+    code = F.lower(F.trim("dealer_code"))
+    keys = F.array(F.col("id").cast("string"), F.concat(F.lit("deal"), "id"), F.when(code != "", code))
+    named = d.select("id", F.explode(F.array_distinct(F.filter(keys, lambda x: x.isNotNull()))).alias("_key")).join(
+        changed.where("master = 'dealers'").select("id", "since", "until"), "id", "left")
+    token = F.lower(C.text("dealer"))
+    booked = limited.where("kind = 'order.create'").select("request_id", "seq", token.alias("_token"))
+    exists = F.col("since").isNull() | F.col("seq").between(F.col("since"), F.col("until"))
+    dealer = booked.join(named, (F.col("_token") == F.col("_key")) & exists).groupBy("request_id").agg(F.min("id").alias("_dealer"))
+    exact = _replaced("dealer", F.concat(F.lit("deal"), "_dealer"))
+    limited = limited.join(dealer, "request_id", "left").withColumn(
+        "fields", F.when(F.col("kind") == "order.create", exact).otherwise(fields)).drop("_dealer")
+    return limited.unionByName(requests.where(~F.col("kind").isin("order.create", "order.update", "advance.create")))
+
+
+def _created(op, t: dict[str, DataFrame], requests: DataFrame, now: datetime, kind: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """(accepted requests with their id and row, all answers) of bookings or received advances."""
+    batch = op(t, requests, now)
+    outcome = materialize(batch.outcome.select("request_id", "seq", "outcome", "id"))
+    rows = batch.tables[table].upserts.select("id", F.to_json(F.struct("*"), _JSON).alias("row"))
+    accepted = outcome.where("outcome = 'accepted'").join(rows, "id").select("request_id", "seq", F.lit(kind).alias("kind"), "id", "row")
+    refused = batch.rejected.select("request_id", F.lit("rejected").alias("outcome"), "reason")
+    return materialize(accepted), refused
+
+
+def _run_groups(t: dict[str, DataFrame], requests: DataFrame, changed: DataFrame, numbered: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:
+    """(answers, books): an answer per request, and what has changed per group."""
+    live = materialize(_alive(requests, t, changed))
+    booked, no_booking = _created(order_changes.book_orders, t, live, now, "order.create", "dealer_orders")
+    received, no_advance = _created(advances.post_advances, t, live, now, "advance.create", "advance_payments")
+
+    # The rows that requests name, under the ids that new ones have until they are numbered.
+    parents = _union([t[name].select(F.lit(name).alias("_table"), F.col("id").alias("_id"), F.col("id").alias("_place"), F.col("order_id").alias("_order"))
+                      for name in ("dispatch", "delivery_proof", "payments")] + [numbered.select("_table", "_id", "_place", "_order")])
+    kinds = F.create_map(*(F.lit(x) for item in CHILDREN.items() for x in item))
+    child = F.when(~F.col("kind").isin("ledger.order.update") & ~F.col("kind").startswith("advance."), kinds[F.substring_index("kind", ".", 1)])
+    rest = live.where(F.col("kind").isin(*in_turn.KINDS) & ~F.col("kind").isin("order.create", "advance.create"))
+    named = rest.join(parents, (child == F.col("_table")) & (F.col("target_id") == F.col("_id")), "left").withColumn(
+        "target", F.coalesce("_place", "target_id")).drop("_table", "_id", "_place")
+    for field, table in (("payment_id", "payments"), ("adjustment_id", "advance_payment_adjustments")):
+        new = parents.where(F.col("_table") == table).select(F.col("_id"), F.col("_place"), F.col("_order").alias(f"_{field}"))
+        named = named.join(new, C.whole(field).value == F.col("_id"), "left").withColumn(
+            "fields", F.when(F.col("_place") < 0, _replaced(field, F.col("_place").cast("string"))).otherwise(F.col("fields"))).drop("_id", "_place")
+    named = named.join(t["dealers"].select(F.col("id").alias("dealer_known")), C.whole("dealer_id").value == F.col("dealer_known"), "left").join(
+        t["products"].select(F.col("id").alias("product_known")), C.whole("product_id").value == F.col("product_known"), "left")
+    named = materialize(named)
+
+    order, advance = (lambda c: F.concat(F.lit("o"), c)), (lambda c: F.concat(F.lit("a"), c))
+    on_advance = F.col("kind").startswith("advance.")
+    own = F.when(on_advance, advance(F.col("target"))).when(F.col("kind").isin("order.update", "ledger.order.update", "order.delete"), order(F.col("target")))
+    nodes = F.filter(F.array(own, order(F.col("_order")), order(C.whole("order_id").value), order(F.col("_payment_id"))), lambda x: x.isNotNull())
+    met = materialize(named.select("request_id", "seq", "kind", "target", nodes.alias("nodes")))
+    links = met.where("size(nodes) > 0").select(F.get("nodes", F.lit(0)).alias("a"), F.explode("nodes").alias("b"))
+    uses = t["advance_payment_adjustments"].select("order_id", "payment_id", "advance_payment_id")
+    for kind, column in (("order.delete", "order_id"), ("payment.delete", "payment_id")):
+        links = links.unionByName(met.where((F.col("kind") == kind) & (F.size("nodes") > 0)).join(uses, F.col("target") == F.col(column)).select(
+            F.get("nodes", F.lit(0)).alias("a"), advance(F.col("advance_payment_id")).alias("b")))
+    paid = t["payments"].select(F.col("id").alias("payment_id"), F.col("order_id").alias("_payer"))
+    deleted = met.where("kind = 'order.delete'").select(F.col("target").alias("_payer"))
+    links = links.unionByName(uses.join(paid.join(deleted, "_payer", "left_semi"), "payment_id").select(
+        order(F.col("_payer")).alias("a"), advance(F.col("advance_payment_id")).alias("b")))
+    groups = materialize(connected_components(materialize(links)))
+
+    keyed = lambda df, node: df.join(groups.withColumnRenamed("node", "_node"), node == F.col("_node")).drop("_node")
+    stored = lambda name, node: keyed(t[name].select(F.struct("*").alias("_r")), node).select(
+        "component", F.lit(-1).cast("long").alias("seq"), F.lit(name).alias("kind"), F.to_json("_r", _JSON).alias("row"))
+    states = [stored("dealer_orders", order(F.col("_r.id"))), stored("advance_payments", advance(F.col("_r.id"))),
+              stored("advance_payment_adjustments", advance(F.col("_r.advance_payment_id")))]
+    states += [stored(name, order(F.col("_r.order_id"))) for name in ("dispatch", "delivery_proof", "payments")]
+    alone = F.coalesce(F.col("component"), F.concat(F.lit("r"), "request_id"))
+    place = met.join(groups, F.get("nodes", F.lit(0)) == F.col("node"), "left").select("request_id", alone.alias("component"))
+    asked = named.join(place, "request_id").select("component", "seq", "kind", "request_id", "target", _typed().alias("typed"), F.to_json("fields").alias("texts"))
+    new = [df.join(groups, node(F.col("id")) == F.col("node"), "left").select(
+        alone.alias("component"), "seq", "kind", "request_id", "row") for df, node in ((booked, order), (received, advance))]
+    events = _union([asked, *new, *states])
+    ends = events.select("component").distinct().select("component", F.lit(2 ** 62).alias("seq"), F.lit(in_turn.END).alias("kind"))
+    stream = _union([events, ends]).withColumn("now", F.lit(now.strftime("%Y-%m-%dT%H:%M:%S.%f")))
+    schema = T._parse_datatype_string(_ANSWER)
+    folded = materialize(fold_by_key(stream, ["component"], ["seq"], in_turn.open_books, in_turn.take_turn, schema).where("outcome IS NOT NULL OR books IS NOT NULL"))
+    answers = _union([folded.where("outcome IS NOT NULL").drop("books"), no_booking, no_advance])
+    return answers, folded.where("books IS NOT NULL").select(F.from_json("books", _BOOKS).alias("b"))
+
+
+def _number(t: dict[str, DataFrame], books: DataFrame) -> DataFrame:
+    """(_table, _id, _place, _order) of all rows that the log adds: ids go on from the snapshot's highest, in seq order."""
+    added = materialize(books.select(F.explode("b.added").alias("x")).select(
+        F.col("x")[0].alias("_table"), F.col("x")[1].cast("long").alias("_place"), F.col("x")[2].cast("long").alias("_order")))
+    found = []
+    for name in dict.fromkeys(CHILDREN.values()):
+        top = t[name].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        found.append(number_rows(added.where(F.col("_table") == name), [F.col("_place").desc()], "_id", start=top + 1))
+    return materialize(_union(found).select("_table", "_id", "_place", "_order"))
+
+
+def apply_in_turn(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.ChangeBatch:
+    """All requests applied to the snapshot one after another: an outcome per request, the ten tables, the quarantine."""
+    spark = raw.sparkSession
+    B.ensure_checkpoint_dir(spark)
+    parsed = materialize(C.parse_change_requests(raw))
+    t = {name: t[name] for name in schemas.BUSINESS_TABLES}
+    answers, changed, base = [], [], dict(t)
+    for kind, (table, op) in MASTER_CREATES.items():
+        res = op(t, parsed, now)
+        outcome = materialize(res.outcome.select("request_id", "seq", "outcome", "id"))
+        answers += [outcome.where("outcome = 'accepted'").select("request_id", "outcome"), res.rejected.select("request_id", F.lit("rejected").alias("outcome"), "reason")]
+        changed.append(outcome.where("outcome = 'accepted'").select(F.lit(table).alias("master"), "id", F.col("seq").alias("since")))
+        t[table] = t[table].unionByName(materialize(res.tables[table].upserts))
+    added = _union(changed)
+    table_of = F.create_map(*(F.lit(x) for item in MASTER_DELETES.items() for x in item))[F.col("kind")]
+    deletes = materialize(parsed.where(F.col("kind").isin(*MASTER_DELETES)).select("request_id", "seq", table_of.alias("master"), F.col("target_id").alias("id")))
+    exists = _union([t[name].select(F.lit(name).alias("master"), "id") for name in MASTER_DELETES.values()]).join(added, ["master", "id"], "left")
+    deletes = materialize(deletes.join(exists.withColumn("_exists", F.lit(True)), ["master", "id"], "left"))
+    there = F.col("_exists").isNotNull() & (F.coalesce("since", F.lit(-1)) < F.col("seq"))
+
+    untouched = _union([t["dealer_orders"].select(F.lit(m).alias("master"), F.col(c).alias("id")) for c, m in in_turn._MASTERS.items()]
+                       + [t["advance_payments"].select(F.lit("dealers").alias("master"), F.col("dealer_id").alias("id"))]).distinct()
+    removed = deletes.where(there).join(untouched, ["master", "id"], "left_anti").groupBy("master", "id").agg(F.min("seq").alias("until"))
+    removed, numbered = materialize(removed), None
+    empty = spark.createDataFrame([], "_table string, _id long, _place long, _order long")
+    while True:
+        lives = added.join(removed, ["master", "id"], "full").select(
+            "master", "id", F.coalesce("since", F.lit(-1)).alias("since"), F.coalesce("until", F.lit(2 ** 62)).alias("until"))
+        found, books = _run_groups(t, parsed, materialize(lives), empty if numbered is None else numbered, now)
+        books = materialize(books)
+        rows = {name: books.select(F.explode(F.col("b.rows")[name]).alias("r")).select(F.from_json("r", t[name].schema, _JSON).alias("r")).select("r.*")
+                for name in in_turn.TABLES}
+        gone = {name: books.select(F.explode(F.col("b.gone")[name]).alias("id")) for name in in_turn.TABLES}
+        spans = books.select(F.explode("b.spans").alias("s")).select(
+            F.col("s")[0].alias("master"), F.col("s")[1].cast("long").alias("id"), F.col("s")[2].cast("long").alias("from"), F.col("s")[3].cast("long").alias("to"))
+        touched = {name: rows[name].select("id").unionByName(gone[name]) for name in ("dealer_orders", "advance_payments")}
+        still = {name: t[name].join(ids, "id", "left_anti") for name, ids in touched.items()}
+        fixed = _union([still["dealer_orders"].select(F.lit(m).alias("master"), F.col(c).alias("id")) for c, m in in_turn._MASTERS.items()]
+                       + [still["advance_payments"].select(F.lit("dealers").alias("master"), F.col("dealer_id").alias("id"))]).distinct()
+        named = spans.unionByName(fixed.select("master", "id", F.lit(-2).alias("from"), F.lit(2 ** 62).alias("to"))).withColumnsRenamed({"master": "_m", "id": "_i"})
+        busy = deletes.join(named, (F.col("master") == F.col("_m")) & (F.col("id") == F.col("_i")) & (F.col("from") < F.col("seq")) & (F.col("to") > F.col("seq")), "left_semi").select("request_id").withColumn("_busy", F.lit(True))
+        judged = materialize(deletes.join(busy, "request_id", "left"))
+        free = judged.where(there & F.col("_busy").isNull()).groupBy("master", "id").agg(F.min("seq").alias("until"))
+        now_removed, now_numbered = materialize(free), _number(t, books)
+        asked = parsed.select(F.explode(F.array("target_id", C.whole("payment_id").value, C.whole("adjustment_id").value)).alias("_id")).distinct()
+        relevant = lambda df: df.join(asked, "_id", "left_semi")
+        before = empty if numbered is None else numbered
+        same = removed.exceptAll(now_removed).isEmpty() and now_removed.exceptAll(removed).isEmpty()
+        same = same and relevant(now_numbered).exceptAll(relevant(before)).isEmpty() and relevant(before).exceptAll(relevant(now_numbered)).isEmpty()
+        removed, numbered = now_removed, now_numbered
+        if same:
+            break
+
+    gone_at = removed.withColumnsRenamed({"master": "_m", "id": "_i"})
+    judged = judged.join(gone_at, (F.col("master") == F.col("_m")) & (F.col("id") == F.col("_i")), "left")
+    outcome = F.when(F.col("_busy").isNotNull(), "rejected").when(there & (F.col("seq") == F.col("until")), "deleted").otherwise("unchanged")
+    answers += [found, judged.select("request_id", outcome.alias("outcome"), F.when(F.col("_busy").isNotNull(), "in_use").alias("reason"))]
+    unknown = C.quarantine(parsed).where("reason = 'unknown_kind'").select("request_id", F.lit("rejected").alias("outcome"), "reason")
+    outcomes = materialize(parsed.select("request_id", "seq", "kind", "payload").join(_union([*answers, unknown]), "request_id"))
 
-    def __init__(self, snapshot: dict[str, DataFrame]):
-        self.base = dict(snapshot)
-        self.upserts: dict[str, DataFrame] = {}
-        self.removed: dict[str, DataFrame] = {}
-
-    def view(self) -> dict[str, DataFrame]:
-        return {
-            name: B.Delta(df, self.upserts.get(name), self.removed.get(name)).frame() for name, df in self.base.items()
-        }
-
-    def absorb(self, batch: B.ChangeBatch, step: int) -> None:
-        for name, delta in batch.tables.items():
-            cols = self.base[name].columns
-            if delta.upserts is not None:
-                new = delta.upserts.select(*cols).withColumn("_step", F.lit(step))
-                old = self.upserts.get(name)
-                if old is not None:
-                    new = old.withColumn("_step", F.lit(-1)).unionByName(new)
-                latest = new.groupBy("id").agg(F.max_by(F.struct(*cols), "_step").alias("_r")).select("_r.*")
-                self.upserts[name] = _cut(latest)
-            if delta.removed is not None:
-                gone = delta.removed.select("id")
-                old = self.removed.get(name)
-                self.removed[name] = _cut(gone if old is None else old.unionByName(gone))
+    tables = {}
+    for name in schemas.BUSINESS_TABLES:
+        if name in in_turn.TABLES:
+            new = rows[name]
+            for column, table in (("id", name), ("payment_id", "payments")):
+                if column in new.columns:
+                    ids = numbered.where(F.col("_table") == table).select("_id", "_place")
+                    new = new.join(ids, F.col(column) == F.col("_place"), "left").withColumn(column, F.coalesce("_id", column)).drop("_id", "_place")
+            tables[name] = B.Delta(base[name], materialize(new.select(*base[name].columns)), materialize(gone[name]))
+        else:
+            ids = removed.where(F.col("master") == name).select("id")
+            tables[name] = B.Delta(base[name], t[name].join(base[name].select("id"), "id", "left_anti").select(*base[name].columns), ids)
+    return B.ChangeBatch(outcomes.select("request_id", "seq", "kind", "outcome", "reason"), tables,
+                         outcomes.where("outcome = 'rejected'").select("request_id", "seq", "kind", "payload", "reason"))
 
 
 def apply_change_log(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.ChangeBatch:
-    """All requests applied to the snapshot; outcome counts per kind, new tables, quarantine."""
-    B.ensure_checkpoint_dir(raw.sparkSession)
-    state = _Tables({name: t[name] for name in schemas.BUSINESS_TABLES})
-    parsed = _cut(C.parse_change_requests(raw))
-    raw = parsed
-    # Invalid payloads are rejected by the step of their kind; unknown kinds only here.
-    quarantine = C.quarantine(parsed).where(F.col("reason") == "unknown_kind").select(
-        "request_id", "seq", "kind", "payload", "reason"
-    )
-    summaries = []
-    step = 0
-    rejects = [_cut(quarantine)]
-
-    def record(res: B.ChangeBatch, kinds) -> None:
-        # Each step's outcome counts and rejects are small; writing them per step
-        # keeps the final unions' plans to a list of written leaves.
-        summaries.append(_cut(_summarize(res.outcome, kinds)))
-        if res.rejected is not None:
-            rejects.append(_cut(res.rejected))
-
-    # The kinds present in the log (at most the known kinds plus a few unknown ones);
-    # steps whose kinds are absent are skipped.
-    present = {r["kind"] for r in parsed.select("kind").distinct().collect()}
-    for kind, op in MASTER_CREATES:
-        if kind not in present:
-            continue
-        res = op(state.view(), raw, now)
-        state.absorb(res, step)
-        step += 1
-        record(res, (kind,))
-    if present & set(FLOW_KINDS):
-        flow = order_flow.order_flow(state.view(), raw, now)
-        state.absorb(flow, step)
-        step += 1
-        record(flow, FLOW_KINDS)
-    for kinds, op, takes_now in STEPS:
-        if not present & set(kinds):
-            continue
-        view = state.view()
-        res = op(view, raw, now) if takes_now else op(view, raw)
-        state.absorb(res, step)
-        step += 1
-        record(res, kinds)
-    quarantine = rejects[0]
-    for r in rejects[1:]:
-        quarantine = quarantine.unionByName(r)
-    summary = parsed.sparkSession.createDataFrame([], "kind string, outcome string, requests bigint")
-    for s in summaries:
-        summary = summary.unionByName(s)
-    final = state.view()
-    return B.ChangeBatch(summary, {name: B.Delta(final[name]) for name in schemas.BUSINESS_TABLES}, quarantine)
+    """All requests applied in turn; the number of requests per kind and outcome, the new tables, the quarantine."""
+    batch = apply_in_turn(t, raw, now)
+    known = batch.outcome.where(F.coalesce(F.col("reason") != "unknown_kind", F.lit(True)))
+    return B.ChangeBatch(known.groupBy("kind", "outcome").agg(F.count(F.lit(1)).alias("requests")), batch.tables, batch.rejected)

@@ -1,12 +1,15 @@
-"""Applying the whole intake log: every request gets one outcome, keys stay unique, deletes cascade."""
+"""Applying the whole intake log: as if every request came alone, one after another."""
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from cashcycle.plans.change_log import apply_change_log
+from cashcycle.functions.checkpoints import materialize
+from cashcycle.operators import advances, fulfilment, masters, order_changes, settlement
+from cashcycle.plans.change_log import apply_change_log, apply_in_turn
 from cashcycle.sources import changes as C
 from cashcycle.sources import schemas
 from cashcycle.sources import tables as S
@@ -14,6 +17,91 @@ from tests.conftest import data_dir
 
 NOW = datetime(2026, 5, 1)
 
+# The batch that applies requests of one kind.
+BATCHES = {
+    "order.create": order_changes.book_orders, "order.update": order_changes.replace_orders, "ledger.order.update": order_changes.reprice_orders,
+    "dispatch.create": fulfilment.post_dispatches, "dispatch.update": fulfilment.amend_dispatches, "delivery.create": fulfilment.post_deliveries,
+    "delivery.update": fulfilment.amend_deliveries, "payment.create": settlement.post_payments, "payment.update": settlement.replace_payments,
+    "ledger.payment.update": settlement.correct_payments, "advance.create": advances.post_advances, "advance.update": advances.amend_advances,
+    "advance.adjust": advances.apply_advances, "dealer.create": masters.ingest_dealers,
+}
+REMOVALS = {
+    "dispatch.delete": fulfilment.void_dispatches, "delivery.delete": fulfilment.void_deliveries, "payment.delete": settlement.void_payments,
+    "advance.delete": advances.void_advances, "advance.adjustment.delete": advances.reverse_adjustments, "order.delete": order_changes.delete_orders,
+    "dealer.delete": masters.delete_masters,
+}
+
+
+def small_books(spark):
+    """Ten orders with all that belongs to them, and an advance with adjustments."""
+    t = S.load_tables(spark, data_dir("sf0.001"))
+    busy = [t[name].select("order_id") for name in ("dispatch", "delivery_proof", "payments", "advance_payment_adjustments")]
+    ids = [r[0] for r in busy[0].intersect(busy[1]).intersect(busy[2]).intersect(busy[3]).orderBy("order_id").limit(10).collect()]
+    t["dealer_orders"] = t["dealer_orders"].where(F.col("id").isin(ids))
+    for name in ("dispatch", "delivery_proof", "payments", "advance_payment_adjustments"):
+        t[name] = t[name].where(F.col("order_id").isin(ids))
+    return {name: materialize(df.coalesce(1)) for name, df in t.items()}
+
+
+def made_up_log(t):
+    """Requests made up for the test, so that most depend on earlier ones of other kinds."""
+    first = lambda name, by="id": t[name].orderBy(by).first()
+    top = {name: t[name].agg(F.max("id")).first()[0] for name in t}
+    sent, day = first("dispatch"), "2026-04-02"
+    order, carrier = sent.order_id, {"transport_name": "Made-up Carrier", "dispatch_date": day}
+    used = first("advance_payment_adjustments")
+    other = t["dealer_orders"].where(F.col("id") != order).orderBy("id").first()
+    booking = {"dealer": "NEW-1", "product_id": 3, "qty": 40, "rate": "10.50", "payment_type": "CREDIT"}
+    new, paid = top["dealer_orders"] + 1, top["payments"] + 1
+    return [
+        ("dispatch.delete", sent.id, {}),
+        ("dispatch.create", None, carrier | {"order_id": order, "dispatch_qty": sent.dispatch_qty}),
+        ("order.create", None, booking),  # its dealer comes later
+        ("dealer.create", None, {"dealer_name": "Made-up Dealer", "phone": "1", "address": "x", "dealer_code": "new-1"}),
+        ("order.create", None, booking),
+        ("payment.create", None, {"order_id": new, "amount": 20}),  # no proof yet
+        ("dispatch.create", None, carrier | {"order_id": new, "dispatch_qty": 30}),
+        ("dispatch.update", top["dispatch"] + 2, carrier | {"dispatch_qty": 35, "lr_no": "7"}),
+        ("dispatch.create", None, carrier | {"order_id": new, "dispatch_qty": 6}),
+        ("delivery.create", None, {"order_id": new, "delivered_qty": "35", "proof_link": "x"}),
+        ("payment.create", None, {"order_id": new, "amount": "20.255", "date": day}),
+        ("advance.create", None, {"dealer_id": top["dealers"] + 1, "amount": 100}),
+        ("advance.adjust", top["advance_payments"] + 1, {"order_id": new, "payment_id": paid, "adjusted_amount": 60}),
+        ("advance.adjust", top["advance_payments"] + 1, {"order_id": order, "adjusted_amount": 60}),
+        ("payment.update", paid, {"amount": 300, "date": day, "mode": "UPI"}),
+        ("payment.delete", paid, {}),
+        ("ledger.order.update", other.id, {"qty": 5, "rate": 7, "notes": "made up"}),
+        ("delivery.update", first("delivery_proof").id, {"order_id": other.id, "delivered_qty": 2}),
+        ("order.update", other.id, {"dealer_id": top["dealers"] + 1, "product_id": 2, "qty": 9, "rate": 2, "order_date": day}),
+        ("advance.delete", used.advance_payment_id, {}),
+        ("dealer.delete", top["dealers"] + 1, {}),  # still used
+        ("order.delete", new, {}),
+        ("order.delete", used.order_id, {}),
+        ("dispatch.create", None, carrier | {"order_id": used.order_id, "dispatch_qty": 1}),
+        ("advance.delete", top["advance_payments"] + 1, {}),
+        ("order.delete", other.id, {}),
+        ("dealer.delete", top["dealers"] + 1, {}),
+        ("order.create", None, booking),
+    ]
+
+
+def test_the_log_equals_its_requests_applied_singly(spark):
+    t = small_books(spark)
+    schema = S.read_table(spark, data_dir("sf0.001"), "change_requests").schema
+    rows = [(f"r{k}", k, kind, target, json.dumps(body), NOW, "web") for k, (kind, target, body) in enumerate(made_up_log(t))]
+    whole = apply_in_turn(t, spark.createDataFrame(rows[::-1], schema), NOW)
+
+    singly, outcomes = dict(t), {}
+    for row in rows:
+        one = spark.createDataFrame([row], schema)
+        batch = BATCHES[row[2]](singly, one, NOW) if row[2] in BATCHES else REMOVALS[row[2]](singly, one)
+        outcomes[row[0]] = batch.outcome.first().outcome
+        singly |= {name: materialize(df.coalesce(1)) for name, df in batch.frames().items()}
+    assert {r.request_id: r.outcome for r in whole.outcome.collect()} == outcomes
+    for name, df in whole.frames().items():
+        got, want = ({tuple(r) for r in x.select(*t[name].columns).collect()} for x in (df, singly[name]))
+        assert got == want, name
+
 
 def test_whole_log(spark):
     root = data_dir("sf0.001")
