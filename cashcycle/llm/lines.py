@@ -84,7 +84,7 @@ def remove_spread_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "te
     copies = broadcast_if_small(_copies(docs, likely, key, text))
     whole = F.col(f"_row.{text}")
     joined = docs.select(F.struct("*").alias("_row")).join(
-        marks, F.col(f"_row.{key}").eqNullSafe(F.col("doc")), "left").join(
+        marks.hint("merge"), F.col(f"_row.{key}").eqNullSafe(F.col("doc")), "left").join(
         copies, F.col(f"_row.{key}").eqNullSafe(F.col("copy")) & (F.xxhash64(whole) == F.col("hash")), "left")
     parts = F.split(whole, "\n")
     kept = F.filter(parts, lambda x: ~(F.array_contains("_spread", F.xxhash64(F.lower(F.trim(x)))) & (_words(x) >= min_words)))
