@@ -18,7 +18,7 @@ ADVANCES, ADJUSTMENTS = "advance_payments", "advance_payment_adjustments"
 TABLES = (ORDERS, DISPATCHES, PROOFS, PAYMENTS, ADVANCES, ADJUSTMENTS)
 END = "end"
 _LINKS = ("order_id", "payment_id", "advance_payment_id")
-_MASTERS = {"dealer_id": "dealers", "product_id": "products", "employee_id": "employees"}
+MASTERS = {"dealer_id": "dealers", "product_id": "products", "employee_id": "employees"}
 _NEVER = 2 ** 62
 _ZERO = Decimal("0.00")
 _DISPATCH_TEXT = ("invoice_no", "transport_name", "vehicle_no", "driver_name", "driver_phone", "lr_no", "eway_bill", "dispatch_remarks")
@@ -327,7 +327,7 @@ class Books:
         """Record from when to when a row named its dealer, product and rep."""
         if table not in (ORDERS, ADVANCES):
             return
-        for column, master in _MASTERS.items():
+        for column, master in MASTERS.items():
             was, now = ((row or {}).get(column) for row in (old, new))
             if was != now:
                 since = self.since.pop((table, key, column), -1)
@@ -342,7 +342,7 @@ class Books:
         spans = self.spans + [
             (master, row[column], self.since.get((table, key, column), -1), _NEVER)
             for table in (ORDERS, ADVANCES) for key, row in self.rows[table].items()
-            for column, master in _MASTERS.items() if row.get(column) is not None]
+            for column, master in MASTERS.items() if row.get(column) is not None]
         return {"rows": {table: [json.dumps(row, default=str) for row in found] for table, found in rows.items()}, "gone": gone, "spans": spans, "added": self.added}
 
 

@@ -164,7 +164,7 @@ def _run_groups(t: dict[str, DataFrame], requests: DataFrame, changed: DataFrame
     events = _union([asked, *new, *states])
     ends = events.select("component").distinct().select("component", F.lit(2 ** 62).alias("seq"), F.lit(in_turn.END).alias("kind"))
     stream = _union([events, ends]).withColumn("now", F.lit(now.strftime("%Y-%m-%dT%H:%M:%S.%f")))
-    schema = T._parse_datatype_string(_ANSWER)
+    schema = T.StructType.fromDDL(_ANSWER)
     folded = materialize(fold_by_key(stream, ["component"], ["seq"], in_turn.open_books, in_turn.take_turn, schema).where("outcome IS NOT NULL OR books IS NOT NULL"))
     answers = _union([folded.where("outcome IS NOT NULL").drop("books"), no_booking, no_advance])
     return answers, folded.where("books IS NOT NULL").select(F.from_json("books", _BOOKS).alias("b"))
@@ -201,7 +201,7 @@ def apply_in_turn(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.C
     deletes = materialize(deletes.join(exists.withColumn("_exists", F.lit(True)), ["master", "id"], "left"))
     there = F.col("_exists").isNotNull() & (F.coalesce("since", F.lit(-1)) < F.col("seq"))
 
-    untouched = _union([t["dealer_orders"].select(F.lit(m).alias("master"), F.col(c).alias("id")) for c, m in in_turn._MASTERS.items()]
+    untouched = _union([t["dealer_orders"].select(F.lit(m).alias("master"), F.col(c).alias("id")) for c, m in in_turn.MASTERS.items()]
                        + [t["advance_payments"].select(F.lit("dealers").alias("master"), F.col("dealer_id").alias("id"))]).distinct()
     removed = deletes.where(there).join(untouched, ["master", "id"], "left_anti").groupBy("master", "id").agg(F.min("seq").alias("until"))
     removed, numbered = materialize(removed), None
@@ -218,7 +218,7 @@ def apply_in_turn(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.C
             F.col("s")[0].alias("master"), F.col("s")[1].cast("long").alias("id"), F.col("s")[2].cast("long").alias("from"), F.col("s")[3].cast("long").alias("to"))
         touched = {name: rows[name].select("id").unionByName(gone[name]) for name in ("dealer_orders", "advance_payments")}
         still = {name: t[name].join(ids, "id", "left_anti") for name, ids in touched.items()}
-        fixed = _union([still["dealer_orders"].select(F.lit(m).alias("master"), F.col(c).alias("id")) for c, m in in_turn._MASTERS.items()]
+        fixed = _union([still["dealer_orders"].select(F.lit(m).alias("master"), F.col(c).alias("id")) for c, m in in_turn.MASTERS.items()]
                        + [still["advance_payments"].select(F.lit("dealers").alias("master"), F.col("dealer_id").alias("id"))]).distinct()
         named = spans.unionByName(fixed.select("master", "id", F.lit(-2).alias("from"), F.lit(2 ** 62).alias("to"))).withColumnsRenamed({"master": "_m", "id": "_i"})
         busy = deletes.join(named, (F.col("master") == F.col("_m")) & (F.col("id") == F.col("_i")) & (F.col("from") < F.col("seq")) & (F.col("to") > F.col("seq")), "left_semi").select("request_id").withColumn("_busy", F.lit(True))
