@@ -22,7 +22,7 @@ from cashcycle.llm.tables import read, remainder
 
 UNDETERMINED = "und"
 _BINS = 1 << 16
-_CHUNK = 1 << 21  # bytes looked at together
+_CHUNK = 1 << 18  # bytes looked at together; each takes about a hundred bytes of memory
 _ROUNDS = 12
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
