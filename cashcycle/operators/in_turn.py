@@ -119,13 +119,13 @@ class Books:
             status = "DELIVERED" if proofs else "DISPATCHED" if self.of(DISPATCHES, "order_id", order) else "PENDING"
             self.edit(ORDERS, order, delivered_qty=delivered, pending_qty=pending, status=status)
 
-    def owe(self, order: int, paid: Decimal, status: str | None = None, **values) -> None:
+    def owe(self, order: int, paid: Decimal, payment_status: str | None = None, **values) -> None:
         """Set what is paid, what that leaves owing, and the status that follows unless one is given."""
         o = self.rows[ORDERS][order] | values
         owed = max(o["amount"] - paid, _ZERO)
         _need(max(abs(paid), owed) <= MAX_MONEY, "paid_amount_out_of_range")
-        status = status or ("Pending" if paid == 0 else "Paid" if owed == 0 else "Partial")
-        self.edit(ORDERS, order, **values, paid_amount=paid, outstanding=owed, payment_status=status)
+        payment_status = payment_status or ("Pending" if paid == 0 else "Paid" if owed == 0 else "Partial")
+        self.edit(ORDERS, order, **values, paid_amount=paid, outstanding=owed, payment_status=payment_status)
 
     def settle_payment(self, order: int) -> None:
         if order in self.rows[ORDERS]:
