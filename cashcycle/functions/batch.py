@@ -51,6 +51,16 @@ class Delta:
             out = out.unionByName(rows)
         return out
 
+    def changes(self) -> DataFrame:
+        """Only what changes: new or replacing rows, and ids marked ``_removed`` whose other columns are NULL."""
+        none = self.base.sparkSession.createDataFrame([], self.base.schema)
+        rows = none if self.upserts is None else self.upserts.select(*self.base.columns)
+        if self.removed is None:
+            return rows.withColumn("_removed", F.lit(False))
+        gone = self.removed.select(F.col("id").cast("long").alias("id")).where("id IS NOT NULL").distinct()
+        kept = rows.join(gone.withColumnRenamed("id", "_rm"), F.col("id") == F.col("_rm"), "left_anti")
+        return kept.withColumn("_removed", F.lit(False)).unionByName(gone.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
+
 
 @dataclass
 class ChangeBatch:
@@ -146,13 +156,17 @@ def removed(table: DataFrame, ids: DataFrame, col: str = "id") -> Delta:
     return Delta(table, removed=ids.select(F.col(col).cast("bigint").alias("id")))
 
 
-def publish_batch(spark: SparkSession, batch: ChangeBatch, out_root: str, label: str) -> str:
-    """Write the changed tables, the outcomes and the rejects as one published version."""
-    out = batch.frames()
-    out["outcome"] = batch.outcome
+def publish_batch(spark: SparkSession, batch: ChangeBatch, base: str, out_root: str, label: str) -> str:
+    """Write the changes of the tables, the outcomes and the rejects as one published version over ``base``.
+
+    What is written follows the batch, not the size of its tables;
+    ``sources.tables.read_current`` reads a table as the batch leaves it.
+    """
+    out = {"outcome": batch.outcome}
     if batch.rejected is not None:
         out["rejected"] = batch.rejected
-    return S.publish_tables(spark, out, S.new_version_path(out_root, label))
+    changes = {name: delta.changes() for name, delta in batch.tables.items()}
+    return S.publish_tables(spark, out, S.new_version_path(out_root, label), changes, base)
 
 
 def null(dtype: str) -> Column:

@@ -102,17 +102,17 @@ def ledger_entries(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def ledger_moves(t: dict[str, DataFrame]) -> DataFrame:
-    """The minimal entry rows a balance needs: dealer, type, ref, date, debit, credit."""
+    """The minimal entry rows a balance needs: dealer, type, ref, date, debit, credit, and the order."""
     o = t["dealer_orders"]
     orders = o.select(
         "dealer_id", F.lit(ORDER).alias("type"), F.col("id").alias("ref_id"), F.col("order_date").alias("date"),
-        F.col("amount").alias("debit"), _zero_money().alias("credit"),
+        F.col("amount").alias("debit"), _zero_money().alias("credit"), F.col("id").alias("order_id"),
     )
     owner = o.select(F.col("id").alias("_order_key"), F.col("dealer_id").alias("_owner"))
     p = t["payments"]
     payments = p.join(owner, p.order_id == F.col("_order_key"), "inner").select(
         F.col("_owner").alias("dealer_id"), F.lit(PAYMENT).alias("type"), F.col("id").alias("ref_id"), "date",
-        _zero_money().alias("debit"), F.col("amount").alias("credit"),
+        _zero_money().alias("debit"), F.col("amount").alias("credit"), "order_id",
     )
     return orders.unionByName(payments)
 

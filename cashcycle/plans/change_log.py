@@ -48,15 +48,15 @@ CHILDREN = {"dispatch": "dispatch", "delivery": "delivery_proof", "payment": "pa
 _WHOLE = ("order_id", "dispatch_qty", "delivered_qty", "qty", "product_id", "employee_id", "dealer_id", "payment_id", "adjustment_id")
 _TIMES = ("order_date", "dispatch_date", "date", "payment_date")
 _DAYS = ("credit_due_date", "recovery_due_date", "delivery_date")
-_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_ANSWER = "request_id string, outcome string, reason string, books string"
-_BOOKS = T.StructType([
+ROW_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+ANSWER = "request_id string, outcome string, reason string, books string"
+BOOKS = T.StructType([
     T.StructField("rows", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
     T.StructField("gone", T.MapType(T.StringType(), T.ArrayType(T.LongType()))),
     *(T.StructField(name, T.ArrayType(T.ArrayType(T.StringType()))) for name in ("spans", "added"))])
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
@@ -65,14 +65,14 @@ def _replaced(field: str, value: Column) -> Column:
     return F.transform_values("fields", lambda name, old: F.when(name == field, value).otherwise(old))
 
 
-def _typed() -> Column:
+def typed_fields() -> Column:
     """All fields of a request by their types, as JSON, with the names of those that cannot be read."""
     fields = {name: C.whole(name) for name in _WHOLE} | {name: C.decimal2(name) for name in ("amount", "rate", "paid_amount")}
     fields |= {"advance_amount": C.decimal2("amount", 12), "adjusted_amount": C.decimal2("adjusted_amount", 12)}
     fields |= {name: C.timestamp(name) for name in _TIMES} | {name: C.day(name) for name in _DAYS}
     unreadable = F.filter(F.array(*(F.when(f.bad, F.lit(name)) for name, f in fields.items())), lambda x: x.isNotNull())
     known = [F.col(c).isNotNull().alias(c) for c in ("dealer_known", "product_known")]
-    return F.to_json(F.struct(*(f.value.alias(name) for name, f in fields.items()), unreadable.alias("unreadable"), *known), _JSON)
+    return F.to_json(F.struct(*(f.value.alias(name) for name, f in fields.items()), unreadable.alias("unreadable"), *known), ROW_JSON)
 
 
 def _alive(requests: DataFrame, t: dict[str, DataFrame], changed: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def _created(op, t: dict[str, DataFrame], requests: DataFrame, now: datetime, ki
     """(accepted requests with their id and row, all answers) of bookings or received advances."""
     batch = op(t, requests, now)
     outcome = materialize(batch.outcome.select("request_id", "seq", "outcome", "id"))
-    rows = batch.tables[table].upserts.select("id", F.to_json(F.struct("*"), _JSON).alias("row"))
+    rows = batch.tables[table].upserts.select("id", F.to_json(F.struct("*"), ROW_JSON).alias("row"))
     accepted = outcome.where("outcome = 'accepted'").join(rows, "id").select("request_id", "seq", F.lit(kind).alias("kind"), "id", "row")
     refused = batch.rejected.select("request_id", F.lit("rejected").alias("outcome"), "reason")
     return materialize(accepted), refused
@@ -119,7 +119,7 @@ def _run_groups(t: dict[str, DataFrame], requests: DataFrame, changed: DataFrame
     received, no_advance = _created(advances.post_advances, t, live, now, "advance.create", "advance_payments")
 
     # The rows that requests name, under the ids that new ones have until they are numbered.
-    parents = _union([t[name].select(F.lit(name).alias("_table"), F.col("id").alias("_id"), F.col("id").alias("_place"), F.col("order_id").alias("_order"))
+    parents = union_all([t[name].select(F.lit(name).alias("_table"), F.col("id").alias("_id"), F.col("id").alias("_place"), F.col("order_id").alias("_order"))
                       for name in ("dispatch", "delivery_proof", "payments")] + [numbered.select("_table", "_id", "_place", "_order")])
     kinds = F.create_map(*(F.lit(x) for item in CHILDREN.items() for x in item))
     child = F.when(~F.col("kind").isin("ledger.order.update") & ~F.col("kind").startswith("advance."), kinds[F.substring_index("kind", ".", 1)])
@@ -152,22 +152,22 @@ def _run_groups(t: dict[str, DataFrame], requests: DataFrame, changed: DataFrame
 
     keyed = lambda df, node: df.join(groups.withColumnRenamed("node", "_node"), node == F.col("_node")).drop("_node")
     stored = lambda name, node: keyed(t[name].select(F.struct("*").alias("_r")), node).select(
-        "component", F.lit(-1).cast("long").alias("seq"), F.lit(name).alias("kind"), F.to_json("_r", _JSON).alias("row"))
+        "component", F.lit(-1).cast("long").alias("seq"), F.lit(name).alias("kind"), F.to_json("_r", ROW_JSON).alias("row"))
     states = [stored("dealer_orders", order(F.col("_r.id"))), stored("advance_payments", advance(F.col("_r.id"))),
               stored("advance_payment_adjustments", advance(F.col("_r.advance_payment_id")))]
     states += [stored(name, order(F.col("_r.order_id"))) for name in ("dispatch", "delivery_proof", "payments")]
     alone = F.coalesce(F.col("component"), F.concat(F.lit("r"), "request_id"))
     place = met.join(groups, F.get("nodes", F.lit(0)) == F.col("node"), "left").select("request_id", alone.alias("component"))
-    asked = named.join(place, "request_id").select("component", "seq", "kind", "request_id", "target", _typed().alias("typed"), F.to_json("fields").alias("texts"))
+    asked = named.join(place, "request_id").select("component", "seq", "kind", "request_id", "target", typed_fields().alias("typed"), F.to_json("fields").alias("texts"))
     new = [df.join(groups, node(F.col("id")) == F.col("node"), "left").select(
         alone.alias("component"), "seq", "kind", "request_id", "row") for df, node in ((booked, order), (received, advance))]
-    events = _union([asked, *new, *states])
+    events = union_all([asked, *new, *states])
     ends = events.select("component").distinct().select("component", F.lit(2 ** 62).alias("seq"), F.lit(in_turn.END).alias("kind"))
-    stream = _union([events, ends]).withColumn("now", F.lit(now.strftime("%Y-%m-%dT%H:%M:%S.%f")))
-    schema = T.StructType.fromDDL(_ANSWER)
+    stream = union_all([events, ends]).withColumn("now", F.lit(now.strftime("%Y-%m-%dT%H:%M:%S.%f")))
+    schema = T.StructType.fromDDL(ANSWER)
     folded = materialize(fold_by_key(stream, ["component"], ["seq"], in_turn.open_books, in_turn.take_turn, schema).where("outcome IS NOT NULL OR books IS NOT NULL"))
-    answers = _union([folded.where("outcome IS NOT NULL").drop("books"), no_booking, no_advance])
-    return answers, folded.where("books IS NOT NULL").select(F.from_json("books", _BOOKS).alias("b"))
+    answers = union_all([folded.where("outcome IS NOT NULL").drop("books"), no_booking, no_advance])
+    return answers, folded.where("books IS NOT NULL").select(F.from_json("books", BOOKS).alias("b"))
 
 
 def _number(t: dict[str, DataFrame], books: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def _number(t: dict[str, DataFrame], books: DataFrame) -> DataFrame:
     for name in dict.fromkeys(CHILDREN.values()):
         top = t[name].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
         found.append(number_rows(added.where(F.col("_table") == name), [F.col("_place").desc()], "_id", start=top + 1))
-    return materialize(_union(found).select("_table", "_id", "_place", "_order"))
+    return materialize(union_all(found).select("_table", "_id", "_place", "_order"))
 
 
 def apply_in_turn(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.ChangeBatch:
@@ -194,14 +194,14 @@ def apply_in_turn(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.C
         answers += [outcome.where("outcome = 'accepted'").select("request_id", "outcome"), res.rejected.select("request_id", F.lit("rejected").alias("outcome"), "reason")]
         changed.append(outcome.where("outcome = 'accepted'").select(F.lit(table).alias("master"), "id", F.col("seq").alias("since")))
         t[table] = t[table].unionByName(materialize(res.tables[table].upserts))
-    added = _union(changed)
+    added = union_all(changed)
     table_of = F.create_map(*(F.lit(x) for item in MASTER_DELETES.items() for x in item))[F.col("kind")]
     deletes = materialize(parsed.where(F.col("kind").isin(*MASTER_DELETES)).select("request_id", "seq", table_of.alias("master"), F.col("target_id").alias("id")))
-    exists = _union([t[name].select(F.lit(name).alias("master"), "id") for name in MASTER_DELETES.values()]).join(added, ["master", "id"], "left")
+    exists = union_all([t[name].select(F.lit(name).alias("master"), "id") for name in MASTER_DELETES.values()]).join(added, ["master", "id"], "left")
     deletes = materialize(deletes.join(exists.withColumn("_exists", F.lit(True)), ["master", "id"], "left"))
     there = F.col("_exists").isNotNull() & (F.coalesce("since", F.lit(-1)) < F.col("seq"))
 
-    untouched = _union([t["dealer_orders"].select(F.lit(m).alias("master"), F.col(c).alias("id")) for c, m in in_turn.MASTERS.items()]
+    untouched = union_all([t["dealer_orders"].select(F.lit(m).alias("master"), F.col(c).alias("id")) for c, m in in_turn.MASTERS.items()]
                        + [t["advance_payments"].select(F.lit("dealers").alias("master"), F.col("dealer_id").alias("id"))]).distinct()
     removed = deletes.where(there).join(untouched, ["master", "id"], "left_anti").groupBy("master", "id").agg(F.min("seq").alias("until"))
     removed, numbered = materialize(removed), None
@@ -211,14 +211,14 @@ def apply_in_turn(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.C
             "master", "id", F.coalesce("since", F.lit(-1)).alias("since"), F.coalesce("until", F.lit(2 ** 62)).alias("until"))
         found, books = _run_groups(t, parsed, materialize(lives), empty if numbered is None else numbered, now)
         books = materialize(books)
-        rows = {name: books.select(F.explode(F.col("b.rows")[name]).alias("r")).select(F.from_json("r", t[name].schema, _JSON).alias("r")).select("r.*")
+        rows = {name: books.select(F.explode(F.col("b.rows")[name]).alias("r")).select(F.from_json("r", t[name].schema, ROW_JSON).alias("r")).select("r.*")
                 for name in in_turn.TABLES}
         gone = {name: books.select(F.explode(F.col("b.gone")[name]).alias("id")) for name in in_turn.TABLES}
         spans = books.select(F.explode("b.spans").alias("s")).select(
             F.col("s")[0].alias("master"), F.col("s")[1].cast("long").alias("id"), F.col("s")[2].cast("long").alias("from"), F.col("s")[3].cast("long").alias("to"))
         touched = {name: rows[name].select("id").unionByName(gone[name]) for name in ("dealer_orders", "advance_payments")}
         still = {name: t[name].join(ids, "id", "left_anti") for name, ids in touched.items()}
-        fixed = _union([still["dealer_orders"].select(F.lit(m).alias("master"), F.col(c).alias("id")) for c, m in in_turn.MASTERS.items()]
+        fixed = union_all([still["dealer_orders"].select(F.lit(m).alias("master"), F.col(c).alias("id")) for c, m in in_turn.MASTERS.items()]
                        + [still["advance_payments"].select(F.lit("dealers").alias("master"), F.col("dealer_id").alias("id"))]).distinct()
         named = spans.unionByName(fixed.select("master", "id", F.lit(-2).alias("from"), F.lit(2 ** 62).alias("to"))).withColumnsRenamed({"master": "_m", "id": "_i"})
         busy = deletes.join(named, (F.col("master") == F.col("_m")) & (F.col("id") == F.col("_i")) & (F.col("from") < F.col("seq")) & (F.col("to") > F.col("seq")), "left_semi").select("request_id").withColumn("_busy", F.lit(True))
@@ -239,7 +239,7 @@ def apply_in_turn(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.C
     outcome = F.when(F.col("_busy").isNotNull(), "rejected").when(there & (F.col("seq") == F.col("until")), "deleted").otherwise("unchanged")
     answers += [found, judged.select("request_id", outcome.alias("outcome"), F.when(F.col("_busy").isNotNull(), "in_use").alias("reason"))]
     unknown = C.quarantine(parsed).where("reason = 'unknown_kind'").select("request_id", F.lit("rejected").alias("outcome"), "reason")
-    outcomes = materialize(parsed.select("request_id", "seq", "kind", "payload").join(_union([*answers, unknown]), "request_id"))
+    outcomes = materialize(parsed.select("request_id", "seq", "kind", "payload").join(union_all([*answers, unknown]), "request_id"))
 
     tables = {}
     for name in schemas.BUSINESS_TABLES:

@@ -36,7 +36,7 @@ from cashcycle.operators import (
 )
 from cashcycle.plans import change_log
 from cashcycle.plans import dashboard as dash
-from cashcycle.plans import monthly
+from cashcycle.plans import monthly, restated
 from cashcycle.streaming import live
 from cashcycle.sources import changes as C
 from cashcycle.sources import legacy
@@ -301,13 +301,13 @@ def _sent(spark, messages: DataFrame, name: str, out_root: str | None):
 def _batch(spark, root, fn, tables, *args, out_root: str | None = None):
     """Run one change batch over the snapshot and the intake log.
 
-    The changed tables, the outcomes and the rejected requests are published
-    together as one version under ``out_root`` (by default a folder under the
-    session's checkpoint folder); the published outcomes are returned.
+    The changed rows of the tables, the outcomes and the rejected requests are
+    published together as one version under ``out_root`` (by default a folder
+    under the session's checkpoint folder); the published outcomes are returned.
     """
     t = _t(spark, root, *tables)
     res = fn(t, _requests(spark, root), *args)
-    version = batch.publish_batch(spark, res, _output_root(spark, out_root, "batches"), fn.__name__)
+    version = batch.publish_batch(spark, res, root, _output_root(spark, out_root, "batches"), fn.__name__)
     return spark.read.parquet(S.table_path(version, "outcome"))
 
 
@@ -512,16 +512,14 @@ def kpi_sheet_job(spark, root, as_of=AS_OF, period: Period | None = None):
 def apply_change_log_job(spark, root, now=BATCH_NOW, out_root: str | None = None):
     """Apply the whole intake log; return outcome counts per kind.
 
-    With ``out_root`` the ten new tables and the quarantine are published
-    together as one version.
+    The changes of all tables and the rejected requests are published with them as one version.
     """
-    res = change_log.apply_change_log(_t(spark, root), _requests(spark, root), now)
-    tables = res.frames()
-    tables["quarantine"] = res.rejected
-    tables["outcome"] = res.outcome
-    out = _output_root(spark, out_root, "applied")
-    version = S.publish_tables(spark, tables, S.new_version_path(out, "applied"))
-    return spark.read.parquet(S.table_path(version, "outcome"))
+    return _batch(spark, root, change_log.apply_change_log, S.schemas.BUSINESS_TABLES, now, out_root=out_root)
+
+
+def restate_ledgers_job(spark, root, now=BATCH_NOW, out_root: str | None = None):
+    """Apply the ledger page's corrections together; the whole ledgers of the dealers that they reach."""
+    return _batch(spark, root, restated.restate_ledgers, ["dealer_orders", "payments"], now, out_root=out_root)
 
 
 def _fresh_work(spark, name: str) -> str:

@@ -10,7 +10,9 @@ from __future__ import annotations
 import json
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,16 +65,26 @@ def new_version_path(out_root: str, label: str = "snapshot") -> str:
 PUBLISHED_MARKER = "_published"
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], version_path: str) -> str:
+def publish_tables(
+    spark: SparkSession, tables: dict[str, DataFrame], version_path: str,
+    changes: dict[str, DataFrame] | None = None, base: str | None = None,
+) -> str:
     """Write every table under ``version_path``, then mark the version published.
 
     Readers take a version only when its marker exists, so a failed or partial
     write is never seen: either all tables of the version are complete or the
     version does not count.
+
+    ``changes`` are tables of which only changed rows are written: full rows
+    that are new or replace those of their id, and rows with ``_removed`` set
+    that take their id away. They apply to ``base``, a folder of tables or
+    another version; ``read_current`` merges them.
     """
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(table_path(version_path, name))
-    manifest = json.dumps({"tables": sorted(tables)})
+    for name, df in (changes or {}).items():
+        df.write.mode("overwrite").parquet(_changes_path(version_path, name))
+    manifest = json.dumps({"tables": sorted(tables), "changes": sorted(changes or {}), "base": base})
     (
         spark.createDataFrame([(manifest,)], "manifest string")
         .coalesce(1)
@@ -82,12 +94,59 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], version_pa
     return version_path
 
 
-def is_published(spark: SparkSession, version_path: str) -> bool:
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is nothing at its path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def _manifest(spark: SparkSession, version_path: str) -> dict | None:
+    """What a published version holds; None for any other folder."""
     try:
-        spark.read.text(f"{version_path}/{PUBLISHED_MARKER}").head(1)
-        return True
-    except Exception:
-        return False
+        row = spark.read.text(f"{version_path}/{PUBLISHED_MARKER}").first()
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
+    return None if row is None else json.loads(row[0])
+
+
+def is_published(spark: SparkSession, version_path: str) -> bool:
+    return _manifest(spark, version_path) is not None
+
+
+def _changes_path(version_path: str, name: str) -> str:
+    return f"{version_path.rstrip('/')}/{name}.changes.parquet"
+
+
+def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table as of a version: its last whole copy with all changes since.
+
+    ``root`` is a published version or a plain folder of tables. However many
+    versions of changes lie on top of each other, the whole copy is read and
+    joined once; each id takes the rows of the newest version that names it.
+    """
+    changes = []
+    while True:
+        manifest = _manifest(spark, root) or {"tables": [name]}
+        if name in manifest["tables"] or manifest.get("base") is None:
+            whole = read_table(spark, root, name)
+            break
+        if name in manifest["changes"]:
+            changes.append(_changes_path(root, name))
+        root = manifest["base"]
+    if not changes:
+        return whole
+    stored = T.StructType([*schemas.schema(name).fields, T.StructField("_removed", T.BooleanType())])
+    levels = [spark.read.schema(stored).parquet(path).withColumn("_age", F.lit(age)) for age, path in enumerate(changes)]
+    every = reduce(DataFrame.unionByName, levels)
+    newest = every.groupBy(F.col("id").alias("_id")).agg(F.min("_age").alias("_newest"))
+    current = every.join(newest, (F.col("id") == F.col("_id")) & (F.col("_age") == F.col("_newest"))).where(~F.col("_removed"))
+    return whole.join(newest, F.col("id") == F.col("_id"), "left_anti").unionByName(current.select(*whole.columns))
+
+
+def compact(spark: SparkSession, root: str, out_root: str, names=schemas.BUSINESS_TABLES) -> str:
+    """Publish whole copies of the tables as of the version ``root``, so that reads need not merge its changes again."""
+    return publish_tables(spark, {name: read_current(spark, root, name) for name in names}, new_version_path(out_root, "compacted"))
 
 
 def load_snapshot(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

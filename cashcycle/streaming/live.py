@@ -25,6 +25,7 @@ import os
 from collections.abc import Callable
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,8 +99,10 @@ def latest_version(spark: SparkSession, out_dir: str, below: int | None = None)
         if below is not None:
             marks = marks.where(F.col("b") < below)
         top = marks.agg(F.max("b")).first()[0]
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if S.is_missing(error):
+            return None
+        raise
     return None if top is None else f"{out_dir}/batch_id={top}"
 
 
