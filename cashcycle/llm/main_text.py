@@ -30,6 +30,8 @@ MARKERS = frozenset(
     "disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices notification paywall popup "
     "promo promoted related respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
 MOST = 0.75
+_ENDS = (".", "!", "?", ":", "…", '"', "”", "»", "。", "！", "？", "।", "؟")
+_ARTICLE = re.compile(r"/(article|main)[^/]*$")
 _PARTS = re.compile(r"[^a-z]+")
 _NUMBERS = re.compile(r"\d+")
 
@@ -40,6 +42,8 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[tuple[int, ...], str]] = []
+        self._prose: dict[int, int] = {}  # headings and sentences in paragraphs by container
+        self._block = ""
         self.paths: list[str] = [""]  # of container k; 0 is the page
         self._open: list[tuple[str, int | None]] = []  # tag and container number; None: not part of the article
         self._inside: tuple[int, ...] = (0,)
@@ -55,6 +59,9 @@ class _Page(HTMLParser):
             self._text = []
             if words:
                 self.blocks.append((self._inside, " ".join(words)))
+                if self._block == "h1" or self._block == "p" and words[-1].endswith(_ENDS):
+                    for k in self._inside:
+                        self._prose[k] = self._prose.get(k, 0) + 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         container = tag in CONTAINERS
@@ -64,6 +71,7 @@ class _Page(HTMLParser):
         aside = tag in ASIDE or tag not in ("html", "body") and names and not MARKERS.isdisjoint(_PARTS.split(names))
         if container or aside or tag in BLOCKS:
             self._flush()
+            self._block = self._block if tag in _VOID else tag
         if aside and tag not in _VOID:
             self._open.append((tag, None))
             self._aside += 1
@@ -81,6 +89,7 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in CONTAINERS:
             self._flush()
+            self._block = ""
         if any(t == tag for t, _ in self._open):
             self._flush()
             while True:
@@ -97,7 +106,11 @@ class _Page(HTMLParser):
             self._text.append(data)
 
     def main_path(self) -> str:
-        """The path of the innermost container with most of the text; an ``article`` or ``main`` is not looked into."""
+        """The path of the innermost container with most of the text; an ``article`` or ``main`` is not looked into.
+
+        Where neither of them holds most of the text, a container stays whole
+        if its heading or sentences would be left outside the one within.
+        """
         sizes: dict[int, int] = {0: 0}
         children: dict[int, set[int]] = {}
         for inside, text in self.blocks:
@@ -106,12 +119,14 @@ class _Page(HTMLParser):
                 if outer is not None:
                     children.setdefault(outer, set()).add(k)
         at = 0
-        while not re.search(r"/(article|main)[^/]*$", self.paths[at]) and children.get(at):
+        named = any(_ARTICLE.search(self.paths[k]) and size >= MOST * sizes[0] for k, size in sizes.items())
+        while not _ARTICLE.search(self.paths[at]) and children.get(at):
             by_path: dict[str, int] = {}
             for k in children[at]:
                 by_path[self.paths[k]] = by_path.get(self.paths[k], 0) + sizes[k]
             path, size = max(by_path.items(), key=lambda x: (x[1], x[0]))
-            if size < MOST * sizes[at]:
+            within = sum(self._prose.get(k, 0) for k in children[at] if self.paths[k] == path)
+            if size < MOST * sizes[at] or not named and within < self._prose.get(at, 0):
                 break
             at = max((k for k in children[at] if self.paths[k] == path), key=lambda k: (sizes[k], -k))
         return self.paths[at]

@@ -13,13 +13,20 @@ from cashcycle.llm.contamination import with_value
 from cashcycle.llm.tables import read
 
 #: A line of prose ends with one of these.
-ENDS = (".", "!", "?", ":", ";", ",", "…", '"', "'", "”", "’", "»", ")")
+ENDS = (
+    ".", "!", "?", ":", ";", ",", "…", '"', "'", "”", "’", "»", ")", "。", "！", "？", "：", "；", "，", "．", "」", "』", "）", "।", "॥", "؟", "؛", "،", "۔",
+    "։", "።", "။", "។",
+)
+#: Marks that end a sentence inside a line.
+STOPS = (". ", "。", "！", "？", "। ", "؟ ", "۔ ", "። ", "။", "។")
 #: Marks between the entries of a menu or a breadcrumb trail.
 SEPARATORS = (" | ", " » ", " › ", " > ", " • ", " · ")
 #: Phrases of notices and site furniture, in lower case.
 BOILERPLATE = (
     "accept cookies", "all rights reserved", "cookie policy", "enable javascript", "javascript is disabled", "lorem ipsum",
     "privacy policy", "sign up for our newsletter", "terms of service", "terms of use", "use of cookies",
+    "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados", "todos os direitos reservados",
+    "tutti i diritti riservati", "все права защищены", "版权所有", "無断転載を禁じます", "جميع الحقوق محفوظة",
 )
 MAX_MARKS = 0.1  # of a line's characters
 MIN_KEPT = 0.5  # of a document's characters
@@ -46,7 +53,7 @@ def line_passes(line: Column, symbols: Column) -> Column:
     """
     def rules(plain: Column) -> Column:
         marks = symbols + F.length(plain) - F.length(F.replace(plain, F.lit("!"), F.lit("")))
-        sentence = F.right(plain, F.lit(1)).isin(*ENDS) | F.contains(plain, F.lit(". "))
+        sentence = F.right(plain, F.lit(1)).isin(*ENDS) | _any([F.contains(plain, F.lit(s)) for s in STOPS])
         navigation = _any([F.contains(plain, F.lit(s)) for s in SEPARATORS])
         notice = with_value(F.lower(plain), lambda low: _any([F.contains(low, F.lit(b)) for b in BOILERPLATE]))
         return (plain == "") | (sentence & (marks <= MAX_MARKS * F.length(plain)) & ~navigation & ~notice)

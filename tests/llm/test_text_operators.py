@@ -166,6 +166,23 @@ def test_line_cleaning(spark):
     assert "Home" not in out[1].cleaned and out[1].n_dup_lines == 1 and out[2].n_repeat_words == 140
 
 
+def test_sentences_of_other_scripts_are_prose(spark):
+    chinese = "\n".join(" ".join(f"词{k * 12 + i}" for i in range(12)) + "。" for k in range(8))
+    arabic = "\n".join(" ".join(f"كلمة{k * 12 + i}" for i in range(12)) + "؟" for k in range(8))
+    out = quality.clean_lines(documents(spark, [chinese, arabic, chinese.replace("。", " ")])).orderBy("doc_id").collect()
+    assert [r.quality.kept for r in out] == [True, True, False]
+
+
+def test_headings_and_leads_outside_the_densest_container_stay(spark):
+    body = "<div class=body>" + "<p>Much longer text of the story.</p>" * 9 + "</div>"
+    story = " ".join(["Much longer text of the story."] * 9)
+    rows = [(1, "http://a.b/1", f"<body><div class=post><h1>Title</h1><p>The<br>lead.</p>{body}</div></body>"),
+            (2, "http://c.d/1", f"<body><p>Our site.</p><article>{body}</article></body>"),
+            (3, "http://e.f/1", f"<body><div class=links><p>Home</p></div><div class=post>{body}</div></body>")]
+    out = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id")
+    assert [r.main_text for r in out.collect()] == [f"Title The lead. {story}", story, story]
+
+
 def test_main_text_follows_the_host(spark):
     page = lambda body: f"<html><head><title>t</title></head><body><nav>menu</nav><div class='post-7'>{body}</div><div id=comments>no</div></body>"
     rows = [(1, "http://a.b/1", page("<h1>One</h1><p>x &amp;  y<br>z</p>")), (2, "http://a.b/2", page("<p>long text <b>in</b>side</p>")),
