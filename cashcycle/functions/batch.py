@@ -156,6 +156,14 @@ def removed(table: DataFrame, ids: DataFrame, col: str = "id") -> Delta:
     return Delta(table, removed=ids.select(F.col(col).cast("bigint").alias("id")))
 
 
+def of_orders(t: dict[str, DataFrame], order_ids: list[int] | None) -> dict[str, DataFrame]:
+    """The tables with only the rows of the named orders, or as they are for None; the filters reach the scans."""
+    if order_ids is None:
+        return t
+    return {name: df.where(F.col("id" if name == "dealer_orders" else "order_id").isin(list(order_ids)))
+            if name == "dealer_orders" or "order_id" in df.columns else df for name, df in t.items()}
+
+
 def publish_batch(spark: SparkSession, batch: ChangeBatch, base: str, out_root: str, label: str) -> str:
     """Write the changes of the tables, the outcomes and the rejects as one published version over ``base``.
 

@@ -235,9 +235,11 @@ def adjustment_targets(requests: DataFrame) -> DataFrame:
     )
 
 
-def adjustment_history(t: dict[str, DataFrame]) -> DataFrame:
-    """Every adjustment with its order's date, its order's dealer and the linked payment."""
+def adjustment_history(t: dict[str, DataFrame], advance_ids: list[int] | None = None) -> DataFrame:
+    """Every adjustment, or those of the named advances, with its order's date, its order's dealer and the linked payment."""
     a = t["advance_payment_adjustments"]
+    if advance_ids is not None:
+        a = a.where(F.col("advance_payment_id").isin(list(advance_ids)))
     o = t["dealer_orders"].select(F.col("id").alias("_order_key"), "order_date", F.col("dealer_id").alias("_dealer_id"))
     p = t["payments"].select(F.col("id").alias("_payment_key"))
     return (

@@ -111,9 +111,9 @@ def advance_detail_job(spark, root):
     return registers.advance_detail(t, registers.adjustment_targets(_requests(spark, root)))
 
 
-def adjustment_history_job(spark, root):
+def adjustment_history_job(spark, root, advance_ids: list[int] | None = None):
     t = _t(spark, root, "advance_payment_adjustments", "dealer_orders", "dealers", "payments")
-    return registers.adjustment_history(t)
+    return registers.adjustment_history(t, advance_ids)
 
 
 def search_advances_job(spark, root, text: str = "pacs", day=None):
@@ -282,13 +282,14 @@ def _output_root(spark, out_root: str | None, name: str) -> str:
     return out_root if out_root is not None else live.work_root(spark, name)
 
 
-def _settled(spark, root, settle, tables, out_root: str | None):
-    """Run a recomputation over all orders; publish it with the order table that takes it up, and return it."""
+def _settled(spark, root, settle, tables, out_root: str | None, order_ids: list[int] | None):
+    """Settle all orders or the named ones; publish the figures with the orders that take them up, and return them."""
     t = _t(spark, root, *tables)
-    settled = batch.materialize(settle(t))
+    settled = batch.materialize(settle(t, order_ids=order_ids))
+    orders = batch.of_orders(t, order_ids)["dealer_orders"]
     version = S.publish_tables(
-        spark, {"settled": settled, "dealer_orders": settlement.with_state(t["dealer_orders"], settled)},
-        S.new_version_path(_output_root(spark, out_root, "settled"), settle.__name__))
+        spark, {"settled": settled}, S.new_version_path(_output_root(spark, out_root, "settled"), settle.__name__),
+        {"dealer_orders": batch.upserted(orders, settlement.with_state(orders, settled)).changes()}, root)
     return spark.read.parquet(S.table_path(version, "settled"))
 
 
@@ -374,8 +375,8 @@ def void_deliveries_job(spark, root):
     return _batch(spark, root, fulfilment.void_deliveries, ["dealer_orders", "delivery_proof", "dispatch"])
 
 
-def settle_deliveries_job(spark, root, out_root: str | None = None):
-    return _settled(spark, root, fulfilment.settle_deliveries, ["dealer_orders", "delivery_proof", "dispatch"], out_root)
+def settle_deliveries_job(spark, root, out_root: str | None = None, order_ids: list[int] | None = None):
+    return _settled(spark, root, fulfilment.settle_deliveries, ["dealer_orders", "delivery_proof", "dispatch"], out_root, order_ids)
 
 
 def post_payments_job(spark, root, now=BATCH_NOW):
@@ -383,8 +384,8 @@ def post_payments_job(spark, root, now=BATCH_NOW):
     return _batch(spark, root, settlement.post_payments, tables, now)
 
 
-def settle_payments_job(spark, root, out_root: str | None = None):
-    return _settled(spark, root, settlement.settle_payments, ["dealer_orders", "payments"], out_root)
+def settle_payments_job(spark, root, out_root: str | None = None, order_ids: list[int] | None = None):
+    return _settled(spark, root, settlement.settle_payments, ["dealer_orders", "payments"], out_root, order_ids)
 
 
 def replace_payments_job(spark, root, now=BATCH_NOW):
@@ -400,9 +401,9 @@ def void_payments_job(spark, root):
     return _batch(spark, root, settlement.void_payments, tables)
 
 
-def recompute_order_state_job(spark, root, out_root: str | None = None):
+def recompute_order_state_job(spark, root, out_root: str | None = None, order_ids: list[int] | None = None):
     tables = ["dealer_orders", "payments", "delivery_proof", "dispatch"]
-    return _settled(spark, root, settlement.recompute_order_state, tables, out_root)
+    return _settled(spark, root, settlement.recompute_order_state, tables, out_root, order_ids)
 
 
 def order_state_drift_job(spark, root):
