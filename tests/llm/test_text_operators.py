@@ -59,6 +59,24 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id for r in near_duplicates.keep_one_of_each(docs).collect()} == set(group)
 
 
+def test_linked_sets_share_a_part_and_unrelated_texts_do_not():
+    draw = np.random.default_rng(1)
+    for n in (4, 5, 6, 8, 9, 10, 16, 17, 20, 33, 64, 80, 129, 160, 257, 320, 1025, 1280):
+        for _ in range(60):
+            whole = np.unique(draw.integers(-2 ** 63, 2 ** 63 - 1, n))
+            fewer = np.sort(draw.permutation(whole)[:-(-n * 4 // 5)])  # four fifths of it
+            swapped = np.unique(np.append(draw.permutation(whole)[n // 9:], draw.integers(-2 ** 63, 2 ** 63 - 1, n // 9)))
+            for other in (fewer, swapped):
+                linked = 100 * len(np.intersect1d(whole, other)) >= 80 * len(np.union1d(whole, other))
+                assert linked and (len(other) == n == len(np.intersect1d(whole, other)) or np.intersect1d(
+                    near_duplicates.signatures(whole), near_duplicates.signatures(other)).size)
+    # Every text shares a tenth of its shingles with others, as in a large collection.
+    common = draw.integers(-2 ** 63, 2 ** 63 - 1, 1000)
+    sets = [np.unique(np.append(draw.choice(common, 40), draw.integers(-2 ** 63, 2 ** 63 - 1, 360))) for _ in range(500)]
+    parts = np.concatenate([np.unique(near_duplicates.signatures(own)) for own in sets])
+    assert len(parts) - len(np.unique(parts)) < 5
+
+
 def test_search_across_blocks_finds_the_links_between_them():
     sets = sorted((near_duplicates.shingle_set(prose(k // 3, 100).replace("w7 ", f"y{k} ").encode()) for k in range(12)), key=len)
     linked = lambda a, b: 100 * len(set(a) & set(b)) >= 80 * len(set(a) | set(b))
