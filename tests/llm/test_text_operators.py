@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,13 @@ def test_linked_sets_share_a_part_and_unrelated_texts_do_not():
     assert len(parts) - len(np.unique(parts)) < 5
 
 
+def test_a_set_is_listed_under_few_parts():
+    draw = np.random.default_rng(2)
+    # Sets of 1,000 that link differ in 250 shingles at most, so 251 parts are enough to find a common one.
+    sets = [np.unique(draw.integers(-2 ** 63, 2 ** 63 - 1, 1000)) for _ in range(20)]
+    assert all(len(near_duplicates.signatures(own)) <= 251 for own in sets)
+
+
 def test_search_across_blocks_finds_the_links_between_them():
     sets = sorted((near_duplicates.shingle_set(prose(k // 3, 100).replace("w7 ", f"y{k} ").encode()) for k in range(12)), key=len)
     linked = lambda a, b: 100 * len(set(a) & set(b)) >= 80 * len(set(a) | set(b))
