@@ -11,36 +11,43 @@ from cashcycle.functions.checkpoints import materialize
 from cashcycle.functions.components import connected_components
 from cashcycle.sources import schemas
 
+_MASTERS = ("dealers", "products", "employees", "transport")  # few ids, named by many rows
+_FEW = 1_000_000  # missing references that every task can hold
+
 
 def check_constraints(t: dict[str, DataFrame]) -> DataFrame:
     """(table_name, id, rule) for every breach of keys, NOT NULL, lengths, domain and foreign keys.
 
     Parquet enforces none of the layout's constraints, so they are checked
-    here. Each table's ids are counted once, which gives the repeated keys and
-    serves every foreign key that points to the table. Rules of single rows and
-    all foreign keys of a table are then checked in one pass over it.
+    here. Counting each table's ids together with all references to them finds
+    the repeated keys and the references that name no row. This needs no
+    sorting, and a dealer with a large share of the orders is one value in it.
+    The rows behind the missing references are then looked up in their tables.
     """
-    parents = {parent for _, _, parent in schemas.FOREIGN_KEYS}
-    ids = {name: t[name].groupBy("id").agg(F.count(F.lit(1)).alias("_n")) for name in schemas.BUSINESS_TABLES}
-    ids = {name: materialize(counted) if name in parents else counted for name, counted in ids.items()}
-    found = []
+    counts = []
+    for name in schemas.BUSINESS_TABLES:
+        keys = [t[name].select("id", F.lit(1).alias("rows"))]
+        keys += [t[child].select(F.col(column).alias("id"), F.lit(0).alias("rows")).where("id IS NOT NULL")
+                 for child, column, parent in schemas.FOREIGN_KEYS if parent == name]
+        named = reduce(DataFrame.unionByName, keys)
+        if name not in _MASTERS:  # nearly as many ids as rows: as many tasks as it takes to read them, so that none grows with the tables
+            named = named.repartition(named.rdd.getNumPartitions(), "id")
+        counted = named.groupBy("id").agg(F.sum("rows").alias("rows"))
+        counts.append(counted.where("id IS NULL OR rows != 1").select(F.lit(name).alias("table_name"), "id", "rows"))
+    wrong = materialize(reduce(DataFrame.unionByName, counts))
+    missing = wrong.where("rows = 0")
+    few = missing.count() <= _FEW
+    found = [wrong.where("rows > 0").select("table_name", "id", F.lit("primary_key").alias("rule"))]
     for name in schemas.BUSINESS_TABLES:
         rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in schemas.required_columns(name) if c != "id"]
         rules += [F.when(F.length(c) > n, F.lit(f"length:{c}")) for c, n in schemas.text_lengths(name).items()]
         if name == "dealers":
             rules.append(F.when(~F.col("party_type").isin(*schemas.PARTY_TYPES), F.lit("domain:party_type")))
-        links = [(column, parent) for child, column, parent in schemas.FOREIGN_KEYS if child == name]
-        rows = t[name].select("id", *[column for column, _ in links], F.array_compact(F.array(*rules)).alias("_rules"))
-        for column, parent in links:
-            known = ids[parent].select(F.col("id").alias(f"_known_{column}"))
-            rows = rows.join(known, F.col(column) == F.col(f"_known_{column}"), "left")
-        orphans = [
-            F.when(F.col(column).isNotNull() & F.col(f"_known_{column}").isNull(), F.lit(f"foreign_key:{column}"))
-            for column, _ in links]
-        broken = F.concat("_rules", F.array_compact(F.array(*orphans))) if orphans else F.col("_rules")
-        repeated = ids[name].where("id IS NULL OR _n > 1").select("id", F.lit("primary_key").alias("rule"))
-        found.append(rows.select("id", F.explode(broken).alias("rule")).unionByName(repeated).select(
-            F.lit(name).alias("table_name"), "id", "rule"))
+        found.append(t[name].select(F.lit(name).alias("table_name"), "id", F.explode(F.array_compact(F.array(*rules))).alias("rule")))
+    for child, column, parent in schemas.FOREIGN_KEYS:
+        absent = missing.where(F.col("table_name") == parent).select(F.col("id").alias("_absent"))
+        rows = t[child].join(F.broadcast(absent) if few else absent, F.col(column) == F.col("_absent"), "left_semi")
+        found.append(rows.select(F.lit(child).alias("table_name"), "id", F.lit(f"foreign_key:{column}").alias("rule")))
     return reduce(DataFrame.unionByName, found).distinct()
 
 

@@ -117,6 +117,19 @@ def test_constraint_audit_finds_planted_breaches(spark):
     assert ("dealer_orders", 1, "foreign_key:product_id") in got
 
 
+def test_constraint_audit_sorts_no_rows_by_their_references(spark):
+    # A dealer with many orders would bring them all into one task.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = audits.check_constraints(tables(spark, dealers=[dealer(1)], dealer_orders=[order(1, dealer_id=1), order(2, dealer_id=9)]))
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        orphans = {(r["table_name"], r["id"]) for r in found.where("rule = 'foreign_key:dealer_id'").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert orphans == {("dealer_orders", 2)}
+
+
 def test_duplicate_clusters_match_union_find(spark):
     import re as _re
 
