@@ -108,6 +108,13 @@ def test_sources_differ_by_their_terms(spark):
     assert {r.value for r in divergence.source_divergence(docs, min_docs=1000).collect()} == {0}
 
 
+def test_documents_without_repeats_keep_their_other_text(spark, tmp_path):
+    passage = " ".join(f"é{k}" for k in range(200))  # made up for the test
+    documents(spark, [f"ê one {passage}", f"è two {passage}", "alone", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.text for r in repeats.documents_without_repeats(spark, str(tmp_path)).collect()}
+    assert got == {0: "ê one", 1: "è two", 2: "alone", 3: ""}
+
+
 @pytest.mark.parametrize("rows", ["odd", "none"])
 def test_odd_rows_and_empty_tables(spark, rows):
     docs = odd(spark) if rows == "odd" else odd(spark).limit(0)
