@@ -171,6 +171,27 @@ def test_suffix_tree_learns_order(spark):
     assert (rows[2].n_tokens, rows[2].n_known, rows[3].n_known, rows[0].train_tokens) == (1, 1, 1, 5 * 121 + 1)
 
 
+def test_suffix_tree_learns_the_order_of_rare_words(spark):
+    pairs = [f"left{k} right{k}" for k in range(2000)]
+    texts = [" ".join(random.Random(seed).sample(pairs, 1000)) for seed in range(12)]
+    words = texts[0].split()
+    mixed = " ".join(random.Random(1).sample(words, len(words)))
+    docs = documents(spark, [*texts, mixed])
+    chosen, apart = ({r.doc_id: r.scored for r in suffix_tree.score_texts(docs, t).collect()} for t in (F.col("doc_id") > 1, docs.where("doc_id > 1")))
+    learned = {r.doc_id: r.scored for r in suffix_tree.score_texts(docs, docs.where("doc_id between 1 and 11")).collect()}
+    assert learned[0].base_score == pytest.approx(learned[12].base_score) and learned[0].score > learned[12].score + 1000
+    assert all(chosen[i].score == pytest.approx(apart[i].score) for i in chosen)
+
+
+def test_probabilities_after_kept_contexts_sum_to_one():
+    import numpy as np
+    draw = np.random.default_rng(1)
+    context, word = np.repeat([0, 1], 300), np.append(draw.integers(0, 3, 300), draw.integers(3, 6, 300))
+    every = np.append(context, np.repeat([0, 1], 6)), np.append(word, np.tile(np.arange(6), 2))
+    out = suffix_tree.refine(*every, np.arange(612) < 600, np.full(612, 1 / 6), 600)[600:].reshape(2, 6)
+    assert out.sum(axis=1) == pytest.approx([1, 1]) and out[0, 0] > 5 * out[0, 5]
+
+
 def test_suffix_tree_probabilities_sum_to_one():
     texts = [b"a b c a b d", b"b a c", b"a b c"] * 50
     import numpy as np
