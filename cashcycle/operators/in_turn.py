@@ -377,7 +377,7 @@ def open_books(row: dict) -> Books:
 
 def take_turn(books: Books, row: dict) -> tuple[Books, dict]:
     """One row of a group's stream: first its rows of the tables, then its requests by seq, then its end."""
-    out = {"request_id": row["request_id"], "outcome": None, "reason": None, "books": None}
+    out = {"component": row.get("component"), "request_id": row["request_id"], "outcome": None, "reason": None, "books": None}
     if row["kind"] in TABLES:
         stored = json.loads(row["row"], parse_float=Decimal)
         books.set(row["kind"], stored["id"], stored)

@@ -14,12 +14,16 @@ side. What groups share is settled around them:
   may name them.
 
 The last two are assumed before the groups run and compared with what comes
-out. Where they differ, the groups run again. The earliest wrong assumption is
-right the next time, so this ends; a log seldom needs a second run.
+out. Where they differ, the groups that this concerns run again. The earliest
+wrong assumption is right the next time, so this ends.
+
+Only the rows that some request can reach take part in this. They are taken from
+the snapshot once, whatever number of runs follows.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
@@ -50,6 +54,7 @@ _TIMES = ("order_date", "dispatch_date", "date", "payment_date")
 _DAYS = ("credit_due_date", "recovery_due_date", "delivery_date")
 ROW_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 ANSWER = "request_id string, outcome string, reason string, books string"
+_GROUP = f"component string, {ANSWER}"
 BOOKS = T.StructType([
     T.StructField("rows", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
     T.StructField("gone", T.MapType(T.StringType(), T.ArrayType(T.LongType()))),
@@ -109,17 +114,69 @@ def _created(op, t: dict[str, DataFrame], requests: DataFrame, now: datetime, ki
     rows = batch.tables[table].upserts.select("id", F.to_json(F.struct("*"), ROW_JSON).alias("row"))
     accepted = outcome.where("outcome = 'accepted'").join(rows, "id").select("request_id", "seq", F.lit(kind).alias("kind"), "id", "row")
     refused = batch.rejected.select("request_id", F.lit("rejected").alias("outcome"), "reason")
-    return materialize(accepted), refused
-
-
-def _run_groups(t: dict[str, DataFrame], requests: DataFrame, changed: DataFrame, numbered: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:
-    """(answers, books): an answer per request, and what has changed per group."""
-    live = materialize(_alive(requests, t, changed))
-    booked, no_booking = _created(order_changes.book_orders, t, live, now, "order.create", "dealer_orders")
-    received, no_advance = _created(advances.post_advances, t, live, now, "advance.create", "advance_payments")
+    return materialize(accepted), materialize(refused)
+
+
+def _within_reach(t: dict[str, DataFrame], requests: DataFrame) -> dict[str, DataFrame]:
+    """The rows of orders and advances that requests can touch, with all that belongs to these, whatever earlier requests do."""
+    asked = materialize(requests.where(F.col("kind").isin(*in_turn.KINDS)).select(
+        "kind", F.col("target_id").alias("id"), C.whole("order_id").value.alias("order_id"), C.whole("payment_id").value.alias("payment_id")))
+    of_kind = lambda *kinds: asked.where(F.col("kind").isin(*kinds)).select("id")
+    deleted = of_kind("order.delete")
+    parents = {
+        "dispatch": of_kind("dispatch.update", "dispatch.delete"), "delivery_proof": of_kind("delivery.update", "delivery.delete"),
+        "payments": of_kind("payment.update", "payment.delete", "ledger.payment.update").unionByName(asked.select(F.col("payment_id").alias("id")))}
+    orders = [of_kind("order.update", "ledger.order.update", "order.delete"), asked.select(F.col("order_id").alias("id"))]
+    orders += [t[name].select("id", "order_id").join(ids, "id", "left_semi").select(F.col("order_id").alias("id")) for name, ids in parents.items()]
+    orders = materialize(union_all(orders).where("id IS NOT NULL").distinct())
+    near = {"dealer_orders": t["dealer_orders"].join(orders, "id", "left_semi")}
+    near |= {name: t[name].join(orders.withColumnRenamed("id", "order_id"), "order_id", "left_semi").select(*t[name].columns) for name in parents}
+    near = {name: materialize(df.select(*t[name].columns)) for name, df in near.items()}
+
+    lost = near["payments"].join(deleted.withColumnRenamed("id", "order_id"), "order_id", "left_semi").select("id").unionByName(of_kind("payment.delete"))
+    uses = t["advance_payment_adjustments"]
+    advances_ = [asked.where(F.col("kind").startswith("advance.")).select("id")]
+    advances_ += [uses.join(ids.withColumnRenamed("id", column), column, "left_semi").select(F.col("advance_payment_id").alias("id"))
+                  for column, ids in (("order_id", deleted), ("payment_id", lost))]
+    advances_ = materialize(union_all(advances_).where("id IS NOT NULL").distinct())
+    for name, column in (("advance_payments", "id"), ("advance_payment_adjustments", "advance_payment_id")):
+        near[name] = materialize(t[name].join(advances_.withColumnRenamed("id", column), column, "left_semi").select(*t[name].columns))
+    return near
+
+
+def _masters_named(t: dict[str, DataFrame]) -> DataFrame:
+    """(master, id, n): how many orders and advances name each dealer, product and rep."""
+    named = [t["dealer_orders"].select(F.lit(m).alias("master"), F.col(c).alias("id")) for c, m in in_turn.MASTERS.items()]
+    named.append(t["advance_payments"].select(F.lit("dealers").alias("master"), F.col("dealer_id").alias("id")))
+    return union_all(named).groupBy("master", "id").agg(F.count(F.lit(1)).alias("n"))
+
+
+@dataclass(frozen=True)
+class _Run:
+    """Requests with checked bookings and advances, what the groups were given, as a digest of each, and what came out of them."""
+
+    checked: tuple[DataFrame, ...]
+    digests: DataFrame
+    folded: DataFrame
+
+
+def _run_groups(t: dict[str, DataFrame], near: dict[str, DataFrame], requests: DataFrame, changed: DataFrame, numbered: DataFrame, now: datetime,
+                last: _Run | None, same_masters: bool) -> tuple[DataFrame, DataFrame, _Run]:
+    """(answers, books, run): an answer per request, and what has changed per group.
+
+    Groups that are given the same as in the ``last`` run keep what came out of
+    them there, and with the ``same_masters`` bookings and advances stay as they are.
+    """
+    if same_masters:
+        checked = last.checked
+    else:
+        live = materialize(_alive(requests, t, changed))
+        checked = (live, *_created(order_changes.book_orders, t, live, now, "order.create", "dealer_orders"),
+                   *_created(advances.post_advances, t, live, now, "advance.create", "advance_payments"))
+    live, booked, no_booking, received, no_advance = checked
 
     # The rows that requests name, under the ids that new ones have until they are numbered.
-    parents = union_all([t[name].select(F.lit(name).alias("_table"), F.col("id").alias("_id"), F.col("id").alias("_place"), F.col("order_id").alias("_order"))
+    parents = union_all([near[name].select(F.lit(name).alias("_table"), F.col("id").alias("_id"), F.col("id").alias("_place"), F.col("order_id").alias("_order"))
                       for name in ("dispatch", "delivery_proof", "payments")] + [numbered.select("_table", "_id", "_place", "_order")])
     kinds = F.create_map(*(F.lit(x) for item in CHILDREN.items() for x in item))
     child = F.when(~F.col("kind").isin("ledger.order.update") & ~F.col("kind").startswith("advance."), kinds[F.substring_index("kind", ".", 1)])
@@ -140,43 +197,51 @@ def _run_groups(t: dict[str, DataFrame], requests: DataFrame, changed: DataFrame
     nodes = F.filter(F.array(own, order(F.col("_order")), order(C.whole("order_id").value), order(F.col("_payment_id"))), lambda x: x.isNotNull())
     met = materialize(named.select("request_id", "seq", "kind", "target", nodes.alias("nodes")))
     links = met.where("size(nodes) > 0").select(F.get("nodes", F.lit(0)).alias("a"), F.explode("nodes").alias("b"))
-    uses = t["advance_payment_adjustments"].select("order_id", "payment_id", "advance_payment_id")
+    uses = near["advance_payment_adjustments"].select("order_id", "payment_id", "advance_payment_id")
     for kind, column in (("order.delete", "order_id"), ("payment.delete", "payment_id")):
         links = links.unionByName(met.where((F.col("kind") == kind) & (F.size("nodes") > 0)).join(uses, F.col("target") == F.col(column)).select(
             F.get("nodes", F.lit(0)).alias("a"), advance(F.col("advance_payment_id")).alias("b")))
-    paid = t["payments"].select(F.col("id").alias("payment_id"), F.col("order_id").alias("_payer"))
+    paid = near["payments"].select(F.col("id").alias("payment_id"), F.col("order_id").alias("_payer"))
     deleted = met.where("kind = 'order.delete'").select(F.col("target").alias("_payer"))
     links = links.unionByName(uses.join(paid.join(deleted, "_payer", "left_semi"), "payment_id").select(
         order(F.col("_payer")).alias("a"), advance(F.col("advance_payment_id")).alias("b")))
     groups = materialize(connected_components(materialize(links)))
 
-    keyed = lambda df, node: df.join(groups.withColumnRenamed("node", "_node"), node == F.col("_node")).drop("_node")
-    stored = lambda name, node: keyed(t[name].select(F.struct("*").alias("_r")), node).select(
-        "component", F.lit(-1).cast("long").alias("seq"), F.lit(name).alias("kind"), F.to_json("_r", ROW_JSON).alias("row"))
-    states = [stored("dealer_orders", order(F.col("_r.id"))), stored("advance_payments", advance(F.col("_r.id"))),
-              stored("advance_payment_adjustments", advance(F.col("_r.advance_payment_id")))]
-    states += [stored(name, order(F.col("_r.order_id"))) for name in ("dispatch", "delivery_proof", "payments")]
     alone = F.coalesce(F.col("component"), F.concat(F.lit("r"), "request_id"))
     place = met.join(groups, F.get("nodes", F.lit(0)) == F.col("node"), "left").select("request_id", alone.alias("component"))
     asked = named.join(place, "request_id").select("component", "seq", "kind", "request_id", "target", typed_fields().alias("typed"), F.to_json("fields").alias("texts"))
     new = [df.join(groups, node(F.col("id")) == F.col("node"), "left").select(
         alone.alias("component"), "seq", "kind", "request_id", "row") for df, node in ((booked, order), (received, advance))]
-    events = union_all([asked, *new, *states])
-    ends = events.select("component").distinct().select("component", F.lit(2 ** 62).alias("seq"), F.lit(in_turn.END).alias("kind"))
-    stream = union_all([events, ends]).withColumn("now", F.lit(now.strftime("%Y-%m-%dT%H:%M:%S.%f")))
-    schema = T.StructType.fromDDL(ANSWER)
+    events = materialize(union_all([asked, *new]))
+    given = events.select("component", F.xxhash64(*events.columns).alias("x")).unionByName(groups.select("component", F.xxhash64("node").alias("x")))
+    digests = materialize(given.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("x").cast("decimal(38,0)")).alias("x")))
+    if last is not None:
+        again = materialize(digests.join(last.digests, ["component", "n", "x"], "left_anti").select("component"))
+        same = digests.join(again, "component", "left_anti").select("component")
+        events, groups = (df.join(again, "component", "left_semi") for df in (events, groups))
+
+    keyed = lambda df, node: df.join(groups.withColumnRenamed("node", "_node"), node == F.col("_node")).drop("_node")
+    stored = lambda name, node: keyed(near[name].select(F.struct("*").alias("_r")), node).select(
+        "component", F.lit(-1).cast("long").alias("seq"), F.lit(name).alias("kind"), F.to_json("_r", ROW_JSON).alias("row"))
+    states = [stored("dealer_orders", order(F.col("_r.id"))), stored("advance_payments", advance(F.col("_r.id"))),
+              stored("advance_payment_adjustments", advance(F.col("_r.advance_payment_id")))]
+    states += [stored(name, order(F.col("_r.order_id"))) for name in ("dispatch", "delivery_proof", "payments")]
+    ends = (digests if last is None else again).select("component", F.lit(2 ** 62).alias("seq"), F.lit(in_turn.END).alias("kind"))
+    stream = union_all([events, *states, ends]).withColumn("now", F.lit(now.strftime("%Y-%m-%dT%H:%M:%S.%f")))
+    schema = T.StructType.fromDDL(_GROUP)
     folded = materialize(fold_by_key(stream, ["component"], ["seq"], in_turn.open_books, in_turn.take_turn, schema).where("outcome IS NOT NULL OR books IS NOT NULL"))
-    answers = union_all([folded.where("outcome IS NOT NULL").drop("books"), no_booking, no_advance])
-    return answers, folded.where("books IS NOT NULL").select(F.from_json("books", BOOKS).alias("b"))
+    if last is not None:
+        folded = materialize(folded.unionByName(last.folded.join(same, "component", "left_semi")))
+    answers = union_all([folded.where("outcome IS NOT NULL").drop("component", "books"), no_booking, no_advance])
+    return answers, folded.where("books IS NOT NULL").select(F.from_json("books", BOOKS).alias("b")), _Run(checked, digests, folded)
 
 
-def _number(t: dict[str, DataFrame], books: DataFrame) -> DataFrame:
-    """(_table, _id, _place, _order) of all rows that the log adds: ids go on from the snapshot's highest, in seq order."""
+def _number(highest: dict[str, int], books: DataFrame) -> DataFrame:
+    """(_table, _id, _place, _order) of all rows that the log adds: ids go on from the snapshot's ``highest``, in seq order."""
     added = materialize(books.select(F.explode("b.added").alias("x")).select(
         F.col("x")[0].alias("_table"), F.col("x")[1].cast("long").alias("_place"), F.col("x")[2].cast("long").alias("_order")))
     found = []
-    for name in dict.fromkeys(CHILDREN.values()):
-        top = t[name].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    for name, top in highest.items():
         found.append(number_rows(added.where(F.col("_table") == name), [F.col("_place").desc()], "_id", start=top + 1))
     return materialize(union_all(found).select("_table", "_id", "_place", "_order"))
 
@@ -201,15 +266,18 @@ def apply_in_turn(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.C
     deletes = materialize(deletes.join(exists.withColumn("_exists", F.lit(True)), ["master", "id"], "left"))
     there = F.col("_exists").isNotNull() & (F.coalesce("since", F.lit(-1)) < F.col("seq"))
 
-    untouched = union_all([t["dealer_orders"].select(F.lit(m).alias("master"), F.col(c).alias("id")) for c, m in in_turn.MASTERS.items()]
-                       + [t["advance_payments"].select(F.lit("dealers").alias("master"), F.col("dealer_id").alias("id"))]).distinct()
-    removed = deletes.where(there).join(untouched, ["master", "id"], "left_anti").groupBy("master", "id").agg(F.min("seq").alias("until"))
-    removed, numbered = materialize(removed), None
+    near = _within_reach(t, parsed)
+    highest = {name: t[name].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] for name in dict.fromkeys(CHILDREN.values())}
+    used = materialize(_masters_named(t))
+    far = materialize(used.join(_masters_named(near).withColumnRenamed("n", "_near"), ["master", "id"], "left").where(
+        F.col("n") > F.coalesce("_near", F.lit(0))).select("master", "id"))  # named by rows out of reach
+    removed = deletes.where(there).join(used, ["master", "id"], "left_anti").groupBy("master", "id").agg(F.min("seq").alias("until"))
+    removed, numbered, run, same_masters = materialize(removed), None, None, False
     empty = spark.createDataFrame([], "_table string, _id long, _place long, _order long")
     while True:
         lives = added.join(removed, ["master", "id"], "full").select(
             "master", "id", F.coalesce("since", F.lit(-1)).alias("since"), F.coalesce("until", F.lit(2 ** 62)).alias("until"))
-        found, books = _run_groups(t, parsed, materialize(lives), empty if numbered is None else numbered, now)
+        found, books, run = _run_groups(t, near, parsed, materialize(lives), empty if numbered is None else numbered, now, run, same_masters)
         books = materialize(books)
         rows = {name: books.select(F.explode(F.col("b.rows")[name]).alias("r")).select(F.from_json("r", t[name].schema, ROW_JSON).alias("r")).select("r.*")
                 for name in in_turn.TABLES}
@@ -217,19 +285,18 @@ def apply_in_turn(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B.C
         spans = books.select(F.explode("b.spans").alias("s")).select(
             F.col("s")[0].alias("master"), F.col("s")[1].cast("long").alias("id"), F.col("s")[2].cast("long").alias("from"), F.col("s")[3].cast("long").alias("to"))
         touched = {name: rows[name].select("id").unionByName(gone[name]) for name in ("dealer_orders", "advance_payments")}
-        still = {name: t[name].join(ids, "id", "left_anti") for name, ids in touched.items()}
-        fixed = union_all([still["dealer_orders"].select(F.lit(m).alias("master"), F.col(c).alias("id")) for c, m in in_turn.MASTERS.items()]
-                       + [still["advance_payments"].select(F.lit("dealers").alias("master"), F.col("dealer_id").alias("id"))]).distinct()
+        still = {name: near[name].join(ids, "id", "left_anti") for name, ids in touched.items()}
+        fixed = far.unionByName(_masters_named(still).select("master", "id"))
         named = spans.unionByName(fixed.select("master", "id", F.lit(-2).alias("from"), F.lit(2 ** 62).alias("to"))).withColumnsRenamed({"master": "_m", "id": "_i"})
         busy = deletes.join(named, (F.col("master") == F.col("_m")) & (F.col("id") == F.col("_i")) & (F.col("from") < F.col("seq")) & (F.col("to") > F.col("seq")), "left_semi").select("request_id").withColumn("_busy", F.lit(True))
         judged = materialize(deletes.join(busy, "request_id", "left"))
         free = judged.where(there & F.col("_busy").isNull()).groupBy("master", "id").agg(F.min("seq").alias("until"))
-        now_removed, now_numbered = materialize(free), _number(t, books)
+        now_removed, now_numbered = materialize(free), _number(highest, books)
         asked = parsed.select(F.explode(F.array("target_id", C.whole("payment_id").value, C.whole("adjustment_id").value)).alias("_id")).distinct()
         relevant = lambda df: df.join(asked, "_id", "left_semi")
         before = empty if numbered is None else numbered
-        same = removed.exceptAll(now_removed).isEmpty() and now_removed.exceptAll(removed).isEmpty()
-        same = same and relevant(now_numbered).exceptAll(relevant(before)).isEmpty() and relevant(before).exceptAll(relevant(now_numbered)).isEmpty()
+        same_masters = removed.exceptAll(now_removed).isEmpty() and now_removed.exceptAll(removed).isEmpty()
+        same = same_masters and relevant(now_numbered).exceptAll(relevant(before)).isEmpty() and relevant(before).exceptAll(relevant(now_numbered)).isEmpty()
         removed, numbered = now_removed, now_numbered
         if same:
             break

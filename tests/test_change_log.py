@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cashcycle.functions.checkpoints import materialize
 from cashcycle.operators import advances, fulfilment, masters, order_changes, settlement
+from cashcycle.plans import change_log
 from cashcycle.plans.change_log import apply_change_log, apply_in_turn
 from cashcycle.sources import changes as C
 from cashcycle.sources import schemas
@@ -103,6 +104,19 @@ def test_the_log_equals_its_requests_applied_singly(spark):
         assert got == want, name
 
 
+def test_only_groups_that_are_given_something_else_run_again(spark, monkeypatch):
+    groups, fold = [], change_log.fold_by_key
+
+    def counted(rows, *args):
+        groups.append(rows.select("component").distinct().count())
+        return fold(rows, *args)
+
+    monkeypatch.setattr(change_log, "fold_by_key", counted)
+    root = data_dir("sf0.001")
+    apply_in_turn(S.load_tables(spark, root), S.read_table(spark, root, "change_requests"), NOW)
+    assert len(groups) > 1 and max(groups[1:]) < groups[0] / 2
+
+
 def test_whole_log(spark):
     root = data_dir("sf0.001")
     raw = S.read_table(spark, root, "change_requests")
