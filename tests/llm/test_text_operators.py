@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,6 +193,24 @@ def test_probabilities_after_kept_contexts_sum_to_one():
     assert out.sum(axis=1) == pytest.approx([1, 1]) and out[0, 0] > 5 * out[0, 5]
 
 
+def test_occurrences_are_packed_small():
+    rng = np.random.default_rng(5)
+    text, marks = np.repeat(123456789 << 10 | np.arange(1000), 3), np.repeat(rng.integers(0, 4, 1000), 3)
+    words = (rng.pareto(0.5, (4, 3000)) + 1).clip(0, 2 ** 31 - 1).astype(np.int32)
+    packed = suffix_tree.pack(text, marks, words)
+    assert all((a == b).all() for a, b in zip(suffix_tree.unpack(pa.py_buffer(packed)), (text, marks, words), strict=True))
+    assert len(packed) < 0.75 * words.nbytes
+
+
+def test_the_sums_of_a_text_are_added_up_in_a_task():
+    text, words = np.repeat([7, 8], 3), np.array([[0, 0, 3], [0, 3, 4], [3, 4, 5], [4, 5, 1]] * 1)
+    packed = suffix_tree.pack(text, np.full(6, 3), np.tile(words, 2))
+    batch = pa.RecordBatch.from_arrays([pa.array([0, 1, 2], pa.int32()), pa.array([packed] * 3), pa.nulls(3, pa.binary())], ["part", "occurrences", "keys"])
+    root = lambda third, second, last, word: np.full(len(word), 0.1)
+    out = pa.Table.from_batches(suffix_tree._predict(root, 100)(iter([batch]))).to_pylist()
+    assert [(r["text"], r["copies"]) for r in out] == [(7, 3), (8, 3)]
+
+
 def test_suffix_tree_probabilities_sum_to_one():
     texts = [b"a b c a b d", b"b a c", b"a b c"] * 50
     import numpy as np
