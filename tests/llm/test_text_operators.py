@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,8 +208,24 @@ def test_the_sums_of_a_text_are_added_up_in_a_task():
     packed = suffix_tree.pack(text, np.full(6, 3), np.tile(words, 2))
     batch = pa.RecordBatch.from_arrays([pa.array([0, 1, 2], pa.int32()), pa.array([packed] * 3), pa.nulls(3, pa.binary())], ["part", "occurrences", "keys"])
     root = lambda third, second, last, word: np.full(len(word), 0.1)
-    out = pa.Table.from_batches(suffix_tree._predict(root, 100)(iter([batch]))).to_pylist()
-    assert [(r["text"], r["copies"]) for r in out] == [(7, 3), (8, 3)]
+    (row,) = pa.Table.from_batches(suffix_tree._predict(root, 100)(iter([batch]))).to_pylist()
+    texts, copies, tree = suffix_tree.unpack_sums(row["sums"])
+    assert row["group"] == 0 and list(zip(texts.tolist(), copies.tolist())) == [(7, 3), (8, 3)] and tree[0] == tree[1] < 0
+
+
+def test_tasks_return_a_row_per_group_of_texts():
+    texts = [" ".join(random.Random(k).choices([f"w{i}" for i in range(300)], k=60)) for k in range(1500)]
+    words = sorted({w for t in texts for w in t.split()})
+    vocabulary = suffix_tree.Vocabulary({w.encode(): i + 3 for i, w in enumerate(words)}, np.ones(len(words) + 3, np.int64))
+    batch = pa.RecordBatch.from_pydict({"key": np.arange(1500), "learned": [True] * 1500, "scored": [True] * 1500, "text": [t.encode() for t in texts]})
+    dealt = pa.Table.from_batches(suffix_tree._occurrences(vocabulary, 40)(iter([batch]))).sort_by("part")
+    predict = suffix_tree._predict(lambda third, second, last, word: np.full(len(word), 0.01), 1500 * 61)
+    together = pa.Table.from_batches(predict(iter(dealt.to_batches())))
+    apart = pa.concat_tables(pa.Table.from_batches(predict(iter(dealt.filter(pc.equal(dealt["part"], p)).to_batches()))) for p in range(40))
+    assert len(together) == 2 + 2 and len(apart) <= 2 * 40 + 2
+    one, many = (pa.Table.from_batches(suffix_tree._add_up(iter(x.sort_by("group").to_batches()))).sort_by("key").to_pydict() for x in (together, apart))
+    assert one["key"] == many["key"] == list(range(1500)) and set(one["copies"]) == set(many["copies"]) == {1}
+    assert one["tree"] == pytest.approx(many["tree"], rel=1e-10) and max(one["tree"]) < 0
 
 
 def test_suffix_tree_probabilities_sum_to_one():
