statement_lines: shuffle ledger entries once for their running balance

Symptom: statement_lines wrote 325 MB of shuffle for 0.04 GB of tables.
Evidence: after the window per dealer and day, every full entry was shuffled again (115 MB) to meet the day's opening balance: the null-safe join is planned on coalesce(dealer) and isnull(dealer), which does not match the window's partitioning.
Fix: running_sums marks rows without a key in a column that is never NULL, so that the window and a plain equality join share one partitioning. All queries with running sums gain from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 561 -> 580 s, shuffle 3.29 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.51 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 235 -> 252 MB; at 6 GB of input CPU 1892 -> 1799 s, shuffle 19.83 -> 10.48 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.05 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 570 -> 599 MB; with hot keys, at 1 GB of input CPU 529 -> 573 s, shuffle 3.18 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.50 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 226 -> 252 MB.

@@ -20,15 +20,19 @@ def running_sums(rows: DataFrame, key: str, block: Column, order: list[str], sum
     key's rows into consecutive parts and must not fall along ``order``. Rows
     are sorted per key and block only; what came before a block is summed from
     one total per block, which is aggregated before it is shuffled.
+
+    Rows without a key have sums of their own. A column that is never NULL
+    tells them apart, so that plain equality joins the openings and the rows
+    stay where the sums within their block have put them.
     """
-    marked = rows.withColumn("_block", block)
-    totals = marked.groupBy(F.col(key).alias("_key"), F.col("_block").alias("_part")).agg(
-        *[F.sum(value).alias(f"_total_{name}") for name, value in sums.items()])
-    earlier = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    openings = totals.select("_key", "_part", *[F.sum(f"_total_{name}").over(earlier).alias(f"_opening_{name}") for name in sums])
-    inside = Window.partitionBy(key, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    part = [key, "_keyless", "_block"]
+    marked = rows.withColumns({key: F.coalesce(key, F.lit(0)), "_keyless": F.col(key).isNull(), "_block": block})
+    totals = marked.groupBy(*part).agg(*[F.sum(value).alias(f"_total_{name}") for name, value in sums.items()])
+    earlier = Window.partitionBy(key, "_keyless").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    openings = totals.select(*part, *[F.sum(f"_total_{name}").over(earlier).alias(f"_opening_{name}") for name in sums])
+    inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = marked.select("*", *[F.sum(value).over(inside).alias(f"_inside_{name}") for name, value in sums.items()])
-    joined = within.join(openings, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_block") == F.col("_part")))
+    joined = within.join(openings, part).withColumn(key, F.when(~F.col("_keyless"), F.col(key)))
     return joined.select(
         *rows.columns,
         *[(F.coalesce(f"_opening_{name}", F.lit(0)) + F.coalesce(f"_inside_{name}", F.lit(0))).alias(name) for name in sums])
