statement_lines: shuffle orders with ids and entries with their printed texts

Symptom: statement_lines wrote 211 MB of shuffle for 0.04 GB of tables.
Evidence: orders got product, rep and dealer names before they were shuffled to their payments (34 MB), were shuffled again for the day totals (7 MB), and entries carried every source column of their texts to the running balance (104 MB).
Fix: payments meet their orders first and get details afterwards, in ledger_entries; statement_lines puts its texts together before the balance is summed. Both uses of the entries then need the same order columns, and Spark shuffles them once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 561 -> 580 s, shuffle 3.29 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.51 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 235 -> 252 MB; at 6 GB of input CPU 1892 -> 1799 s, shuffle 19.83 -> 10.48 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.05 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 570 -> 599 MB; with hot keys, at 1 GB of input CPU 529 -> 573 s, shuffle 3.18 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.50 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 226 -> 252 MB.

@@ -52,9 +52,12 @@ def _zero_money() -> F.Column:
 
 
 def ledger_entries(t: dict[str, DataFrame]) -> DataFrame:
-    """Every dealer's entries: one ORDER debit per order, one PAYMENT credit per paid order row."""
-    od = _order_details(t)
-    orders = od.select(
+    """Every dealer's entries: one ORDER debit per order, one PAYMENT credit per paid order row.
+
+    Payments meet their orders before these get their details, so that orders
+    are shuffled with the ids of product, rep and dealer instead of their names.
+    """
+    orders = _order_details(t).select(
         "dealer_id",
         F.lit(ORDER).alias("type"),
         F.col("id").alias("ref_id"),
@@ -81,7 +84,8 @@ def ledger_entries(t: dict[str, DataFrame]) -> DataFrame:
         F.col("mode").alias("_pay_mode"),
         F.col("reference_no").alias("_pay_ref"),
     )
-    payments = pay.join(od, pay._pay_order == od.id, "inner").select(
+    o = t["dealer_orders"]
+    payments = _order_details(t | {"dealer_orders": pay.join(o, pay._pay_order == o.id, "inner")}).select(
         "dealer_id",
         F.lit(PAYMENT).alias("type"),
         F.col("_pay_id").alias("ref_id"),
@@ -172,8 +176,11 @@ def _present(c: str) -> F.Column:
 
 
 def statement_lines(t: dict[str, DataFrame], period: Period | None = None) -> DataFrame:
-    """Printable statement lines for every dealer's ledger entries in the period, with their true balance."""
-    e = _in_period(running_balance(ledger_entries(t)), period)
+    """Printable statement lines for every dealer's ledger entries in the period, with their true balance.
+
+    Texts are put together before the balance is summed, so that an entry is
+    shuffled with what its line prints and nothing else.
+    """
     is_pay = F.col("type") == PAYMENT
     mode = F.when(_present("mode"), F.col("mode")).otherwise(F.lit("-"))
     ref_suffix = F.when(_present("reference_no"), F.concat(F.lit(" / "), F.col("reference_no"))).otherwise(F.lit(""))
@@ -186,23 +193,36 @@ def statement_lines(t: dict[str, DataFrame], period: Period | None = None) -> Da
     def money_or_dash(c):
         return F.when(F.col(c) == 0, F.lit("-")).otherwise(_money_text(F.col(c)))
 
-    return e.select(
+    lines = ledger_entries(t).select(
         "dealer_id",
         "type",
         "ref_id",
-        F.date_format("date", "d/M/yyyy").alias("day"),
+        "date",
+        "debit",
+        "credit",
         F.when(is_pay, F.concat(mode, ref_suffix)).otherwise(order_part).alias("particulars"),
-        F.when(is_pay, F.lit("-")).otherwise(F.coalesce(F.col("qty"), F.lit(0)).cast("string")).alias("qty"),
-        F.when(is_pay, F.lit("-")).otherwise(_money_text(F.col("rate"))).alias("rate"),
+        F.when(~is_pay, F.col("qty")).alias("qty"),
+        F.when(~is_pay, F.col("rate")).alias("rate"),
         F.concat(
             F.when(_present("employee_name"), F.col("employee_name")).otherwise(F.lit("-")),
             F.lit(" / "),
             F.when(_present("zm_name"), F.col("zm_name")).otherwise(F.lit("-")),
         ).alias("rep"),
+        F.when(is_pay, F.concat(notes, ref_note)).otherwise(notes).alias("notes"),
+    )
+    return _in_period(running_balance(lines), period).select(
+        "dealer_id",
+        "type",
+        "ref_id",
+        F.date_format("date", "d/M/yyyy").alias("day"),
+        "particulars",
+        F.when(is_pay, F.lit("-")).otherwise(F.coalesce(F.col("qty"), F.lit(0)).cast("string")).alias("qty"),
+        F.when(is_pay, F.lit("-")).otherwise(_money_text(F.col("rate"))).alias("rate"),
+        "rep",
         money_or_dash("debit").alias("debit"),
         money_or_dash("credit").alias("credit"),
         _money_text(F.col("balance")).alias("balance"),
-        F.when(is_pay, F.concat(notes, ref_note)).otherwise(notes).alias("notes"),
+        "notes",
     )
 
 

@@ -113,6 +113,22 @@ def test_running_balance(spark):
     assert [r["balance"] for r in bal] == [D("1000.00"), D("1500.00"), D("1100.00"), D("500.00")]
 
 
+def test_statement_lines_of_odd_rows(spark):
+    """Missing texts print as dashes; a product that is listed twice gives each of its entries twice, as in the ledger's entries."""
+    t = tables(
+        spark, dealers=[dealer(1)], products=[dict(id=1, name="", product_code="P1"), dict(id=2, name="Two"), dict(id=2, name="Two")],
+        dealer_orders=[order(1, qty=None, notes=""), order(2, order_date=datetime(2026, 1, 3), product_id=2, dealer_id=None, rate=None)],
+        payments=[dict(id=5, order_id=1, amount=D("0.00"), date=datetime(2026, 1, 2), mode="", reference_no="R5"),
+                  dict(id=6, order_id=None, amount=D("9.00"), date=datetime(2026, 1, 2))])
+    found = [tuple(r) for r in ledger.statement_lines(t).orderBy("type", "ref_id", "balance").collect()]
+    assert found == [
+        (1, "ORDER", 1, "1/1/2026", "P1 -", "0", "Rs 100.00", "- / -", "Rs 1000.00", "-", "Rs 1000.00", "-"),
+        (None, "ORDER", 2, "3/1/2026", "Two", "10", None, "- / -", "Rs 1000.00", "-", "Rs 1000.00", "-"),
+        (None, "ORDER", 2, "3/1/2026", "Two", "10", None, "- / -", "Rs 1000.00", "-", "Rs 2000.00", "-"),
+        (1, "PAYMENT", 5, "2/1/2026", "- / R5", "-", "-", "- / -", "-", "-", "Rs 1000.00", "- / Ref: R5"),
+    ]
+
+
 def test_statement_filters_after_the_balance(spark):
     t = _ledger_tables(spark)
     feb = ledger.ledger_statement(t, Period(month=2, year=2026)).collect()[0]

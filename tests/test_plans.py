@@ -53,3 +53,9 @@ def test_scans_read_only_needed_columns(spark):
     assert "struct<order_date:timestamp_ntz,dealer_id:bigint,outstanding:decimal(10,2)" in "".join(
         f"struct<{s}" for s in schemas
     )
+
+
+def test_payments_take_only_ids_from_their_orders(spark):
+    """Both uses of the entries, the lines and the day totals, then share one shuffle of the orders."""
+    plan = _plan(jobs.statement_lines_job(spark, data_dir("sf0.01")))
+    assert plan.count("ReadSchema: struct<id:bigint,dealer_id:bigint,product_id:bigint,employee_id:bigint>") == 2
