restate_ledgers: take concerned rows and corrected orders once

Symptom: restate_ledgers wrote 301 MB of shuffle and read 337 MB for 0.04 GB of tables.
Evidence: every order and payment was turned into JSON and shuffled in that form to find the few that a request names; the corrected orders were then put together and matched with the reached dealers for each use, in three sets of columns, one shuffle by id and one by dealer each.
Fix: rows are matched with the requests first, in their own types, and only the few that remain become JSON. They also tell which dealers are reached. The corrected orders of these dealers are put together once, with the columns that a ledger needs, and kept for all their uses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 872 -> 628 s, shuffle 3.37 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.87 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 176 -> 170 MB; at 6 GB of input CPU 2720 -> 1879 s, shuffle 22.28 -> 15.48 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.23 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 655 -> 636 s, shuffle 3.34 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.88 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 187 -> 187 MB.

@@ -28,13 +28,19 @@ def _group(order: Column, payment: Column) -> Column:
     return F.coalesce(F.concat(F.lit("o"), order), F.concat(F.lit("p"), payment))
 
 
-def _corrected(t: dict[str, DataFrame], asked: DataFrame, now: datetime) -> tuple[DataFrame, dict[str, DataFrame]]:
+def _concerned(t: dict[str, DataFrame], asked: DataFrame) -> dict[str, DataFrame]:
+    """The few orders and payments in groups that a request names, with their ``group``."""
+    named = asked.select("group").distinct()
+    groups = {"dealer_orders": _group(F.col("id"), F.lit(None)), "payments": _group(F.col("order_id"), F.col("id"))}
+    return {name: materialize(t[name].withColumn("group", group).join(named, "group", "left_semi")) for name, group in groups.items()}
+
+
+def _corrected(t: dict[str, DataFrame], concerned: dict[str, DataFrame], asked: DataFrame, now: datetime) -> tuple[DataFrame, dict[str, DataFrame]]:
     """(request_id, outcome, reason) of the corrections, and the rows of orders and payments that they change."""
     named = asked.select("group").distinct()
     stored = [
-        t[name].select(group.alias("group"), F.lit(-1).cast("long").alias("seq"), F.lit(name).alias("kind"), F.to_json(F.struct("*"), ROW_JSON).alias("row"))
-        .join(named, "group", "left_semi")
-        for name, group in (("dealer_orders", _group(F.col("id"), F.lit(None))), ("payments", _group(F.col("order_id"), F.col("id"))))]
+        rows.select("group", F.lit(-1).cast("long").alias("seq"), F.lit(name).alias("kind"), F.to_json(F.struct(*t[name].columns), ROW_JSON).alias("row"))
+        for name, rows in concerned.items()]
     masters = asked.withColumns({"dealer_known": F.lit(None).cast("long"), "product_known": F.lit(None).cast("long")})
     requests = masters.select("group", "seq", "kind", "request_id", F.col("target_id").alias("target"), typed_fields().alias("typed"), F.to_json("fields").alias("texts"))
     ends = named.select("group", F.lit(2 ** 62).alias("seq"), F.lit(in_turn.END).alias("kind"))
@@ -66,16 +72,19 @@ def restate_ledgers(t: dict[str, DataFrame], raw: DataFrame, now: datetime) -> B
     asked = materialize(
         requests.join(owner, on_payment & (F.col("target_id") == F.col("_payment")), "left")
         .withColumns({"order_id": order, "group": group}).drop("_payment", "_order"))
-    answers, rows = _corrected(t, asked, now)
+    concerned = _concerned(t, asked)
+    answers, rows = _corrected(t, concerned, asked, now)
     tables = {name: B.upserted(t[name], rows[name]) for name in t}
 
     judged = materialize(asked.select("request_id", "seq", "kind", "payload", "target_id", "order_id").join(answers, "request_id"))
     accepted = judged.where("outcome = 'accepted'")
     entry = F.when(F.col("kind") == _PAYMENT, ledger.PAYMENT).otherwise(ledger.ORDER)
     edited = accepted.select(entry.alias("type"), F.col("target_id").alias("ref_id"), F.lit(True).alias("_edited")).distinct()
-    now_orders = tables["dealer_orders"].frame()
-    reached = t["dealer_orders"].join(accepted.select(F.col("order_id").alias("id")), "id", "left_semi").select("dealer_id").distinct()
-    own = now_orders.join(reached, "dealer_id", "left_semi")
+    reached = materialize(
+        concerned["dealer_orders"].join(accepted.select(F.col("order_id").alias("id")), "id", "left_semi").select("dealer_id").distinct())
+    # The entries below need the orders three times, and their balances once more: they are put together once.
+    now_orders = tables["dealer_orders"].frame().select("id", "dealer_id", "order_date", "amount", "outstanding")
+    own = materialize(now_orders.join(reached, "dealer_id", "left_semi"))
     moves = ledger.ledger_moves({"dealer_orders": own, "payments": tables["payments"].frame()})
     owed = own.select(F.col("id").alias("order_id"), "outstanding")
     lines = ledger.running_balance(moves).join(owed, "order_id").join(edited, ["type", "ref_id"], "left").select(
