credit_limit_breaches: look up the dealers of payments from one shuffle

Symptom: credit_limit_breaches wrote 152 MB of shuffle and read 156 MB for 0.04 GB of tables.
Evidence: the running sums and their day totals each shuffled payments and the dealers of orders, since one of them also asked for payment ids and for orders of a dealer only. Money was carried with 20 digits, which Spark keeps in 24 bytes a row instead of 8.
Fix: orders without a dealer leave at the start, payments go without their ids, and both uses share these shuffles. Changes of a balance have 18 digits, and the payment type travels as a yes or no.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 503 -> 408 s, shuffle 1.74 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.42 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 1589 -> 1275 s, shuffle 10.54 -> 8.25 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.50 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 492 -> 395 s, shuffle 1.65 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.41 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,6 +9,8 @@ from cashcycle.functions.running import day_of, running_sums
 
 #: Money in one block of a dealer's running totals; a block holds some hundred orders.
 _MONEY_BLOCK = 10_000_000
+#: What one order or payment changes in a balance; more digits would take three times the bytes in each shuffled row.
+_CHANGE = "decimal(18,2)"
 
 
 def booking_money(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -25,18 +27,20 @@ def credit_limit_breaches(t: dict[str, DataFrame]) -> DataFrame:
     paid at booking and payments dated before the order. A limit of zero or
     NULL means that none is set; staying exactly at the limit is no breach.
     """
-    orders = booking_money(t["dealer_orders"], t["payments"]).select(
+    # Orders without a dealer and the ids of payments change no result. Without them, the running sums and their
+    # day totals look up a payment's dealer from the same columns, which are shuffled once for both.
+    owned = t["dealer_orders"].where("dealer_id IS NOT NULL").withColumn("_credit", F.upper(F.trim("payment_type")) == "CREDIT")
+    orders = booking_money(owned, t["payments"]).select(
         "dealer_id", F.col("order_date").alias("date"), F.lit(0).alias("_later"), "id",
-        (F.col("amount") - F.col("booked")).cast("decimal(20,2)").alias("_change"), "payment_type")
-    owners = t["dealer_orders"].select(F.col("id").alias("_order"), "dealer_id")
+        (F.col("amount") - F.col("booked")).cast(_CHANGE).alias("_change"), "_credit")
+    owners = owned.select(F.col("id").alias("_order"), "dealer_id")
     payments = t["payments"].where("date IS NOT NULL").join(owners, F.col("order_id") == F.col("_order")).select(
-        "dealer_id", "date", F.lit(1).alias("_later"), "id",
-        (-F.col("amount")).cast("decimal(20,2)").alias("_change"), F.lit(None).cast("string").alias("payment_type"))
+        "dealer_id", "date", F.lit(1).alias("_later"), F.lit(None).cast("long").alias("id"),
+        (-F.col("amount")).cast(_CHANGE).alias("_change"), F.lit(False).alias("_credit"))
     exposed = running_sums(
         orders.unionByName(payments), "dealer_id", day_of("date"), ["date", "_later", "id"], {"exposure": "_change"})
     limits = t["dealers"].where("credit_limit > 0").select(F.col("id").alias("_dealer"), "credit_limit")
-    credit = exposed.where((F.col("_later") == 0) & (F.upper(F.trim("payment_type")) == "CREDIT"))
-    return credit.join(limits, F.col("dealer_id") == F.col("_dealer")).where("exposure > credit_limit").select(
+    return exposed.where("_credit").join(limits, F.col("dealer_id") == F.col("_dealer")).where("exposure > credit_limit").select(
         "id", "dealer_id", "date", "credit_limit", F.col("exposure").cast("decimal(38,2)"),
         (F.col("exposure") - F.col("credit_limit")).cast("decimal(38,2)").alias("excess"),
     ).withColumnsRenamed({"id": "order_id", "date": "order_date"})

@@ -69,3 +69,31 @@ def test_oldest_advances_fill_oldest_orders(spark):
             dict(id=6, dealer_id=7, outstanding=Decimal(400), order_date=DAY)),
     }
     assert sorted(map(tuple, credit.allocate_advances(t).drop("dealer_id").collect())) == [(1, 5, 500), (2, 5, 100), (2, 6, 200)]
+
+
+def _limited(spark):
+    """Orders and payments of one instant, orders without a dealer or a readable type, and an order that is stored twice."""
+    def order(i, dealer, amount, kind="CREDIT", **more):
+        return dict(id=i, dealer_id=dealer, order_date=DAY, amount=Decimal(amount), paid_amount=Decimal(0), payment_type=kind) | more
+
+    return {
+        "dealers": rows(spark, "dealers", dict(id=7, credit_limit=Decimal(100)), dict(id=8, credit_limit=Decimal(0)), dict(id=9)),
+        "dealer_orders": rows(
+            spark, "dealer_orders", order(1, 7, 100), order(2, 7, 10, " credit "), order(3, 7, 5, None), order(4, None, 900), order(5, 8, 900),
+            order(6, 9, 900), order(7, 7, 1, order_date=datetime(2026, 4, 2), paid_amount=Decimal(1)),
+            order(8, 7, 50, order_date=datetime(2026, 4, 3)), order(8, 7, 50, order_date=datetime(2026, 4, 3)), order(9, 7, 1, "CASH", order_date=datetime(2026, 4, 4))),
+        "payments": rows(
+            spark, "payments", dict(id=1, order_id=1, amount=Decimal(20), date=DAY), dict(id=2, order_id=1, amount=Decimal(20), date=DAY),
+            dict(id=3, order_id=1, amount=Decimal(60)), dict(id=4, amount=Decimal(60), date=DAY), dict(id=5, order_id=4, amount=Decimal(60), date=DAY)),
+    }
+
+
+def test_breaches_of_odd_rows(spark):
+    found = credit.credit_limit_breaches(_limited(spark)).collect()
+    assert sorted((r.order_id, r.dealer_id, r.exposure, r.excess) for r in found) == [(2, 7, 110, 10), (8, 7, 125, 25), (8, 7, 175, 75)]
+
+
+def test_a_payment_finds_its_dealer_once(spark):
+    """The running sums and their day totals read the same columns of payments and of their orders."""
+    plan = jobs.credit_limit_breaches_job(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema: struct<order_id:bigint,amount:decimal(10,2),date:timestamp_ntz>") == 2
